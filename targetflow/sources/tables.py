@@ -87,3 +87,18 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter under which new files of a table arrive.
+
+    A table stored as a folder of files streams from that folder; a table
+    stored as a single file streams from its parent folder, filtered to the
+    file's name.
+    """
+    path = table_path(base_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    if single:
+        return base_dir.rstrip("/"), f"{name}.parquet"
+    return path, None

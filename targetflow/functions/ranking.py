@@ -8,7 +8,9 @@ that key would send the whole group to a single task, so these helpers avoid it:
 * ``positions_within`` range-partitions on (group, order) so a hot group is cut
   into several balanced partitions, numbers rows inside each partition, and adds
   the row counts of the group's earlier partitions (a small table with one row
-  per group and partition).
+  per group and partition). The numbered rows are checkpointed once, so the
+  counts and the rows come from the same computation and the input is read and
+  shuffled only once.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from targetflow.session import ensure_checkpoint_dir
+
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               payload: Sequence[str] = ()) -> DataFrame:
@@ -44,6 +48,8 @@ def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
               .sortWithinPartitions(*sort_cols)
               .withColumn("_row_id", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftrightunsigned("_row_id", 33)))
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     # Per (group, partition): how many rows, and the id of the first one.
     counts = ranged.groupBy(*keys, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id"))

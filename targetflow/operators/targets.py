@@ -100,6 +100,24 @@ def passthrough_rows(rows: DataFrame,
     return _published_columns(rows.filter(lower_in("product_type", list(passthrough_types))))
 
 
+def slice_rows(rows: DataFrame, prices: DataFrame,
+               priced_types: Sequence[str] = PRICED_TYPES,
+               passthrough_types: Sequence[str] = PASSTHROUGH_TYPES) -> DataFrame:
+    """Priced and pass-through rows together from one scan of the scope.
+
+    Only priced rows take part in the price join (the join condition tests the
+    type), so pass-through rows are neither multiplied nor repriced.
+    """
+    kept = rows.filter(lower_in("product_type", list(priced_types) + list(passthrough_types)))
+    kept = kept.withColumn("_priced", lower_in("product_type", list(priced_types)))
+    price_side = prices.select(*[F.col(k).alias(f"_p_{k}") for k in PRICE_KEYS], "price")
+    cond = [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS] + [F.col("_priced")]
+    joined = kept.join(price_side, cond, "left")
+    volume = (F.when(F.col("_priced"), _price_volume(F.col("gsv"), F.col("price")))
+              .otherwise(F.col("volume")))
+    return _published_columns(joined, {"volume": volume})
+
+
 def priced_targets(landing: DataFrame, prices: DataFrame, pillar: str, snapshot: str,
                    shared_customer: str = SHARED_CUSTOMER) -> DataFrame:
     return price_rows(in_scope(landing, pillar, snapshot, shared_customer), prices)
@@ -163,8 +181,7 @@ def replaced_rows(landing: DataFrame, prices: DataFrame, shares: DataFrame, pill
                   shared_customer: str = SHARED_CUSTOMER,
                   remainder_customer: str = REMAINDER_CUSTOMER) -> DataFrame:
     """The new rows of one (pillar, snapshot) slice."""
-    scope = in_scope(landing, pillar, snapshot, shared_customer)
-    new = price_rows(scope, prices).unionByName(passthrough_rows(scope))
+    new = slice_rows(in_scope(landing, pillar, snapshot, shared_customer), prices)
     if pillar == split_pillar:
         new = new.unionByName(split_customer_share(landing, prices, shares, snapshot, split_pillar,
                                                    shared_customer, remainder_customer))
@@ -217,7 +234,7 @@ def all_pillars_rows(landing: DataFrame, prices: DataFrame, shares: DataFrame, s
     scope = scope_all_pillars(landing, snapshot, shared_customer)
     split = split_customer_share(landing, prices, shares, snapshot, split_pillar, shared_customer,
                                  remainder_customer)
-    return price_rows(scope, prices).unionByName(passthrough_rows(scope)).unionByName(split)
+    return slice_rows(scope, prices).unionByName(split)
 
 
 def promote_all_pillars(published: DataFrame, landing: DataFrame, prices: DataFrame,

@@ -58,3 +58,13 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{label}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared scratch root."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = scratch_root(spark) + "/rdd"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder

@@ -58,11 +58,19 @@ def resolve_as_of(calendar: DataFrame, as_of: dt.date) -> tuple[str | None, str
 
 
 def planning_period_as_of(calendar: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row: as_of, fiscal_period, planning_period; fails on an unknown date."""
-    fiscal, planning = resolve_as_of(calendar, as_of)
-    spark = calendar.sparkSession
-    return spark.createDataFrame(
-        [(as_of, fiscal, planning)], "as_of date, fiscal_period string, planning_period string")
+    """One row: as_of, fiscal_period, planning_period; fails on an unknown date.
+
+    A single aggregate over the (pushed-down) date filter: an unknown date
+    leaves nothing to aggregate and the job raises instead of returning rows.
+    """
+    found = (label_calendar(calendar).filter(F.col("date") == F.lit(as_of))
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.max(F.struct("fiscal_period", "planning_period")).alias("_codes")))
+    checked = F.when(F.col("_n") == 0, F.raise_error(F.lit(
+        f"date {as_of.isoformat()} is not in the fiscal calendar"))).otherwise(F.col("_codes"))
+    return found.select(F.lit(as_of).alias("as_of"),
+                        checked["fiscal_period"].alias("fiscal_period"),
+                        checked["planning_period"].alias("planning_period"))
 
 
 def input_window_open(input_control: DataFrame, planning_period: str | None) -> DataFrame:

@@ -92,21 +92,25 @@ def missing_submissions(account_map: DataFrame, submissions: DataFrame,
                     .otherwise(F.lit("not_submitted")).alias("state")))
 
 
-def start_runs(run_log: DataFrame, starts: DataFrame, start_time: dt.datetime) -> DataFrame:
-    """Append one running row per start (no duplicate check) with fresh run ids.
+def new_runs(starts: DataFrame, start_time: dt.datetime, first_id: int) -> DataFrame:
+    """Running rows for a batch of starts, with ids from ``first_id`` upwards.
 
-    New ids are the current greatest id plus a distributed unique offset
-    (``monotonically_increasing_id``), so no single task numbers the batch.
+    Ids add a distributed unique offset (``monotonically_increasing_id``) to
+    ``first_id``, so no single task numbers the batch; they are unique but not
+    consecutive.
     """
-    top = run_log.agg(F.max("run_id").alias("m")).collect()[0]["m"]
-    base = (top or 0) + 1
-    new = starts.select(
-        (F.lit(base) + F.monotonically_increasing_id()).cast("long").alias("run_id"),
+    return starts.select(
+        (F.lit(first_id) + F.monotonically_increasing_id()).cast("long").alias("run_id"),
         F.col("pillar").cast("string"), F.col("uid").cast("string"),
         F.lit(RUNNING).alias("status"), F.lit(None).cast("string").alias("status_code"),
         F.col("snapshot").cast("string"),
         F.lit(start_time).cast("timestamp_ntz").alias("insert_dt"))
-    return run_log.unionByName(new)
+
+
+def start_runs(run_log: DataFrame, starts: DataFrame, start_time: dt.datetime) -> DataFrame:
+    """The run log with one running row appended per start (no duplicate check)."""
+    top = run_log.agg(F.max("run_id").alias("m")).collect()[0]["m"]
+    return run_log.unionByName(new_runs(starts, start_time, (top or 0) + 1))
 
 
 def finish_runs(run_log: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from targetflow.operators import analytics, directory, fiscal, quality, reports, targets, workflow
 from targetflow.plans import defaults as D
 from targetflow.session import fresh_folder
-from targetflow.sources.store import write_table
+from targetflow.sources.store import append_rows, overwrite_partition, write_table
 from targetflow.sources.tables import TARGET_COLUMNS, Tables, conform
 
 
@@ -134,6 +134,48 @@ def promote_all_pillars(spark: SparkSession, base_dir: str, snapshot: str = D.SN
     return _written(spark, new, "published_targets", output_dir)
 
 
+PUBLISHED_PARTITIONS = ("snapshot", "pillar")
+
+
+def write_published(spark: SparkSession, published: DataFrame, table_dir: str) -> str:
+    """Lay a published table out partitioned by (snapshot, pillar) for slice-wise promotion."""
+    return write_table(published, table_dir, partition_by=PUBLISHED_PARTITIONS)
+
+
+def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
+    return conform(spark.read.parquet(table_dir), "published_targets")
+
+
+def publish_pillar_slice(spark: SparkSession, base_dir: str, table_dir: str, pillar: str = D.PILLAR,
+                         snapshot: str = D.SNAPSHOT) -> DataFrame:
+    """Promote one slice into a partitioned published table, rewriting only that partition.
+
+    Only the landing slice, its prices and the shares are read; the published
+    table is not read at all, so the cost does not grow with its size.
+    """
+    t = Tables(spark, base_dir)
+    rows = targets.replaced_rows(t.landing_targets, t.product_prices, t.customer_shares, pillar,
+                                 snapshot)
+    overwrite_partition(spark, rows, table_dir, {"snapshot": snapshot, "pillar": pillar})
+    return read_published(spark, table_dir)
+
+
+def publish_all_slices(spark: SparkSession, base_dir: str, table_dir: str,
+                       snapshot: str = D.SNAPSHOT) -> DataFrame:
+    """Promote every uploading pillar of a snapshot, one partition overwrite per pillar.
+
+    The pillars are a small set (a few business units); each overwrite reads
+    only its own landing slice thanks to the pushed-down pillar filter.
+    """
+    t = Tables(spark, base_dir)
+    pillars = sorted(r["pillar"] for r in targets.promoted_pillars(t.landing_targets, snapshot).collect())
+    for pillar in pillars:
+        rows = targets.replaced_rows(t.landing_targets, t.product_prices, t.customer_shares, pillar,
+                                     snapshot)
+        overwrite_partition(spark, rows, table_dir, {"snapshot": snapshot, "pillar": pillar})
+    return read_published(spark, table_dir)
+
+
 def split_gsv_check(spark: SparkSession, base_dir: str, snapshot: str = D.SNAPSHOT) -> DataFrame:
     t = Tables(spark, base_dir)
     return quality.split_gsv_check(t.landing_targets, t.customer_shares, snapshot)
@@ -217,6 +259,23 @@ def start_runs(spark: SparkSession, base_dir: str, starts: DataFrame, start_time
     return _written(spark, new, "run_log", output_dir)
 
 
+def append_started_runs(spark: SparkSession, run_log_dir: str, starts: DataFrame,
+                        start_time: dt.datetime) -> DataFrame:
+    """Append one running row per start to a run log folder; existing files are not rewritten.
+
+    Returns the appended rows. Assumes a single writer, as ids continue from
+    the current greatest run_id.
+    """
+    current = conform(spark.read.parquet(run_log_dir), "run_log")
+    top = current.agg(F.max("run_id").alias("m")).collect()[0]["m"] or 0
+    new = workflow.new_runs(starts, start_time, top + 1)
+    staged = fresh_folder(spark, "run_starts")
+    write_table(new, staged)
+    appended = conform(spark.read.parquet(staged), "run_log")
+    append_rows(appended, run_log_dir)
+    return appended
+
+
 def finish_runs(spark: SparkSession, base_dir: str, outcomes: DataFrame,
                 output_dir: str | None = None) -> DataFrame:
     """Write the run log with the batch's outcomes applied to matching running rows."""

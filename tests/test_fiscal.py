@@ -49,7 +49,9 @@ def test_planning_is_previous_fiscal_code(spark, small_dir):
 def test_unknown_date_fails(spark):
     cal = calendar(spark, [(dt.date(2024, 1, 2), 2024, 1)])
     with pytest.raises(fiscal.UnknownDateError):
-        fiscal.planning_period_as_of(cal, dt.date(2030, 1, 1))
+        fiscal.resolve_as_of(cal, dt.date(2030, 1, 1))
+    with pytest.raises(Exception, match="not in the fiscal calendar"):
+        fiscal.planning_period_as_of(cal, dt.date(2030, 1, 1)).collect()
     row = fiscal.planning_period_as_of(cal, dt.date(2024, 1, 2)).collect()[0]
     assert (row["fiscal_period"], row["planning_period"]) == ("2024P01", "2023P13")
 

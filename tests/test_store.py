@@ -27,3 +27,32 @@ def test_partition_overwrite_replaces_one_slice(spark, small_dir, scratch):
     emptied = spark.read.parquet(table).select(*pub.columns)
     assert emptied.filter(in_slice).count() == 0
     assert same_rows(emptied, pub.filter(~in_slice))
+
+
+def test_slice_publication_matches_whole_table_promotion(spark, small_dir, scratch):
+    from targetflow.plans import jobs
+    from targetflow.operators import targets
+    t_pub = read_table(spark, small_dir, "published_targets")
+    table = f"{scratch}/published"
+    jobs.write_published(spark, t_pub, table)
+    in_place = jobs.publish_pillar_slice(spark, small_dir, table, "VET", "2026P12")
+    landing = read_table(spark, small_dir, "landing_targets")
+    prices = read_table(spark, small_dir, "product_prices")
+    shares = read_table(spark, small_dir, "customer_shares")
+    whole = targets.promote_pillar(t_pub, landing, prices, shares, "VET", "2026P12")
+    assert same_rows(in_place, whole)
+    # Promoting again leaves the table as it is.
+    assert same_rows(jobs.publish_pillar_slice(spark, small_dir, table, "VET", "2026P12"), whole)
+
+
+def test_all_slices_publication_matches_batch_promotion(spark, small_dir, scratch):
+    from targetflow.plans import jobs
+    from targetflow.operators import targets
+    t_pub = read_table(spark, small_dir, "published_targets")
+    table = f"{scratch}/published"
+    jobs.write_published(spark, t_pub, table)
+    in_place = jobs.publish_all_slices(spark, small_dir, table, "2026P12")
+    landing = read_table(spark, small_dir, "landing_targets")
+    whole = targets.promote_all_pillars(t_pub, landing, read_table(spark, small_dir, "product_prices"),
+                                        read_table(spark, small_dir, "customer_shares"), "2026P12")
+    assert same_rows(in_place, whole)

@@ -69,3 +69,18 @@ def test_missing_submissions_states(spark):
     table = subs(spark, [("VET", 1, "S"), ("D2C", 0, "S")])
     got = {r["pillar"]: r["state"] for r in workflow.missing_submissions(accounts, table, "S").collect()}
     assert got == {"D2C": "not_submitted", "OMNI_A": "no_row"}
+
+
+def test_append_started_runs_keeps_existing_files(spark, scratch):
+    from targetflow.plans import jobs
+    from targetflow.sources.store import write_table
+    log = runs(spark, [(7, "VET", "u1", "completed", "200", "S", T)])
+    folder = f"{scratch}/run_log"
+    write_table(log, folder)
+    starts = spark.createDataFrame([("VET", "u1", "S"), ("D2C", "u2", "S")],
+                                   "pillar string, uid string, snapshot string")
+    appended = jobs.append_started_runs(spark, folder, starts, T)
+    assert appended.count() == 2
+    table = spark.read.parquet(folder).collect()
+    assert len(table) == 3 and len({r["run_id"] for r in table}) == 3
+    assert {r["run_id"] for r in table if r["status"] == "running"} == {r["run_id"] for r in appended.collect()}

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from targetflow.functions.codes import (
     SHARE_PERIOD_PATTERN, PERIOD_PATTERN, is_period_code, lower_in, lower_is, share_period_code,
 )
+from targetflow.operators.fiscal import label_by_day
 from targetflow.operators.targets import (
     PASSTHROUGH_TYPES, PRICE_KEYS, PRICED_TYPES, SHARED_CUSTOMER, SPLIT_PILLAR, is_future,
     shared_customer_rows, shares_for,
@@ -255,3 +256,44 @@ def duplicate_active_runs(run_log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("running_rows"), F.min("insert_dt").alias("first_dt"),
                  F.max("insert_dt").alias("last_dt"))
             .filter(F.col("running_rows") >= 2))
+
+
+def late_landing_uploads(landing: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per (pillar, snapshot), rows uploaded after the planning cycle had moved past the snapshot.
+
+    A row's upload cycle is the planning period of its insert day; it is late
+    when that cycle is later than the row's snapshot. Rows whose insert day is
+    unknown to the calendar are not judged. Only groups with late rows appear.
+    """
+    rows = label_by_day(landing.filter(F.col("snapshot").isNotNull())
+                        .select("pillar", "snapshot", "gsv", "insert_time"),
+                        F.to_date("insert_time"), calendar, ("planning_period",))
+    late = F.coalesce(F.col("planning_period") > F.col("snapshot"), F.lit(False))
+    return (rows.groupBy("pillar", "snapshot")
+            .agg(F.count(F.lit(1)).alias("rows"), _count_if(late).alias("late_rows"),
+                 F.sum(F.when(late, F.col("gsv"))).alias("late_gsv"),
+                 F.max(F.when(late, F.col("planning_period"))).alias("latest_upload_cycle"),
+                 F.max(F.when(late, F.col("insert_time"))).alias("last_late_insert"))
+            .filter(F.col("late_rows") > 0))
+
+
+def customer_share_history(shares: DataFrame) -> DataFrame:
+    """Each share key's percent next to the same customer and period in the snapshot before.
+
+    A key held by several rows with different percents has no single percent
+    (NULL) and is counted in share_rows. The window runs per (customer, period)
+    over snapshots only, a handful of rows per planning year.
+    """
+    keyed = (shares.filter(F.col("customer").isNotNull() & F.col("period").isNotNull()
+                           & F.col("snapshot").isNotNull())
+             .groupBy("customer", "period", "snapshot")
+             .agg(F.count(F.lit(1)).alias("share_rows"),
+                  F.count_distinct("percent").alias("_n"), F.min("percent").alias("_p")))
+    percent = F.when(F.col("_n") == 1, F.col("_p")).alias("percent")
+    with_pct = keyed.select("customer", "period", "snapshot", "share_rows", percent)
+    before = Window.partitionBy("customer", "period").orderBy("snapshot")
+    return with_pct.select(
+        "customer", "period", "snapshot", "share_rows", "percent",
+        F.lag("snapshot").over(before).alias("previous_snapshot"),
+        F.lag("percent").over(before).alias("previous_percent"),
+    ).withColumn("change", F.col("percent") - F.col("previous_percent"))

@@ -209,6 +209,15 @@ def missing_customer_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Upload checks ---------------------------------------------------------------
 
+def late_landing_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.late_landing_uploads(t.landing_targets, t.fiscal_calendar)
+
+
+def customer_share_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.customer_share_history(Tables(spark, base_dir).customer_shares)
+
+
 def duplicate_landing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_rows(Tables(spark, base_dir).landing_targets.select(*TARGET_COLUMNS))
 

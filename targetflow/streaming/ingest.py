@@ -22,6 +22,8 @@ from targetflow.session import fresh_folder
 from targetflow.sources.tables import SCHEMAS, conform
 
 REASON = "reject_reason"
+# Files per micro-batch, so a large backlog is loaded in bounded batches rather than one.
+MAX_FILES_PER_TRIGGER = 1000
 ACTION_COLUMNS = ["action_id", "pillar", "action", "module", "uid", "create_dt"]
 
 
@@ -39,7 +41,7 @@ class IngestTarget:
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream of the rows of files arriving in ``source_dir``, read with the table schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if file_glob:
@@ -92,25 +94,26 @@ def validate(rows: DataFrame, reason: Column) -> DataFrame:
 
 
 def landing_upload_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     rows = file_stream(spark, source_dir, "landing_targets", file_glob, max_files_per_trigger)
     return validate(rows, landing_reject_reason())
 
 
 def price_upload_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     rows = file_stream(spark, source_dir, "product_prices", file_glob, max_files_per_trigger)
     return validate(rows, price_reject_reason())
 
 
 def share_upload_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     rows = file_stream(spark, source_dir, "customer_shares", file_glob, max_files_per_trigger)
     return validate(rows, share_reject_reason())
 
 
 def action_stream(spark: SparkSession, source_dir: str, calendar: DataFrame,
-                  file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                  file_glob: str | None = None,
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Actions labelled with the fiscal period of their day; late rows are ordinary rows.
 
     The calendar is a static table joined to every micro-batch (broadcast).

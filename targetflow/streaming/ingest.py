@@ -52,15 +52,17 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
 
 
 def _batch_writer(target: IngestTarget) -> Callable[[DataFrame, int], None]:
+    """Write a micro-batch's accepted and rejected rows to their folders.
+
+    The two writes each read the batch's files again instead of caching the
+    batch: re-reading compressed Parquet costs less than caching every row,
+    and validation is deterministic, so both passes see the same reasons.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            (batch.filter(F.col(REASON).isNull()).drop(REASON)
-             .write.mode("overwrite").parquet(f"{target.accepted_dir}/batch_id={batch_id}"))
-            (batch.filter(F.col(REASON).isNotNull())
-             .write.mode("overwrite").parquet(f"{target.quarantine_dir}/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        (batch.filter(F.col(REASON).isNull()).drop(REASON)
+         .write.mode("overwrite").parquet(f"{target.accepted_dir}/batch_id={batch_id}"))
+        (batch.filter(F.col(REASON).isNotNull())
+         .write.mode("overwrite").parquet(f"{target.quarantine_dir}/batch_id={batch_id}"))
     return write
 
 

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from targetflow.functions.codes import lower_in, lower_is, share_period_code
+from targetflow.functions.codes import lower_in, share_period_code
 from targetflow.sources.tables import MONEY_OUT, TARGET_COLUMNS
 
 # Business constants of the promotion; every operator takes them as parameters.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -36,7 +37,7 @@ def normalise(value):
     if isinstance(value, bool):
         return value
     if isinstance(value, Decimal):
-        return ("num", value.normalize() if value == value.to_integral_value() else value.normalize())
+        return ("num", value.normalize())
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
@@ -56,11 +57,6 @@ def normalise(value):
     return value
 
 
-def _struct_rows(rows, cols):
-    return [tuple(normalise(r[c]) if not isinstance(r, tuple) else normalise(r[i])
-                  for i, c in enumerate(cols)) for r in rows]
-
-
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     cols = df.columns
     rows = df.collect()
@@ -85,10 +81,8 @@ def diff(df, sql: str, base_dir: str, limit: int = 5) -> str | None:
         return f"columns differ: {s_cols} vs {d_cols}"
     d_rows = [tuple(normalise(v) for v in r) for r in d_rows]
     key = repr
-    s_sorted, d_sorted = sorted(s_rows, key=key), sorted(d_rows, key=key)
-    if s_sorted == d_sorted:
+    if sorted(s_rows, key=key) == sorted(d_rows, key=key):
         return None
-    from collections import Counter
     sc, dc = Counter(map(key, s_rows)), Counter(map(key, d_rows))
     only_s = list((sc - dc).elements())[:limit]
     only_d = list((dc - sc).elements())[:limit]

@@ -4,7 +4,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from targetflow.functions.codes import (
     PERIOD_CODE_PATTERN, fiscal_code, is_period_code, planning_code, share_period_code,

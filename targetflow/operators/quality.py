@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from targetflow.functions.codes import (
     SHARE_PERIOD_PATTERN, PERIOD_PATTERN, is_period_code, lower_in, lower_is, share_period_code,
 )
+from targetflow.functions.joins import broadcast_if_small
 from targetflow.operators.fiscal import label_by_day
 from targetflow.operators.targets import (
     PASSTHROUGH_TYPES, PRICE_KEYS, PRICED_TYPES, SHARED_CUSTOMER, SPLIT_PILLAR, is_future,
@@ -162,7 +163,7 @@ def missing_customer_shares(landing: DataFrame, shares: DataFrame,
                             & F.col("percent").isNotNull())
               .select(F.col("snapshot").alias("_snap"), F.col("period").alias("_code")))
     cond = (F.col("snapshot") == F.col("_snap")) & (F.col("period_code") == F.col("_code"))
-    return (rows.join(usable, cond, "left_anti")
+    return (rows.join(broadcast_if_small(usable), cond, "left_anti")
             .groupBy("snapshot", "period_code")
             .agg(F.count(F.lit(1)).alias("landing_rows"), F.sum("gsv").alias("gsv")))
 
@@ -186,7 +187,8 @@ def split_gsv_check(landing: DataFrame, shares: DataFrame, snapshot: str,
         F.count(F.lit(1)).alias("share_rows"),
         F.max(F.coalesce((F.col("percent") < 0) | (F.col("percent") > 1), F.lit(False)))
         .alias("_out_of_range"))
-    split_sums = (rows.join(share_rows, F.col("period_code") == F.col("_share_period"), "inner")
+    split_sums = (rows.join(broadcast_if_small(share_rows),
+                            F.col("period_code") == F.col("_share_period"), "inner")
                   .groupBy(F.col("target_period").alias("_tp"), F.col("period_code").alias("_pc"))
                   .agg(F.sum(F.col("gsv") * F.col("percent")).cast(MONEY_SUM).alias("kept_gsv"),
                        F.sum(F.col("gsv") * (F.lit(1) - F.col("percent"))).cast(MONEY_SUM)

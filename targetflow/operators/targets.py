@@ -16,7 +16,9 @@ Scale notes. Landing and price tables grow with the data; shares and the set of
 pillars stay small. Filters on pillar, snapshot and customer reach the Parquet
 scan. The price join is a left equi-join on four keys that Spark plans as a
 sort-merge join (or a broadcast once adaptive execution sees a small side);
-adaptive skew handling splits the partitions of a hot customer. Repeated price
+adaptive skew handling splits the partitions of a hot customer. The shared
+customer's lookups (its prices, one snapshot's shares) are broadcast after a
+bounded count proves them small, so its rows are never shuffled. Repeated price
 or share keys multiply rows on purpose: that is the defined result.
 """
 
@@ -28,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetflow.functions.codes import lower_in, share_period_code
+from targetflow.functions.joins import broadcast_if_small
 from targetflow.sources.tables import MONEY_OUT, TARGET_COLUMNS
 
 # Business constants of the promotion; every operator takes them as parameters.
@@ -79,9 +82,15 @@ def _published_columns(df: DataFrame, overrides: dict[str, Column] | None = None
     return df.select(*cols)
 
 
-def _join_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
+def _price_side(prices: DataFrame) -> DataFrame:
+    return prices.select(*[F.col(k).alias(f"_p_{k}") for k in PRICE_KEYS], "price")
+
+
+def _join_prices(rows: DataFrame, prices: DataFrame, checked_broadcast: bool = False) -> DataFrame:
     """Left join on the four price keys; NULL keys never match, repeated keys repeat rows."""
-    price_side = prices.select(*[F.col(k).alias(f"_p_{k}") for k in PRICE_KEYS], "price")
+    price_side = _price_side(prices)
+    if checked_broadcast:
+        price_side = broadcast_if_small(price_side)
     cond = [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS]
     return rows.join(price_side, cond, "left")
 
@@ -110,7 +119,7 @@ def slice_rows(rows: DataFrame, prices: DataFrame,
     """
     kept = rows.filter(lower_in("product_type", list(priced_types) + list(passthrough_types)))
     kept = kept.withColumn("_priced", lower_in("product_type", list(priced_types)))
-    price_side = prices.select(*[F.col(k).alias(f"_p_{k}") for k in PRICE_KEYS], "price")
+    price_side = _price_side(prices)
     cond = [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS] + [F.col("_priced")]
     joined = kept.join(price_side, cond, "left")
     volume = (F.when(F.col("_priced"), _price_volume(F.col("gsv"), F.col("price")))
@@ -157,8 +166,12 @@ def split_customer_share(landing: DataFrame, prices: DataFrame, shares: DataFram
     once and both halves are emitted with ``inline``, not by repeating the joins.
     """
     rows = shared_customer_rows(landing, snapshot, split_pillar, shared_customer)
-    rows = _join_prices(rows.withColumn("_code", share_period_code("period", "year")), prices)
-    rows = rows.join(shares_for(shares, snapshot, shared_customer),
+    # The shared customer can hold a large share of all rows, while its prices
+    # and one snapshot's shares are small: broadcast them once their size is checked.
+    own_prices = prices.filter(F.col("customer") == F.lit(shared_customer))
+    rows = _join_prices(rows.withColumn("_code", share_period_code("period", "year")), own_prices,
+                        checked_broadcast=True)
+    rows = rows.join(broadcast_if_small(shares_for(shares, snapshot, shared_customer)),
                      F.col("_code") == F.col("_share_period"), "left")
     pct = F.col("percent")
     rest = F.lit(1) - pct

@@ -86,6 +86,17 @@ def _price_side(prices: DataFrame) -> DataFrame:
     return prices.select(*[F.col(k).alias(f"_p_{k}") for k in PRICE_KEYS], "price")
 
 
+def prices_for(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Price rows of the customers present in ``rows``, broadcast when proven small.
+
+    A slice covers a handful of customers, so its prices are usually small even
+    when the price table is not; broadcasting them means the landing rows (a
+    hot customer included) are priced where they are read, without a shuffle.
+    """
+    customers = rows.select("customer").filter(F.col("customer").isNotNull()).distinct()
+    return broadcast_if_small(_price_side(prices.join(customers, "customer", "left_semi")))
+
+
 def _join_prices(rows: DataFrame, prices: DataFrame, checked_broadcast: bool = False) -> DataFrame:
     """Left join on the four price keys; NULL keys never match, repeated keys repeat rows."""
     price_side = _price_side(prices)
@@ -99,7 +110,8 @@ def price_rows(rows: DataFrame, prices: DataFrame,
                priced_types: Sequence[str] = PRICED_TYPES) -> DataFrame:
     """Sellable and finished-goods rows with volume derived from their price."""
     typed = rows.filter(lower_in("product_type", list(priced_types)))
-    joined = _join_prices(typed, prices)
+    price_side = prices_for(typed, prices)
+    joined = typed.join(price_side, [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS], "left")
     return _published_columns(joined, {"volume": _price_volume(F.col("gsv"), F.col("price"))})
 
 
@@ -119,7 +131,7 @@ def slice_rows(rows: DataFrame, prices: DataFrame,
     """
     kept = rows.filter(lower_in("product_type", list(priced_types) + list(passthrough_types)))
     kept = kept.withColumn("_priced", lower_in("product_type", list(priced_types)))
-    price_side = _price_side(prices)
+    price_side = prices_for(kept, prices)
     cond = [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS] + [F.col("_priced")]
     joined = kept.join(price_side, cond, "left")
     volume = (F.when(F.col("_priced"), _price_volume(F.col("gsv"), F.col("price")))

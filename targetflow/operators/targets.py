@@ -272,6 +272,6 @@ def promote_all_pillars(published: DataFrame, landing: DataFrame, prices: DataFr
     pillars = promoted_pillars(landing, snapshot)
     in_snapshot = published.filter(F.col("snapshot") == F.lit(snapshot))
     others = published.filter(~F.coalesce(F.col("snapshot") == F.lit(snapshot), F.lit(False)))
-    kept = others.unionByName(in_snapshot.join(pillars, "pillar", "left_anti"))
+    kept = others.unionByName(in_snapshot.join(broadcast_if_small(pillars), "pillar", "left_anti"))
     return _published_columns(kept).unionByName(
         all_pillars_rows(landing, prices, shares, snapshot, **constants))

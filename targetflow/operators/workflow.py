@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetflow.functions.codes import lower_is
+from targetflow.functions.joins import broadcast_if_small
 from targetflow.operators.directory import planning_accounts
 
 # Readiness scope for the omni-channel group: pillars starting with this prefix, plus these names.
@@ -123,7 +124,7 @@ def finish_runs(run_log: DataFrame, outcomes: DataFrame) -> DataFrame:
              .select(*[F.col(k).alias(f"_o_{k}") for k in RUN_KEYS],
                      F.col("status").alias("_o_status"), F.col("status_code").alias("_o_code")))
     cond = [F.col(k) == F.col(f"_o_{k}") for k in RUN_KEYS]
-    joined = run_log.join(batch, cond, "left")
+    joined = run_log.join(broadcast_if_small(batch), cond, "left")
     hit = F.col("_o_uid").isNotNull() & F.coalesce(lower_is("status", RUNNING), F.lit(False))
     return joined.select(
         "run_id", "pillar", "uid",

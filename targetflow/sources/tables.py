@@ -77,16 +77,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one base folder: ``Tables(spark, d).landing_targets``."""
+    """Lazy accessor for the tables of one base folder: ``Tables(spark, d).landing_targets``.
+
+    Each table is opened once per accessor, so a job that uses a table in
+    several branches lists its files once.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.base_dir, name)
+        return self._opened[name]
 
 
 def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:

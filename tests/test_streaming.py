@@ -78,3 +78,14 @@ def test_latest_file_restart(spark, small_dir, scratch):
         stream = ingest.file_stream(spark, source, "generated_files")
         state.run_aggregate(state.latest_file_updates(stream), target)
     assert same_rows(state.latest_file_table(spark, target), reports.latest_file_per_pillar(files_table))
+
+
+def test_continuous_run_matches_available_now(spark, small_dir, scratch):
+    from targetflow.plans import streams
+    query = streams.start_stream(spark, "stream_run_status_counts", small_dir, f"{scratch}/live")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    live = state.run_status_table(spark, state.StateTarget.below(f"{scratch}/live"))
+    assert same_rows(live, analytics.run_outcome_summary(read_table(spark, small_dir, "run_log")))

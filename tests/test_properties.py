@@ -39,6 +39,7 @@ def test_codes_follow_the_rule(spark, rows):
         assert r["p"] == py_planning(r["y"], r["v"])
 
 
+# Made-up code-like text, well-formed or deliberately broken (short, padded, stray characters).
 texts = st.one_of(
     st.none(),
     st.from_regex(r"[0-9]{4}P[0-9]{1,2}", fullmatch=True),

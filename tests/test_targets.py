@@ -145,6 +145,7 @@ def test_split_gsv_check_problems(spark):
 
 
 def test_validation_reasons(spark):
+    # Made-up rows with deliberately malformed codes, one per rejection reason.
     land = landing(spark, [target(snapshot="2026P3"), target(target_period="2026-P05"),
                            target(period="P06"), target(year=None), target(pillar=None), target()])
     got = [r["reject_reason"] for r in

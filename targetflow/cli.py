@@ -1,7 +1,7 @@
 """Run one job from the command line and save or show its result.
 
-    spark-submit targetflow/cli.py promote_pillar /data/planning --pillar VET --snapshot 2026P12
-    spark-submit targetflow/cli.py top_customers_by_gsv /data/planning --out /data/reports/top
+    python -m targetflow.cli promote_pillar /data/planning --pillar VET --snapshot 2026P12
+    python -m targetflow.cli top_customers_by_gsv /data/planning --out /data/reports/top
 
 Parameters are the job's keyword parameters; dates are given as YYYY-MM-DD and
 lists (pillars of a submission batch) as comma-separated names. Without

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from targetflow.operators import analytics, directory, fiscal, quality, reports, targets, workflow
 from targetflow.plans import defaults as D
 from targetflow.session import fresh_folder
-from targetflow.sources.store import append_rows, overwrite_partition, write_table
+from targetflow.sources.store import (
+    append_rows, overwrite_partition, overwrite_present_partitions, write_table,
+)
 from targetflow.sources.tables import TARGET_COLUMNS, Tables, conform
 
 
@@ -162,17 +164,23 @@ def publish_pillar_slice(spark: SparkSession, base_dir: str, table_dir: str, pil
 
 def publish_all_slices(spark: SparkSession, base_dir: str, table_dir: str,
                        snapshot: str = D.SNAPSHOT) -> DataFrame:
-    """Promote every uploading pillar of a snapshot, one partition overwrite per pillar.
+    """Promote every uploading pillar of a snapshot into a partitioned published table.
 
-    The pillars are a small set (a few business units); each overwrite reads
-    only its own landing slice thanks to the pushed-down pillar filter.
+    One dynamic-partition overwrite replaces every pillar partition that has
+    new rows; pillars that uploaded but keep no rows have their partition
+    emptied one by one (usually none). The published table is not read.
     """
     t = Tables(spark, base_dir)
-    pillars = sorted(r["pillar"] for r in targets.promoted_pillars(t.landing_targets, snapshot).collect())
-    for pillar in pillars:
-        rows = targets.replaced_rows(t.landing_targets, t.product_prices, t.customer_shares, pillar,
-                                     snapshot)
-        overwrite_partition(spark, rows, table_dir, {"snapshot": snapshot, "pillar": pillar})
+    staged = fresh_folder(spark, "promoted_slices")
+    write_table(targets.all_pillars_rows(t.landing_targets, t.product_prices, t.customer_shares,
+                                         snapshot), staged)
+    rows = conform(spark.read.parquet(staged), "published_targets")
+    overwrite_present_partitions(spark, rows, table_dir, {"snapshot": snapshot}, ["pillar"])
+    emptied = (targets.promoted_pillars(t.landing_targets, snapshot)
+               .join(rows.select("pillar").distinct(), "pillar", "left_anti").collect())
+    for row in emptied:
+        overwrite_partition(spark, rows.filter(F.lit(False)), table_dir,
+                            {"snapshot": snapshot, "pillar": row["pillar"]})
     return read_published(spark, table_dir)
 
 

@@ -39,27 +39,42 @@ def _sql_literal(value: str) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def overwrite_partition(spark: SparkSession, rows: DataFrame, table_dir: str,
-                        partition: dict[str, str]) -> None:
-    """Replace the partition ``partition`` of a partitioned Parquet table with ``rows``.
-
-    ``rows`` holds the table's data columns (partition columns are dropped if
-    present). Partition values must not be NULL.
-    """
-    if any(v is None for v in partition.values()):
+def _insert_overwrite(spark: SparkSession, rows: DataFrame, table_dir: str,
+                      static: dict[str, str], dynamic: Sequence[str], mode: str) -> None:
+    if any(v is None for v in static.values()):
         raise ValueError("partition values must not be NULL")
-    data = rows.drop(*partition.keys())
     view, source = f"_target_{uuid.uuid4().hex}", f"_rows_{uuid.uuid4().hex}"
     spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet OPTIONS (path {_sql_literal(table_dir)})")
-    table_columns = [c for c in spark.table(view).columns if c not in partition]
-    data.select(*table_columns).createOrReplaceTempView(source)
-    spec = ", ".join(f"{k} = {_sql_literal(v)}" for k, v in partition.items())
-    columns = ", ".join(f"`{c}`" for c in table_columns)
+    data_columns = [c for c in spark.table(view).columns if c not in static and c not in dynamic]
+    rows.select(*data_columns, *dynamic).createOrReplaceTempView(source)
+    spec = ", ".join([f"{k} = {_sql_literal(v)}" for k, v in static.items()] + list(dynamic))
+    columns = ", ".join(f"`{c}`" for c in [*data_columns, *dynamic])
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     try:
         spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) SELECT {columns} FROM {source}")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.catalog.dropTempView(view)
         spark.catalog.dropTempView(source)
+
+
+def overwrite_partition(spark: SparkSession, rows: DataFrame, table_dir: str,
+                        partition: dict[str, str]) -> None:
+    """Replace the partition ``partition`` of a partitioned Parquet table with ``rows``.
+
+    ``rows`` holds the table's data columns (partition columns are ignored if
+    present). Partition values must not be NULL. The partition is emptied when
+    ``rows`` is empty.
+    """
+    _insert_overwrite(spark, rows, table_dir, partition, (), "static")
+
+
+def overwrite_present_partitions(spark: SparkSession, rows: DataFrame, table_dir: str,
+                                 static: dict[str, str], dynamic: Sequence[str]) -> None:
+    """Replace, below ``static``, every partition that ``rows`` has values for, in one job.
+
+    Partitions with no rows in ``rows`` are left as they are; empty them with
+    ``overwrite_partition``.
+    """
+    _insert_overwrite(spark, rows, table_dir, static, dynamic, "dynamic")

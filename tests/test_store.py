@@ -56,3 +56,23 @@ def test_all_slices_publication_matches_batch_promotion(spark, small_dir, scratc
     whole = targets.promote_all_pillars(t_pub, landing, read_table(spark, small_dir, "product_prices"),
                                         read_table(spark, small_dir, "customer_shares"), "2026P12")
     assert same_rows(in_place, whole)
+
+
+def test_all_slices_empty_a_pillar_that_keeps_nothing(spark, scratch):
+    from targetflow.plans import jobs
+    from targetflow.sources.tables import SCHEMAS
+    from tests.rows import target, price
+    base = f"{scratch}/tables"
+    landing = spark.createDataFrame([target(customer="A"), target(pillar="D2C", customer="B",
+                                                                  target_period="2026P01")],
+                                    SCHEMAS["landing_targets"])
+    write_table(landing, f"{base}/landing_targets.parquet")
+    write_table(spark.createDataFrame([price("A")], SCHEMAS["product_prices"]),
+                f"{base}/product_prices.parquet")
+    write_table(spark.createDataFrame([], SCHEMAS["customer_shares"]), f"{base}/customer_shares.parquet")
+    old = spark.createDataFrame([target(customer="OLD"), target(pillar="D2C", customer="OLD_D2C"),
+                                 target(pillar="GROCERY", customer="KEEP")], SCHEMAS["landing_targets"])
+    table = f"{scratch}/published"
+    jobs.write_published(spark, old.withColumn("gsv", F.col("gsv").cast("decimal(29,8)")), table)
+    out = jobs.publish_all_slices(spark, base, table, "2026P03")
+    assert sorted(r["customer"] for r in out.collect()) == ["A", "KEEP"]

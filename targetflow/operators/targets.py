@@ -86,32 +86,33 @@ def _price_side(prices: DataFrame) -> DataFrame:
     return prices.select(*[F.col(k).alias(f"_p_{k}") for k in PRICE_KEYS], "price")
 
 
-def prices_for(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Price rows of the customers present in ``rows``, broadcast when proven small.
+def price_lookup(prices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Price rows of the given customers, keyed for the join, broadcast when proven small.
 
     A slice covers a handful of customers, so its prices are usually small even
     when the price table is not; broadcasting them means the landing rows (a
     hot customer included) are priced where they are read, without a shuffle.
     """
-    customers = rows.select("customer").filter(F.col("customer").isNotNull()).distinct()
-    return broadcast_if_small(_price_side(prices.join(customers, "customer", "left_semi")))
+    wanted = customers.select("customer").filter(F.col("customer").isNotNull()).distinct()
+    return broadcast_if_small(_price_side(prices.join(wanted, "customer", "left_semi")))
+
+
+def prices_for(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """``price_lookup`` for the customers present in ``rows``."""
+    return price_lookup(prices, rows)
 
 
-def _join_prices(rows: DataFrame, prices: DataFrame, checked_broadcast: bool = False) -> DataFrame:
+def _join_lookup(rows: DataFrame, lookup: DataFrame, extra: Column | None = None) -> DataFrame:
     """Left join on the four price keys; NULL keys never match, repeated keys repeat rows."""
-    price_side = _price_side(prices)
-    if checked_broadcast:
-        price_side = broadcast_if_small(price_side)
-    cond = [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS]
-    return rows.join(price_side, cond, "left")
+    cond = [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS] + ([extra] if extra is not None else [])
+    return rows.join(lookup, cond, "left")
 
 
 def price_rows(rows: DataFrame, prices: DataFrame,
                priced_types: Sequence[str] = PRICED_TYPES) -> DataFrame:
     """Sellable and finished-goods rows with volume derived from their price."""
     typed = rows.filter(lower_in("product_type", list(priced_types)))
-    price_side = prices_for(typed, prices)
-    joined = typed.join(price_side, [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS], "left")
+    joined = _join_lookup(typed, prices_for(typed, prices))
     return _published_columns(joined, {"volume": _price_volume(F.col("gsv"), F.col("price"))})
 
 
@@ -123,17 +124,18 @@ def passthrough_rows(rows: DataFrame,
 
 def slice_rows(rows: DataFrame, prices: DataFrame,
                priced_types: Sequence[str] = PRICED_TYPES,
-               passthrough_types: Sequence[str] = PASSTHROUGH_TYPES) -> DataFrame:
+               passthrough_types: Sequence[str] = PASSTHROUGH_TYPES,
+               lookup: DataFrame | None = None) -> DataFrame:
     """Priced and pass-through rows together from one scan of the scope.
 
     Only priced rows take part in the price join (the join condition tests the
-    type), so pass-through rows are neither multiplied nor repriced.
+    type), so pass-through rows are neither multiplied nor repriced. ``lookup``
+    is a ``price_lookup`` covering the rows' customers (built when omitted).
     """
     kept = rows.filter(lower_in("product_type", list(priced_types) + list(passthrough_types)))
     kept = kept.withColumn("_priced", lower_in("product_type", list(priced_types)))
-    price_side = prices_for(kept, prices)
-    cond = [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS] + [F.col("_priced")]
-    joined = kept.join(price_side, cond, "left")
+    joined = _join_lookup(kept, lookup if lookup is not None else prices_for(kept, prices),
+                          F.col("_priced"))
     volume = (F.when(F.col("_priced"), _price_volume(F.col("gsv"), F.col("price")))
               .otherwise(F.col("volume")))
     return _published_columns(joined, {"volume": volume})
@@ -170,7 +172,8 @@ def shares_for(shares: DataFrame, snapshot: str, shared_customer: str = SHARED_C
 
 def split_customer_share(landing: DataFrame, prices: DataFrame, shares: DataFrame, snapshot: str,
                          split_pillar: str = SPLIT_PILLAR, shared_customer: str = SHARED_CUSTOMER,
-                         remainder_customer: str = REMAINDER_CUSTOMER) -> DataFrame:
+                         remainder_customer: str = REMAINDER_CUSTOMER,
+                         lookup: DataFrame | None = None) -> DataFrame:
     """Two rows per (landing row, matching price, matching share): kept part and remainder.
 
     The kept row carries ``gsv * percent`` and the remainder ``gsv * (1 - percent)``,
@@ -180,9 +183,10 @@ def split_customer_share(landing: DataFrame, prices: DataFrame, shares: DataFram
     rows = shared_customer_rows(landing, snapshot, split_pillar, shared_customer)
     # The shared customer can hold a large share of all rows, while its prices
     # and one snapshot's shares are small: broadcast them once their size is checked.
-    own_prices = prices.filter(F.col("customer") == F.lit(shared_customer))
-    rows = _join_prices(rows.withColumn("_code", share_period_code("period", "year")), own_prices,
-                        checked_broadcast=True)
+    if lookup is None:
+        lookup = broadcast_if_small(_price_side(
+            prices.filter(F.col("customer") == F.lit(shared_customer))))
+    rows = _join_lookup(rows.withColumn("_code", share_period_code("period", "year")), lookup)
     rows = rows.join(broadcast_if_small(shares_for(shares, snapshot, shared_customer)),
                      F.col("_code") == F.col("_share_period"), "left")
     pct = F.col("percent")
@@ -201,16 +205,27 @@ def split_customer_share(landing: DataFrame, prices: DataFrame, shares: DataFram
                                        "volume": F.col("_volume")})
 
 
+def _customers_with_shared(scope: DataFrame, shared_customer: str) -> DataFrame:
+    shared = scope.sparkSession.createDataFrame([(shared_customer,)], "customer string")
+    return scope.select("customer").unionByName(shared)
+
+
 def replaced_rows(landing: DataFrame, prices: DataFrame, shares: DataFrame, pillar: str,
                   snapshot: str, split_pillar: str = SPLIT_PILLAR,
                   shared_customer: str = SHARED_CUSTOMER,
                   remainder_customer: str = REMAINDER_CUSTOMER) -> DataFrame:
-    """The new rows of one (pillar, snapshot) slice."""
-    new = slice_rows(in_scope(landing, pillar, snapshot, shared_customer), prices)
-    if pillar == split_pillar:
-        new = new.unionByName(split_customer_share(landing, prices, shares, snapshot, split_pillar,
-                                                   shared_customer, remainder_customer))
-    return new
+    """The new rows of one (pillar, snapshot) slice.
+
+    The slice and the shared customer's split are priced from one checked
+    lookup, so both joins reuse one broadcast.
+    """
+    scope = in_scope(landing, pillar, snapshot, shared_customer)
+    if pillar != split_pillar:
+        return slice_rows(scope, prices)
+    lookup = price_lookup(prices, _customers_with_shared(scope, shared_customer))
+    return slice_rows(scope, prices, lookup=lookup).unionByName(
+        split_customer_share(landing, prices, shares, snapshot, split_pillar, shared_customer,
+                             remainder_customer, lookup=lookup))
 
 
 def outside_slice(published: DataFrame, **slice_values: str) -> DataFrame:
@@ -257,9 +272,10 @@ def all_pillars_rows(landing: DataFrame, prices: DataFrame, shares: DataFrame, s
                      remainder_customer: str = REMAINDER_CUSTOMER) -> DataFrame:
     """New rows of every promoted slice of one snapshot: one scan and one price join for all."""
     scope = scope_all_pillars(landing, snapshot, shared_customer)
+    lookup = price_lookup(prices, _customers_with_shared(scope, shared_customer))
     split = split_customer_share(landing, prices, shares, snapshot, split_pillar, shared_customer,
-                                 remainder_customer)
-    return slice_rows(scope, prices).unionByName(split)
+                                 remainder_customer, lookup=lookup)
+    return slice_rows(scope, prices, lookup=lookup).unionByName(split)
 
 
 def promote_all_pillars(published: DataFrame, landing: DataFrame, prices: DataFrame,

@@ -1,13 +1,19 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from targetflow.operators import analytics
 from targetflow.sources.tables import read_table
+from tests.compare import data_dir
 
+FOLDERS = ["sf0.001", "odd"]
 
-def test_distinct_users_within_tolerance(spark, small_dir):
-    log, cal = read_table(spark, small_dir, "action_log"), read_table(spark, small_dir, "fiscal_calendar")
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_distinct_users_within_tolerance(spark, folder):
+    base = data_dir(folder)
+    log, cal = read_table(spark, base, "action_log"), read_table(spark, base, "fiscal_calendar")
     approx = {(r["fiscal_period"], r["pillar"]): (r["actions"], r["users"])
               for r in analytics.approx_distinct_users(log, cal).collect()}
     exact = {(r["fiscal_period"], r["pillar"]): (r["a"], r["u"]) for r in
@@ -19,8 +25,9 @@ def test_distinct_users_within_tolerance(spark, small_dir):
         assert abs(users - exact[key][1]) <= max(2, 0.05 * exact[key][1])
 
 
-def test_quantiles_within_rank_tolerance(spark, small_dir):
-    pub = read_table(spark, small_dir, "published_targets")
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quantiles_within_rank_tolerance(spark, folder):
+    pub = read_table(spark, data_dir(folder), "published_targets")
     got = analytics.approx_gsv_quantiles(pub).collect()
     values = {}
     for r in pub.filter(F.col("gsv").isNotNull()).select("pillar", "snapshot", "gsv").collect():

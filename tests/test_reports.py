@@ -69,3 +69,17 @@ def test_positions_match_brute_force_under_skew(spark):
         assert [p for p, _, _ in items] == list(range(1, len(items) + 1)), g
         keys = [(v, s) for _, v, s in items]
         assert keys == sorted(keys), g
+
+
+def test_timeline_keeps_old_submissions_and_orders_entries(spark):
+    runs = spark.createDataFrame([(1, "VET", "u1", "running", None, "2026P12", T),
+                                  (2, "VET", "u1", "completed", "200", "2026P11", T)],
+                                 SCHEMAS["run_log"])
+    log = actions(spark, [(9, "VET", "Submit", "PDMR", "u2", T - dt.timedelta(days=400)),
+                          (10, "VET", "submit", "sa", "u3", T)])
+    entries = reports.activity_entries(runs, log, "2026P12")
+    timeline = reports.activity_timeline(entries).collect()[0]["entries"]
+    assert [(e["message"], e["uid"], e["status_code"]) for e in timeline] == [
+        ("submit", "u2", ""), ("running", "u1", None)]
+    flat = reports.activity_timeline_flat(entries).collect()
+    assert sorted((r["position"], r["message"]) for r in flat) == [(1, "submit"), (2, "running")]

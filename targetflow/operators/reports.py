@@ -147,3 +147,28 @@ def latest_file_per_label(file_registry: DataFrame) -> DataFrame:
             .agg(F.max(timed).alias("_best"), F.count(F.lit(1)).alias("files"))
             .select("meta_name", F.col("_best.file_name").alias("file_name"),
                     F.col("_best.insert_dt").alias("insert_dt"), "files"))
+
+
+def missing_generated_files(account_map: DataFrame, generated_files: DataFrame,
+                            planning_period: str | None) -> DataFrame:
+    """Planning accounts with no generated file for the planning period.
+
+    Files carry their fiscal year and period ('2026', 'P12' for 2026P12). state
+    is 'no_files' for an account that never had a file, else
+    'none_for_period'; last_insert is its newest file time over all periods.
+    One aggregation over the file table, reduced per pillar map-side.
+    """
+    year = int(planning_period[:4]) if planning_period else None
+    period = planning_period[4:] if planning_period else None
+    hit = F.coalesce((F.col("p_year") == F.lit(year)) & (F.col("p_period") == F.lit(period)),
+                     F.lit(False))
+    per_pillar = (generated_files.filter(F.col("pillar").isNotNull())
+                  .groupBy(F.col("pillar").alias("_pillar"))
+                  .agg(F.max(hit).alias("_has"), F.max("insert_time").alias("last_insert")))
+    accounts = planning_accounts(account_map, keep_null=False)
+    joined = accounts.join(per_pillar, F.col("pillar") == F.col("_pillar"), "left")
+    return (joined.filter(~F.coalesce(F.col("_has"), F.lit(False)))
+            .select("pillar", F.lit(planning_period).cast("string").alias("planning_period"),
+                    F.when(F.col("_pillar").isNull(), F.lit("no_files"))
+                    .otherwise(F.lit("none_for_period")).alias("state"),
+                    "last_insert"))

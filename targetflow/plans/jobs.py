@@ -363,6 +363,11 @@ def file_tree_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.file_tree_flat(Tables(spark, base_dir).generated_files)
 
 
+def missing_generated_files(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.missing_generated_files(t.account_map, t.generated_files, _planning(t, as_of))
+
+
 def latest_file_per_pillar(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.latest_file_per_pillar(Tables(spark, base_dir).generated_files)
 

@@ -107,3 +107,22 @@ def snapshot_target_changes(published: DataFrame, snapshot_a: str, snapshot_b: s
     zero = F.lit(0).cast(MONEY_SUM)
     change = (F.coalesce("gsv_b", zero) - F.coalesce("gsv_a", zero)).cast(MONEY_SUM)
     return sums.withColumn("gsv_change", change)
+
+
+def published_gsv_revisions(published: DataFrame) -> DataFrame:
+    """Per (pillar, customer, target period) and snapshot: gsv, and the change from the snapshot before.
+
+    Totals are aggregated first (map-side), so the window per key only sees
+    one row per snapshot that published the key, however many rows it held.
+    NULL keys group together; a key's first snapshot has no previous values.
+    """
+    keys = ["pillar", "customer", "target_period"]
+    totals = (published.filter(F.col("snapshot").isNotNull())
+              .groupBy(*keys, "snapshot")
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum("gsv").cast(MONEY_SUM).alias("gsv")))
+    before = Window.partitionBy(*keys).orderBy("snapshot")
+    return totals.select(
+        *keys, "snapshot", "rows", "gsv",
+        F.lag("snapshot").over(before).alias("previous_snapshot"),
+        F.lag("gsv").over(before).alias("previous_gsv"),
+    ).withColumn("gsv_change", (F.col("gsv") - F.col("previous_gsv")).cast(MONEY_SUM))

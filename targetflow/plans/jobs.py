@@ -394,6 +394,10 @@ def top_customers_by_gsv(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
     return analytics.top_customers_by_gsv(Tables(spark, base_dir).published_targets, k)
 
 
+def published_gsv_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.published_gsv_revisions(Tables(spark, base_dir).published_targets)
+
+
 def snapshot_target_changes(spark: SparkSession, base_dir: str, snapshot_a: str = D.PREVIOUS_SNAPSHOT,
                             snapshot_b: str = D.SNAPSHOT) -> DataFrame:
     return analytics.snapshot_target_changes(Tables(spark, base_dir).published_targets,

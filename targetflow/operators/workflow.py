@@ -105,7 +105,7 @@ def new_runs(starts: DataFrame, start_time: dt.datetime, first_id: int) -> DataF
         F.col("pillar").cast("string"), F.col("uid").cast("string"),
         F.lit(RUNNING).alias("status"), F.lit(None).cast("string").alias("status_code"),
         F.col("snapshot").cast("string"),
-        F.lit(start_time).cast("timestamp_ntz").alias("insert_dt"))
+        F.lit(start_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("insert_dt"))
 
 
 def start_runs(run_log: DataFrame, starts: DataFrame, start_time: dt.datetime) -> DataFrame:

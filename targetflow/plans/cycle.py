@@ -87,8 +87,9 @@ def planning_cycle_close(spark: SparkSession, base_dir: str, as_of: dt.date = D.
     slice_totals = (written.published_targets.filter(F.col("snapshot") == F.lit(planning))
                     .groupBy("pillar").agg(F.count(F.lit(1)).alias("published_rows"),
                                            F.sum("gsv").cast("decimal(38,8)").alias("published_gsv")))
+    started_at = F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")
     runs = (written.run_log.filter((F.col("uid") == F.lit(uid)) & (F.col("snapshot") == F.lit(planning))
-                                   & (F.col("insert_dt") == F.lit(run_time).cast("timestamp_ntz")))
+                                   & (F.col("insert_dt") == started_at))
             .groupBy("pillar").agg(F.max("status").alias("run_status")))
     subs = (written.submissions.filter(F.col("snapshot") == F.lit(planning))
             .select("pillar", "is_submit"))

@@ -84,3 +84,15 @@ def test_append_started_runs_keeps_existing_files(spark, scratch):
     table = spark.read.parquet(folder).collect()
     assert len(table) == 3 and len({r["run_id"] for r in table}) == 3
     assert {r["run_id"] for r in table if r["status"] == "running"} == {r["run_id"] for r in appended.collect()}
+
+
+def test_start_time_is_kept_as_wall_clock(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        log = runs(spark, [(1, "VET", "u1", "completed", "200", "S", T)])
+        starts = spark.createDataFrame([("VET", "u1", "S")], "pillar string, uid string, snapshot string")
+        out = workflow.start_runs(log, starts, dt.datetime(2026, 12, 31, 12, 0)).collect()
+        assert {r["insert_dt"] for r in out if r["run_id"] > 1} == {dt.datetime(2026, 12, 31, 12, 0)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

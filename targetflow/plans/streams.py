@@ -25,14 +25,15 @@ UPLOAD_STREAMS = {"landing_targets": ingest.landing_upload_stream,
 def _run_upload(spark: SparkSession, base_dir: str, table: str, root: str,
                 available_now: bool) -> tuple[ingest.IngestTarget, StreamingQuery]:
     source, glob = stream_source(spark, base_dir, table)
-    target = ingest.IngestTarget.below(root)
+    partitions = ingest.LANDING_PARTITIONS if table == "landing_targets" else ()
+    target = ingest.IngestTarget.below(root, partitions)
     return target, ingest.run_ingest(UPLOAD_STREAMS[table](spark, source, glob), target, available_now)
 
 
 def _ingest(spark: SparkSession, base_dir: str, table: str, root: str | None) -> DataFrame:
     target, _ = _run_upload(spark, base_dir, table, root or fresh_folder(spark, f"ingest_{table}"),
                             True)
-    return ingest.ingested(spark, target, SCHEMAS[table].fieldNames())
+    return ingest.ingested(spark, target, SCHEMAS[table].fieldNames(), SCHEMAS[table])
 
 
 def ingest_landing_upload(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from targetflow.operators.fiscal import label_by_day
 from targetflow.operators.quality import landing_reject_reason, price_reject_reason, share_reject_reason
@@ -29,15 +30,25 @@ ACTION_COLUMNS = ["action_id", "pillar", "action", "module", "uid", "create_dt"]
 
 @dataclass(frozen=True)
 class IngestTarget:
-    """Where one ingest job keeps its output and progress."""
+    """Where one ingest job keeps its output and progress.
+
+    ``partition_by`` lays accepted rows out by key columns inside each batch
+    folder (``batch_id=<n>/snapshot=.../pillar=...``), so readers filtering on
+    those keys only open matching folders.
+    """
 
     accepted_dir: str
     quarantine_dir: str
     checkpoint_dir: str
+    partition_by: tuple[str, ...] = ()
 
     @classmethod
-    def below(cls, root: str) -> "IngestTarget":
-        return cls(f"{root}/accepted", f"{root}/quarantine", f"{root}/checkpoint")
+    def below(cls, root: str, partition_by: tuple[str, ...] = ()) -> "IngestTarget":
+        return cls(f"{root}/accepted", f"{root}/quarantine", f"{root}/checkpoint", partition_by)
+
+
+# Accepted landing rows always have a snapshot and a pillar, so the loader partitions on them.
+LANDING_PARTITIONS = ("snapshot", "pillar")
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
@@ -60,7 +71,8 @@ def _batch_writer(target: IngestTarget) -> Callable[[DataFrame, int], None]:
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.filter(F.col(REASON).isNull()).drop(REASON)
-         .write.mode("overwrite").parquet(f"{target.accepted_dir}/batch_id={batch_id}"))
+         .write.mode("overwrite").partitionBy(*target.partition_by)
+         .parquet(f"{target.accepted_dir}/batch_id={batch_id}"))
         (batch.filter(F.col(REASON).isNotNull())
          .write.mode("overwrite").parquet(f"{target.quarantine_dir}/batch_id={batch_id}"))
     return write
@@ -81,14 +93,23 @@ def run_ingest(validated: DataFrame, target: IngestTarget, available_now: bool =
     return query
 
 
-def ingested(spark: SparkSession, target: IngestTarget, columns: Sequence[str]) -> DataFrame:
-    """Accepted rows (reason NULL) and quarantined rows of an ingest, as one DataFrame."""
-    def read(folder: str) -> DataFrame:
-        return spark.read.option("basePath", folder).parquet(f"{folder}/batch_id=*").drop("batch_id")
+def ingested(spark: SparkSession, target: IngestTarget, columns: Sequence[str],
+             schema: StructType | None = None) -> DataFrame:
+    """Accepted rows (reason NULL) and quarantined rows of an ingest, as one DataFrame.
+
+    With ``schema`` (the table's columns and types) folder values such as
+    ``pillar=...`` keep the schema's type instead of an inferred one.
+    """
+    def read(folder: str, extra: list[StructField]) -> DataFrame:
+        reader = spark.read.option("basePath", folder)
+        if schema is not None:
+            reader = reader.schema(StructType([*schema.fields, *extra,
+                                               StructField("batch_id", LongType())]))
+        return reader.parquet(f"{folder}/batch_id=*").drop("batch_id")
 
-    accepted = read(target.accepted_dir).withColumn(REASON, F.lit(None).cast("string"))
-    return (accepted.select(*columns, REASON)
-            .unionByName(read(target.quarantine_dir).select(*columns, REASON)))
+    accepted = read(target.accepted_dir, []).withColumn(REASON, F.lit(None).cast("string"))
+    rejected = read(target.quarantine_dir, [StructField(REASON, StringType())])
+    return accepted.select(*columns, REASON).unionByName(rejected.select(*columns, REASON))
 
 
 def validate(rows: DataFrame, reason: Column) -> DataFrame:
@@ -133,6 +154,7 @@ def load_table_files(spark: SparkSession, source_dir: str, table: str, file_glob
     """Ingest the files of ``table`` arriving in ``source_dir`` and return what was loaded."""
     streams = {"landing_targets": landing_upload_stream, "product_prices": price_upload_stream,
                "customer_shares": share_upload_stream}
-    target = target or IngestTarget.below(fresh_folder(spark, f"ingest_{table}"))
+    partitions = LANDING_PARTITIONS if table == "landing_targets" else ()
+    target = target or IngestTarget.below(fresh_folder(spark, f"ingest_{table}"), partitions)
     run_ingest(streams[table](spark, source_dir, file_glob), target, available_now)
-    return ingested(spark, target, SCHEMAS[table].fieldNames())
+    return ingested(spark, target, SCHEMAS[table].fieldNames(), SCHEMAS[table])

@@ -7,7 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from targetflow.operators import analytics, quality, reports
-from targetflow.sources.tables import read_table
+from targetflow.sources.tables import SCHEMAS, read_table
 from targetflow.streaming import ingest, state
 from tests.rows import same_rows
 
@@ -28,18 +28,25 @@ def arrive(files, source):
 def test_landing_ingest_restart(spark, small_dir, scratch):
     landing = read_table(spark, small_dir, "landing_targets")
     files = split_into_files(spark, landing, scratch, 4)
-    source, target = os.path.join(scratch, "incoming"), ingest.IngestTarget.below(f"{scratch}/out")
+    source = os.path.join(scratch, "incoming")
+    target = ingest.IngestTarget.below(f"{scratch}/out", ingest.LANDING_PARTITIONS)
     arrive(files[:2], source)
     ingest.run_ingest(ingest.landing_upload_stream(spark, source, max_files_per_trigger=1), target)
     arrive(files[2:], source)
     ingest.run_ingest(ingest.landing_upload_stream(spark, source, max_files_per_trigger=1), target)
     # A third run with nothing new must not add anything.
     ingest.run_ingest(ingest.landing_upload_stream(spark, source), target)
-    loaded = ingest.ingested(spark, target, landing.columns)
+    loaded = ingest.ingested(spark, target, landing.columns, SCHEMAS["landing_targets"])
     expected = landing.withColumn("reject_reason", quality.landing_reject_reason())
     assert same_rows(loaded, expected)
     accepted = spark.read.parquet(target.accepted_dir)
     assert accepted.count() == expected.filter(F.col("reject_reason").isNull()).count()
+    # Accepted rows sit in snapshot/pillar folders, so a slice filter prunes whole folders.
+    assert glob.glob(os.path.join(target.accepted_dir, "batch_id=*", "snapshot=*", "pillar=*"))
+    one_slice = accepted.filter((F.col("snapshot") == "2026P12") & (F.col("pillar") == "VET"))
+    assert one_slice.count() == expected.filter(
+        F.col("reject_reason").isNull() & (F.col("snapshot") == "2026P12")
+        & (F.col("pillar") == "VET")).count()
 
 
 def test_run_counts_restart(spark, small_dir, scratch):

@@ -25,8 +25,8 @@ UPLOAD_STREAMS = {"landing_targets": ingest.landing_upload_stream,
 def _run_upload(spark: SparkSession, base_dir: str, table: str, root: str,
                 available_now: bool) -> tuple[ingest.IngestTarget, StreamingQuery]:
     source, glob = stream_source(spark, base_dir, table)
-    partitions = ingest.LANDING_PARTITIONS if table == "landing_targets" else ()
-    target = ingest.IngestTarget.below(root, partitions)
+    clustering = ingest.LANDING_CLUSTERING if table == "landing_targets" else ()
+    target = ingest.IngestTarget.below(root, clustering)
     return target, ingest.run_ingest(UPLOAD_STREAMS[table](spark, source, glob), target, available_now)
 
 

@@ -32,23 +32,26 @@ ACTION_COLUMNS = ["action_id", "pillar", "action", "module", "uid", "create_dt"]
 class IngestTarget:
     """Where one ingest job keeps its output and progress.
 
-    ``partition_by`` lays accepted rows out by key columns inside each batch
-    folder (``batch_id=<n>/snapshot=.../pillar=...``), so readers filtering on
-    those keys only open matching folders.
+    ``cluster_by`` sorts each task's accepted rows by key columns before they
+    are written. Every Parquet row group then spans few key values, so a
+    reader's filter on those keys (pushed to the scan) skips the other row
+    groups by their min/max statistics. Sorting within tasks needs no shuffle
+    and adds no files, unlike partition folders, which would make each task
+    write one small file per key it meets.
     """
 
     accepted_dir: str
     quarantine_dir: str
     checkpoint_dir: str
-    partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     @classmethod
-    def below(cls, root: str, partition_by: tuple[str, ...] = ()) -> "IngestTarget":
-        return cls(f"{root}/accepted", f"{root}/quarantine", f"{root}/checkpoint", partition_by)
+    def below(cls, root: str, cluster_by: tuple[str, ...] = ()) -> "IngestTarget":
+        return cls(f"{root}/accepted", f"{root}/quarantine", f"{root}/checkpoint", cluster_by)
 
 
-# Accepted landing rows always have a snapshot and a pillar, so the loader partitions on them.
-LANDING_PARTITIONS = ("snapshot", "pillar")
+# Promotion reads landing rows one (snapshot, pillar) slice at a time.
+LANDING_CLUSTERING = ("snapshot", "pillar")
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
@@ -70,9 +73,10 @@ def _batch_writer(target: IngestTarget) -> Callable[[DataFrame, int], None]:
     and validation is deterministic, so both passes see the same reasons.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.filter(F.col(REASON).isNull()).drop(REASON)
-         .write.mode("overwrite").partitionBy(*target.partition_by)
-         .parquet(f"{target.accepted_dir}/batch_id={batch_id}"))
+        accepted = batch.filter(F.col(REASON).isNull()).drop(REASON)
+        if target.cluster_by:
+            accepted = accepted.sortWithinPartitions(*target.cluster_by)
+        accepted.write.mode("overwrite").parquet(f"{target.accepted_dir}/batch_id={batch_id}")
         (batch.filter(F.col(REASON).isNotNull())
          .write.mode("overwrite").parquet(f"{target.quarantine_dir}/batch_id={batch_id}"))
     return write
@@ -97,8 +101,8 @@ def ingested(spark: SparkSession, target: IngestTarget, columns: Sequence[str],
              schema: StructType | None = None) -> DataFrame:
     """Accepted rows (reason NULL) and quarantined rows of an ingest, as one DataFrame.
 
-    With ``schema`` (the table's columns and types) folder values such as
-    ``pillar=...`` keep the schema's type instead of an inferred one.
+    With ``schema`` (the table's columns and types) the files are read with
+    those types rather than the ones found in their footers.
     """
     def read(folder: str, extra: list[StructField]) -> DataFrame:
         reader = spark.read.option("basePath", folder)
@@ -154,7 +158,7 @@ def load_table_files(spark: SparkSession, source_dir: str, table: str, file_glob
     """Ingest the files of ``table`` arriving in ``source_dir`` and return what was loaded."""
     streams = {"landing_targets": landing_upload_stream, "product_prices": price_upload_stream,
                "customer_shares": share_upload_stream}
-    partitions = LANDING_PARTITIONS if table == "landing_targets" else ()
-    target = target or IngestTarget.below(fresh_folder(spark, f"ingest_{table}"), partitions)
+    clustering = LANDING_CLUSTERING if table == "landing_targets" else ()
+    target = target or IngestTarget.below(fresh_folder(spark, f"ingest_{table}"), clustering)
     run_ingest(streams[table](spark, source_dir, file_glob), target, available_now)
     return ingested(spark, target, SCHEMAS[table].fieldNames(), SCHEMAS[table])

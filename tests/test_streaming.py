@@ -4,6 +4,8 @@ import glob
 import os
 import shutil
 
+import pyarrow.parquet as pq
+
 from pyspark.sql import functions as F
 
 from targetflow.operators import analytics, quality, reports
@@ -29,7 +31,7 @@ def test_landing_ingest_restart(spark, small_dir, scratch):
     landing = read_table(spark, small_dir, "landing_targets")
     files = split_into_files(spark, landing, scratch, 4)
     source = os.path.join(scratch, "incoming")
-    target = ingest.IngestTarget.below(f"{scratch}/out", ingest.LANDING_PARTITIONS)
+    target = ingest.IngestTarget.below(f"{scratch}/out", ingest.LANDING_CLUSTERING)
     arrive(files[:2], source)
     ingest.run_ingest(ingest.landing_upload_stream(spark, source, max_files_per_trigger=1), target)
     arrive(files[2:], source)
@@ -41,8 +43,11 @@ def test_landing_ingest_restart(spark, small_dir, scratch):
     assert same_rows(loaded, expected)
     accepted = spark.read.parquet(target.accepted_dir)
     assert accepted.count() == expected.filter(F.col("reject_reason").isNull()).count()
-    # Accepted rows sit in snapshot/pillar folders, so a slice filter prunes whole folders.
-    assert glob.glob(os.path.join(target.accepted_dir, "batch_id=*", "snapshot=*", "pillar=*"))
+    # Each written file holds its rows in (snapshot, pillar) order.
+    for path in glob.glob(os.path.join(target.accepted_dir, "batch_id=*", "*.parquet")):
+        keys = pq.read_table(path, columns=["snapshot", "pillar"]).to_pylist()
+        pairs = [(k["snapshot"], k["pillar"]) for k in keys]
+        assert pairs == sorted(pairs)
     one_slice = accepted.filter((F.col("snapshot") == "2026P12") & (F.col("pillar") == "VET"))
     assert one_slice.count() == expected.filter(
         F.col("reject_reason").isNull() & (F.col("snapshot") == "2026P12")

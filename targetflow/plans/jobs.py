@@ -140,8 +140,15 @@ PUBLISHED_PARTITIONS = ("snapshot", "pillar")
 
 
 def write_published(spark: SparkSession, published: DataFrame, table_dir: str) -> str:
-    """Lay a published table out partitioned by (snapshot, pillar) for slice-wise promotion."""
-    return write_table(published, table_dir, partition_by=PUBLISHED_PARTITIONS)
+    """Lay a published table out partitioned by (snapshot, pillar) for slice-wise promotion.
+
+    Rows are first range-partitioned on (snapshot, pillar, customer,
+    target_period): each task then holds a few neighbouring slices, so files
+    stay few and large, while a very large slice is still cut into several
+    tasks by its customers and periods.
+    """
+    ranged = published.repartitionByRange(*PUBLISHED_PARTITIONS, "customer", "target_period")
+    return write_table(ranged, table_dir, partition_by=PUBLISHED_PARTITIONS)
 
 
 def read_published(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def upsert_submissions(submissions: DataFrame, pillars: DataFrame, planning_peri
              .filter(F.col("pillar").isNotNull()).distinct()
              .select("pillar", F.lit(1).cast("int").alias("is_submit"),
                      F.lit(planning_period).cast("string").alias("snapshot")))
-    kept = submissions.join(batch.select("pillar", "snapshot"), ["pillar", "snapshot"], "left_anti")
+    keys = batch.select(F.col("pillar").alias("_b_pillar"), F.col("snapshot").alias("_b_snapshot"))
+    same_key = (F.col("pillar") == F.col("_b_pillar")) & F.col("snapshot").eqNullSafe(F.col("_b_snapshot"))
+    kept = submissions.join(broadcast_if_small(keys), same_key, "left_anti")
     return kept.unionByName(batch)
 
 

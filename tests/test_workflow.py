@@ -96,3 +96,11 @@ def test_start_time_is_kept_as_wall_clock(spark):
         assert {r["insert_dt"] for r in out if r["run_id"] > 1} == {dt.datetime(2026, 12, 31, 12, 0)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_upsert_is_idempotent_without_a_planning_period(spark):
+    table = subs(spark, [("VET", 1, "2026P02")])
+    batch = spark.createDataFrame([("VET",)], "pillar string")
+    once = workflow.upsert_submissions(table, batch, None)
+    twice = workflow.upsert_submissions(once, batch, None)
+    assert once.count() == 2 and same_rows(once, twice)

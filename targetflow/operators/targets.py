@@ -94,7 +94,8 @@ def price_lookup(prices: DataFrame, customers: DataFrame) -> DataFrame:
     hot customer included) are priced where they are read, without a shuffle.
     """
     wanted = customers.select("customer").filter(F.col("customer").isNotNull()).distinct()
-    return broadcast_if_small(_price_side(prices.join(wanted, "customer", "left_semi")))
+    matched = prices.join(broadcast_if_small(wanted), "customer", "left_semi")
+    return broadcast_if_small(_price_side(matched))
 
 
 def prices_for(rows: DataFrame, prices: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetflow.operators import analytics, directory, fiscal, quality, reports, targets, workflow
+from targetflow.functions.joins import broadcast_if_small
 from targetflow.plans import defaults as D
 from targetflow.session import fresh_folder
 from targetflow.sources.store import (
@@ -307,6 +308,35 @@ def finish_runs(spark: SparkSession, base_dir: str, outcomes: DataFrame,
     return _written(spark, new, "run_log", output_dir)
 
 
+RUN_LOG_PARTITIONS = ("snapshot",)
+
+
+def write_run_log(spark: SparkSession, run_log: DataFrame, table_dir: str) -> str:
+    """Lay a run log out partitioned by snapshot, so outcome batches rewrite only their snapshots."""
+    ranged = run_log.repartitionByRange("snapshot", "pillar", "uid")
+    return write_table(ranged, table_dir, partition_by=RUN_LOG_PARTITIONS)
+
+
+def read_run_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    return conform(spark.read.parquet(table_dir), "run_log")
+
+
+def finish_runs_in_place(spark: SparkSession, table_dir: str, outcomes: DataFrame) -> DataFrame:
+    """Apply a batch of outcomes to a snapshot-partitioned run log, rewriting only its snapshots.
+
+    The snapshots named by the batch are read (partition pruning keeps the
+    rest closed), updated, staged, then swapped in with a dynamic partition
+    overwrite; every other snapshot's files stay as they are.
+    """
+    named = outcomes.select("snapshot").filter(F.col("snapshot").isNotNull()).distinct()
+    affected = read_run_log(spark, table_dir).join(broadcast_if_small(named), "snapshot", "left_semi")
+    staged = fresh_folder(spark, "finished_runs")
+    write_table(workflow.finish_runs(affected, outcomes), staged)
+    overwrite_present_partitions(spark, conform(spark.read.parquet(staged), "run_log"), table_dir,
+                                 {}, list(RUN_LOG_PARTITIONS))
+    return read_run_log(spark, table_dir)
+
+
 def active_runs(spark: SparkSession, base_dir: str, pillar: str = D.PILLAR) -> DataFrame:
     return workflow.active_runs(Tables(spark, base_dir).run_log, pillar)
 

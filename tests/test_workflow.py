@@ -1,4 +1,7 @@
 import datetime as dt
+import glob
+
+from pyspark.sql import functions as F
 
 from targetflow.operators import workflow
 from targetflow.sources.tables import SCHEMAS
@@ -104,3 +107,19 @@ def test_upsert_is_idempotent_without_a_planning_period(spark):
     once = workflow.upsert_submissions(table, batch, None)
     twice = workflow.upsert_submissions(once, batch, None)
     assert once.count() == 2 and same_rows(once, twice)
+
+
+def test_finish_runs_in_place_rewrites_only_named_snapshots(spark, small_dir, scratch):
+    from targetflow.plans import jobs
+    from targetflow.sources.tables import read_table
+    log = read_table(spark, small_dir, "run_log")
+    table = f"{scratch}/run_log"
+    jobs.write_run_log(spark, log, table)
+    running = log.filter(F.lower("status") == "running").filter(F.col("snapshot") == "2026P12")
+    outcomes = (running.select("uid", "pillar", "snapshot").distinct()
+                .withColumn("status", F.lit("failed")).withColumn("status_code", F.lit("500")))
+    outcomes = spark.createDataFrame(outcomes.collect(), outcomes.schema)
+    other_files = sorted(p for p in glob.glob(f"{table}/snapshot=2026P11/*.parquet"))
+    updated = jobs.finish_runs_in_place(spark, table, outcomes)
+    assert same_rows(updated, workflow.finish_runs(log, outcomes))
+    assert sorted(glob.glob(f"{table}/snapshot=2026P11/*.parquet")) == other_files

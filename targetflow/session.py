@@ -44,14 +44,13 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for checkpoints "
             "and stream progress before running on a cluster")
     folder = tempfile.mkdtemp(prefix="targetflow-")
     spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder + "/rdd")
     return folder
 
 
@@ -60,11 +59,27 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}/{uuid.uuid4().hex}"
 
 
+def _spark_context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the shared scratch root."""
-    current = spark.sparkContext.getCheckpointDir()
+    """Make ``DataFrame.checkpoint()`` write below the shared scratch root.
+
+    A remote session checkpoints where the server's ``spark.checkpoint.dir``
+    points, so only a local SparkContext without a directory gets one here.
+    """
+    root = scratch_root(spark)
+    context = _spark_context(spark)
+    if context is None:
+        return root
+    current = context.getCheckpointDir()
     if current:
         return current
-    folder = scratch_root(spark) + "/rdd"
-    spark.sparkContext.setCheckpointDir(folder)
+    folder = root + "/rdd"
+    context.setCheckpointDir(folder)
     return folder

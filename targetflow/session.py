@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Where a local session without spark.checkpoint.dir keeps its scratch folder once chosen.
+LOCAL_SCRATCH_KEY = "targetflow.localScratchDir"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -39,18 +41,22 @@ def scratch_root(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local-mode
     session without that setting gets a fresh temporary folder, which is then
-    recorded in the session so later calls agree.
+    recorded in the session (``spark.checkpoint.dir`` itself cannot change
+    while a session runs) so later calls agree.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
+    chosen = spark.conf.get(LOCAL_SCRATCH_KEY, None)
+    if chosen:
+        return chosen
     master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for checkpoints "
             "and stream progress before running on a cluster")
     folder = tempfile.mkdtemp(prefix="targetflow-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
+    spark.conf.set(LOCAL_SCRATCH_KEY, folder)
     return folder
 
 

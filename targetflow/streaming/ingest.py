@@ -1,9 +1,9 @@
 """Load arriving upload files into a table, quarantining rows that fail validation.
 
-``load_files`` reads new files of one table from a folder with the table's
+``load_table_files`` reads new files of one table from a folder with the table's
 schema, tags each row with ``reject_reason`` (NULL when accepted), and per
 micro-batch writes accepted rows to the table folder and rejected rows, with
-their reason, to the quarantine folder. Running it with ``available_now``
+their reason, to the quarantine folder. ``run_ingest`` with ``available_now``
 loads whatever arrived since the last run and stops; without it the query
 keeps running and picks up files as they land.
 """
@@ -154,11 +154,14 @@ def action_stream(spark: SparkSession, source_dir: str, calendar: DataFrame,
 
 
 def load_table_files(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
-                     target: IngestTarget | None = None, available_now: bool = True) -> DataFrame:
-    """Ingest the files of ``table`` arriving in ``source_dir`` and return what was loaded."""
+                     target: IngestTarget | None = None) -> DataFrame:
+    """Load the files of ``table`` that arrived in ``source_dir`` since the last run; return the table.
+
+    For a query that keeps running, see ``targetflow.plans.streams.start_stream``.
+    """
     streams = {"landing_targets": landing_upload_stream, "product_prices": price_upload_stream,
                "customer_shares": share_upload_stream}
     clustering = LANDING_CLUSTERING if table == "landing_targets" else ()
     target = target or IngestTarget.below(fresh_folder(spark, f"ingest_{table}"), clustering)
-    run_ingest(streams[table](spark, source_dir, file_glob), target, available_now)
+    run_ingest(streams[table](spark, source_dir, file_glob), target, available_now=True)
     return ingested(spark, target, SCHEMAS[table].fieldNames(), SCHEMAS[table])

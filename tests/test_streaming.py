@@ -101,3 +101,16 @@ def test_continuous_run_matches_available_now(spark, small_dir, scratch):
         query.stop()
     live = state.run_status_table(spark, state.StateTarget.below(f"{scratch}/live"))
     assert same_rows(live, analytics.run_outcome_summary(read_table(spark, small_dir, "run_log")))
+
+
+def test_one_shot_loader_loads_each_file_once(spark, small_dir, scratch):
+    prices = read_table(spark, small_dir, "product_prices")
+    files = split_into_files(spark, prices, scratch, 2)
+    source = os.path.join(scratch, "incoming")
+    target = ingest.IngestTarget.below(f"{scratch}/out")
+    arrive(files[:1], source)
+    ingest.load_table_files(spark, source, "product_prices", target=target)
+    arrive(files[1:], source)
+    ingest.load_table_files(spark, source, "product_prices", target=target)
+    again = ingest.load_table_files(spark, source, "product_prices", target=target)
+    assert same_rows(again, prices.withColumn("reject_reason", quality.price_reject_reason()))

@@ -25,6 +25,8 @@ from targetflow.operators.reports import MILESTONES
 
 @dataclass(frozen=True)
 class StateTarget:
+    """Changelog folder (``batch_id=<n>`` per micro-batch) and checkpoint of one aggregate."""
+
     changes_dir: str
     checkpoint_dir: str
 
@@ -34,6 +36,11 @@ class StateTarget:
 
 
 def run_aggregate(aggregated: DataFrame, target: StateTarget, available_now: bool = True):
+    """Run a streaming aggregate in update mode, writing each batch's changed keys.
+
+    A replayed batch overwrites its own folder, so the changelog never holds a
+    batch twice. With ``available_now`` the call returns once all input is in.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target.changes_dir}/batch_id={batch_id}")
 
@@ -50,8 +57,9 @@ def run_aggregate(aggregated: DataFrame, target: StateTarget, available_now: boo
 def current_rows(spark: SparkSession, target: StateTarget, keys: Sequence[str],
                  values: Sequence[str]) -> DataFrame:
     """The latest value of every key in the changelog."""
-    changes = spark.read.option("basePath", target.changes_dir).parquet(
-        f"{target.changes_dir}/batch_id=*")
+    changes = (spark.read.option("basePath", target.changes_dir)
+               .parquet(f"{target.changes_dir}/batch_id=*")
+               .withColumn("batch_id", F.col("batch_id").cast("long")))
     return latest_by(changes, keys, ["batch_id"], values).select(*keys, *values)
 
 

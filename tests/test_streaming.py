@@ -114,3 +114,17 @@ def test_one_shot_loader_loads_each_file_once(spark, small_dir, scratch):
     ingest.load_table_files(spark, source, "product_prices", target=target)
     again = ingest.load_table_files(spark, source, "product_prices", target=target)
     assert same_rows(again, prices.withColumn("reject_reason", quality.price_reject_reason()))
+
+
+def test_loaded_landing_folder_reads_as_the_landing_table(spark, small_dir, scratch):
+    landing = read_table(spark, small_dir, "landing_targets")
+    files = split_into_files(spark, landing, scratch, 2)
+    source = os.path.join(scratch, "incoming")
+    arrive(files, source)
+    tables = os.path.join(scratch, "tables")
+    target = ingest.IngestTarget(os.path.join(tables, "landing_targets.parquet"),
+                                 os.path.join(scratch, "quarantine"), os.path.join(scratch, "ck"),
+                                 ingest.LANDING_CLUSTERING)
+    ingest.run_ingest(ingest.landing_upload_stream(spark, source), target)
+    accepted = landing.filter(quality.landing_reject_reason().isNull())
+    assert same_rows(read_table(spark, tables, "landing_targets"), accepted)

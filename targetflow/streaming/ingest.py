@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from targetflow.operators.fiscal import label_by_day
@@ -83,7 +84,7 @@ def _batch_writer(target: IngestTarget) -> Callable[[DataFrame, int], None]:
 
 
 def run_ingest(validated: DataFrame, target: IngestTarget, available_now: bool = True,
-               query_name: str | None = None):
+               query_name: str | None = None) -> StreamingQuery:
     """Start the ingest query; with ``available_now`` wait until it has loaded every file."""
     writer = (validated.writeStream.foreachBatch(_batch_writer(target))
               .option("checkpointLocation", target.checkpoint_dir))

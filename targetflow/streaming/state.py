@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from targetflow.functions.codes import lower_is
 from targetflow.functions.ranking import latest_by
@@ -35,7 +36,8 @@ class StateTarget:
         return cls(f"{root}/changes", f"{root}/checkpoint")
 
 
-def run_aggregate(aggregated: DataFrame, target: StateTarget, available_now: bool = True):
+def run_aggregate(aggregated: DataFrame, target: StateTarget,
+                  available_now: bool = True) -> StreamingQuery:
     """Run a streaming aggregate in update mode, writing each batch's changed keys.
 
     A replayed batch overwrites its own folder, so the changelog never holds a

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from targetflow.functions.codes import fiscal_code, planning_code
+from targetflow.functions.ranking import positions_within
 
 
 class UnknownDateError(ValueError):
@@ -117,3 +118,33 @@ def label_actions(action_log: DataFrame, calendar: DataFrame) -> DataFrame:
     labelled = label_by_day(action_log, F.to_date("create_dt"), calendar)
     return labelled.select("action_id", "pillar", "action", "create_dt",
                            "fiscal_period", "planning_period")
+
+
+def input_window_spans(input_control: DataFrame) -> DataFrame:
+    """Stretches of the control history during which the open period stayed the same.
+
+    Control rows with a time are put in time order (ties by period, NULL
+    first, so the row that wins a tie comes last). A span starts at a row whose
+    period differs from the row before it (NULL counts as a value) and lasts
+    until the next span starts: ``opened`` is its first row's time, ``closed``
+    the next span's first time (NULL for the current span), ``control_rows``
+    its number of rows. Global order comes from ``positions_within`` and the
+    neighbours are found by equi-joins on positions, so no step gathers the
+    history into one task.
+    """
+    order = [F.col("insert_dt").asc(), F.col("current_period").asc_nulls_first()]
+    rows = positions_within(input_control.filter(F.col("insert_dt").isNotNull()), [], order)
+    before = rows.select((F.col("position") + 1).alias("_pos"), F.col("current_period").alias("_prev"),
+                         F.lit(True).alias("_has_prev"))
+    flagged = rows.join(before, F.col("position") == F.col("_pos"), "left")
+    starts = flagged.filter(F.col("_has_prev").isNull()
+                            | ~F.col("current_period").eqNullSafe(F.col("_prev")))
+    numbered = positions_within(starts.select("position", "current_period", "insert_dt"), [],
+                                [F.col("position").asc()], name="span")
+    following = numbered.select((F.col("span") - 1).alias("_span"), F.col("position").alias("_next_pos"),
+                                F.col("insert_dt").alias("closed"))
+    after_last = rows.count() + 1
+    spans = numbered.join(following, F.col("span") == F.col("_span"), "left")
+    return spans.select("current_period", F.col("insert_dt").alias("opened"), "closed",
+                        (F.coalesce(F.col("_next_pos"), F.lit(after_last)) - F.col("position"))
+                        .cast("long").alias("control_rows"))

@@ -60,6 +60,10 @@ def fiscal_calendar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return fiscal.calendar_gaps(Tables(spark, base_dir).fiscal_calendar)
 
 
+def input_window_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fiscal.input_window_spans(Tables(spark, base_dir).input_control)
+
+
 def input_window_history(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return fiscal.input_window_history(t.input_control, t.fiscal_calendar)

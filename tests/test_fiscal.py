@@ -84,3 +84,13 @@ def test_calendar_gaps(spark):
     got = sorted((r["day"], r["issue"]) for r in fiscal.calendar_gaps(cal).collect())
     assert got == [(dt.date(2024, 1, 2), "missing"), (dt.date(2024, 1, 3), "missing"),
                    (dt.date(2024, 1, 4), "bad_period")]
+
+
+def test_input_window_spans_with_ties_and_nulls(spark):
+    t = [dt.datetime(2026, 5, d, 9) for d in range(1, 5)]
+    rows = [("2026P04", t[0]), ("2026P04", t[1]), (None, t[2]), ("2026P05", t[3]), ("2026P04", t[3]),
+            ("2026P09", None)]
+    got = sorted(((r["opened"], r["current_period"] or ""), r["closed"], r["control_rows"])
+                 for r in fiscal.input_window_spans(control(spark, rows)).collect())
+    assert got == [((t[0], "2026P04"), t[2], 2), ((t[2], ""), t[3], 1),
+                   ((t[3], "2026P04"), t[3], 1), ((t[3], "2026P05"), None, 1)]

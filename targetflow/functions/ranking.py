@@ -39,7 +39,10 @@ def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     """Add ``name``: 1, 2, ... within each group of ``keys`` following ``order``.
 
     Group keys may be NULL; a NULL key forms its own group. Rows that tie on
-    every ordering field get consecutive positions in an arbitrary order.
+    every ordering field get consecutive positions in an arbitrary order. With
+    no keys the whole input is one group: the rows are still numbered across
+    all partitions, and only the count table (one row per partition) is
+    gathered in one place to compute the offsets.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

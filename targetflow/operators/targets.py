@@ -14,12 +14,13 @@ Promotion then
 
 Scale notes. Landing and price tables grow with the data; shares and the set of
 pillars stay small. Filters on pillar, snapshot and customer reach the Parquet
-scan. The price join is a left equi-join on four keys that Spark plans as a
-sort-merge join (or a broadcast once adaptive execution sees a small side);
-adaptive skew handling splits the partitions of a hot customer. The shared
-customer's lookups (its prices, one snapshot's shares) are broadcast after a
-bounded count proves them small, so its rows are never shuffled. Repeated price
-or share keys multiply rows on purpose: that is the defined result.
+scan. Prices are first reduced to the customers of the slice (plus the shared
+customer) and, when a bounded count proves that lookup small, broadcast: the
+landing rows, a hot customer's included, are priced where they are read and
+never shuffled. Beyond the bound the price join is a left equi-join on four
+keys left to the planner (sort-merge, with adaptive skew splitting). One
+snapshot's shares are broadcast the same way. Repeated price or share keys
+multiply rows on purpose: that is the defined result.
 """
 
 from __future__ import annotations

@@ -87,3 +87,34 @@ def test_price_reasons(spark, rows):
         else:
             expected = None
         assert r["why"] == expected, r
+
+
+def py_spans(rows):
+    timed = sorted((r for r in rows if r[1] is not None),
+                   key=lambda r: (r[1], r[0] is not None, r[0] or ""))
+    spans = []
+    for period, at in timed:
+        if not spans or spans[-1][0] != period:
+            spans.append([period, at, None, 0])
+        spans[-1][3] += 1
+    for i in range(len(spans) - 1):
+        spans[i][2] = spans[i + 1][1]
+    return sorted((repr(s[0]), s[1], s[2], s[3]) for s in spans)
+
+
+control_rows = st.lists(st.tuples(st.sampled_from([None, "2026P01", "2026P02", "2026P03"]),
+                                  st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=25)
+
+
+@settings(max_examples=4, deadline=None)
+@given(control_rows)
+def test_input_window_spans_match_a_plain_walk(spark, rows):
+    import datetime as dt
+
+    from targetflow.operators.fiscal import input_window_spans
+    from targetflow.sources.tables import SCHEMAS
+    stamped = [(p, None if h is None else dt.datetime(2026, 1, 1, h)) for p, h in rows]
+    df = spark.createDataFrame(stamped, SCHEMAS["input_control"])
+    got = sorted((repr(r["current_period"]), r["opened"], r["closed"], r["control_rows"])
+                 for r in input_window_spans(df).collect())
+    assert got == py_spans(stamped)

@@ -35,10 +35,10 @@ def label_by_day(df: DataFrame, day: F.Column, calendar: DataFrame,
                  columns: tuple[str, ...] = ("fiscal_period", "planning_period")) -> DataFrame:
     """Left-join the labels of ``day`` onto ``df``; unknown or NULL days get NULL labels.
 
-    The calendar has one row per date (at most 366 per year, and under four
-    million over the whole range a date column can hold, a few tens of MB as
-    three columns), so it is broadcast without a count: the large side is
-    neither shuffled nor multiplied.
+    The calendar has one row per date: at most 366 rows per year it covers
+    (a few thousand for a planning horizon, under four million for the whole
+    range a date can hold), so it is broadcast without a count and the large
+    side is neither shuffled nor multiplied.
     """
     labels = label_calendar(calendar).select(F.col("date").alias("_label_day"), *columns)
     return (df.withColumn("_day", day)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from targetflow.llm.graph import connected_components
+from targetflow.llm.skew import join_hot
 from targetflow.llm.words import hash_words, mix, windows
 from targetflow.session import ensure_checkpoint_dir
 
@@ -298,7 +299,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     parts = texts.select("text").mapInArrow(_part_rows(size, percent), "signature long, set_id long")
     shared = parts.groupBy("signature").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most")).filter("b < most")
-    families = connected_components(parts.join(shared, "signature").select(F.col("set_id").alias("a"), "b"))
+    families = connected_components(join_hot(parts, shared, "signature").select(F.col("set_id").alias("a"), "b"))
     families = families.select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
     # Members of a family are dealt into blocks; every two blocks, and every block alone, meet once.

@@ -1,15 +1,16 @@
 """Removal of long passages that occur more than once in a corpus.
 
-A passage of ``window`` words that starts in two places is an edge that a de Bruijn graph of the
-corpus passes twice. Nearly all edges are passed once, and to count them all would shuffle eight
-bytes for every word, so the graph is built sparsely: in every window the shorter run of words with
-the smallest fingerprint is its anchor. Equal windows have equal anchors, and there is about one
-anchor in fifteen words.
-
-1. Anchors are counted; only those found in two places can lie in a repeated window.
-2. Texts with such anchors look up their windows around them, and these edges are counted in full.
-3. In every text, repeated edges that follow one another join into paths, given by the places of
-   their words, and the words on the paths are removed.
+A run of ``window`` words is an edge in the de Bruijn graph of the corpus, and a passage found in two
+places is a path of edges that the corpus passes twice. Nearly all edges are passed once, so the
+graph is never written out edge by edge. Each run belongs to an anchor, the shorter run inside it
+with the smallest fingerprint; neighbouring runs share their anchor, equal runs have equal anchors,
+and there is one anchor for about fifteen words.
+
+1. The edges of one anchor that follow one another in a text form a path. Paths are counted by
+   anchor. An anchor met once has no repeated edge.
+2. If all paths of an anchor are equal, nothing branches off: they are repeated as a whole.
+3. Only where paths of an anchor differ are their edges looked up in the texts and counted singly.
+4. Repeated paths and edges give the places of the words to remove.
 
 Counts are combined before each shuffle, so a passage that a third of all texts share is no hot key.
 """
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from targetflow.llm.words import hash_words, windows, word_bounds
+from targetflow.llm.skew import join_hot
+from targetflow.llm.words import hash_words, mix, windows, word_bounds
 
 WINDOW = 35
 ANCHOR_WORDS = 8
@@ -41,14 +43,25 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def _anchored(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the anchor runs of a text, and the anchor of each of its windows."""
-    runs = windows(words, ANCHOR_WORDS)
-    width = size - ANCHOR_WORDS + 1
-    least = _slide(runs, width, np.minimum)
-    # A run is an anchor if it is the smallest of any window that holds it.
-    padded = np.concatenate([np.zeros(width - 1, least.dtype), least, np.zeros(width - 1, least.dtype)])
-    return runs[_slide(padded, width, np.maximum) == runs], least
+def _anchors(words: np.ndarray, size: int) -> np.ndarray:
+    """The anchor of every window of a text."""
+    return _slide(windows(words, ANCHOR_WORDS), size - ANCHOR_WORDS + 1, np.minimum)
+
+
+def _paths(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first window, number of windows and fingerprint of every path of a text."""
+    anchors, edges = _anchors(words, size), windows(words, size)
+    starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    counts = np.diff(np.append(starts, len(anchors)))
+    place = np.arange(len(edges), dtype=np.uint64) - np.repeat(starts, counts).astype(np.uint64)
+    prints = np.add.reduceat(mix(edges + mix(place)), starts)
+    # A path may pass an edge twice by itself. Two different entries for it make its edges count singly.
+    again, ordered = np.zeros(len(starts), dtype=bool), np.sort(edges)
+    if (ordered[1:] == ordered[:-1]).any():
+        _, code, uses = np.unique(edges, return_inverse=True, return_counts=True)
+        again = np.logical_or.reduceat(uses[code] > 1, starts)
+    return (np.append(anchors[starts], anchors[starts][again]), np.append(starts, starts[again]),
+            np.append(counts, counts[again]), np.append(prints, ~prints[again]))
 
 
 def _texts(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -59,15 +72,18 @@ def _texts(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield first + int(i), words[ends[i] - counts[i]:ends[i]]
 
 
-def _find_anchors(size: int):
+def _find_paths(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            found = [(i, _anchored(words, size)[0]) for i, words in _texts(batch.column(1), size)]
+            found = [(keys[i], *_paths(words, size)) for i, words in _texts(batch.column(1), size)]
             if found:
-                rows = np.repeat(keys[[i for i, _ in found]], [len(a) for _, a in found])
-                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate([a for _, a in found]).view(np.int64))],
-                                                 ["row_key", "anchor"])
+                rows, *parts = zip(*found)
+                anchor, start, count, path = (np.concatenate(p) for p in parts)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(rows, [len(p) for p in parts[0]])), pa.array(anchor.view(np.int64)),
+                    pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(path.view(np.int64))],
+                    ["row_key", "anchor", "start", "count", "path"])
     return run
 
 
@@ -76,8 +92,8 @@ def _find_windows(size: int):
         for batch in batches:
             keys, anchors = batch.column("row_key").to_numpy(), batch.column("anchors")
             for i, words in _texts(batch.column("text"), size):
-                shared = anchors[i].values.to_numpy().view(np.uint64)
-                starts = np.flatnonzero(np.isin(_anchored(words, size)[1], shared))
+                branching = anchors[i].values.to_numpy().view(np.uint64)
+                starts = np.flatnonzero(np.isin(_anchors(words, size), branching))
                 edges = windows(words, size)[starts]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), keys[i])), pa.array(starts.astype(np.int32)),
                                                   pa.array(edges.view(np.int64))], ["row_key", "start", "edge"])
@@ -87,20 +103,24 @@ def _find_windows(size: int):
 def _cut(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, starts = batch.column("text"), batch.column("starts")
             n_words, n_removed, kept = [], [], []
-            for text, found in zip(texts, starts):
+            for text, starts, paths in zip(batch.column("text"), batch.column("starts"), batch.column("paths")):
                 raw = (text.as_py() or "").encode()
-                if not found.is_valid:
+                if not (starts.is_valid or paths.is_valid and len(paths)):
                     n_words.append(len(raw.split()))
                     n_removed.append(0)
                     kept.append(text.as_py())
                     continue
                 begin, end = word_bounds(raw)
                 change = np.zeros(len(begin) + 1, dtype=np.int64)
-                at = found.values.to_numpy()
-                np.add.at(change, at, 1)
-                np.add.at(change, at + size, -1)
+                if starts.is_valid:
+                    at = starts.values.to_numpy()
+                    np.add.at(change, at, 1)
+                    np.add.at(change, at + size, -1)
+                if paths.is_valid and len(paths):
+                    at, count = (paths.values.field(i).to_numpy() for i in (0, 1))
+                    np.add.at(change, at, 1)
+                    np.add.at(change, at + count - 1 + size, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 n_words.append(len(begin))
                 n_removed.append(int(gone.sum()))
@@ -131,12 +151,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"),
                         (F.struct(*carry) if carry else F.lit(None).cast("boolean")).alias("carried"))
-    anchors = texts.select("row_key", "text").mapInArrow(_find_anchors(window), "row_key long, anchor long")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    shared = anchors.join(repeated, "anchor").groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"))
-    edges = (texts.join(shared, "row_key")
+    paths = texts.select("row_key", "text").mapInArrow(
+        _find_paths(window), "row_key long, anchor long, start int, count int, path long")
+    repeated = (paths.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("path") != F.max("path")).alias("branches"))
+                .filter("n > 1").select("anchor", "branches"))
+    places = join_hot(paths.drop("path"), repeated, "anchor").groupBy("row_key").agg(
+        F.collect_set(F.when(F.col("branches"), F.col("anchor"))).alias("anchors"),
+        F.collect_set(F.when(~F.col("branches"), F.struct("start", "count"))).alias("paths"))
+    edges = (texts.join(places.filter(F.size("anchors") > 0), "row_key")
              .mapInArrow(_find_windows(window), "row_key long, start int, edge long"))
     passed_twice = edges.groupBy("edge").agg(F.count("*").alias("n")).filter("n > 1").select("edge")
-    starts = edges.join(passed_twice, "edge").groupBy("row_key").agg(F.collect_set("start").alias("starts"))
-    return texts.join(starts, "row_key", "left").mapInArrow(
-        _cut(window), StructType([*RESULT, texts.schema["carried"]]))
+    starts = join_hot(edges, passed_twice, "edge").groupBy("row_key").agg(F.collect_set("start").alias("starts"))
+    # With all columns of both tables, as above, so that their shuffles are run once and read twice.
+    found = texts.join(places, "row_key", "left").join(starts, "row_key", "left")
+    return found.mapInArrow(_cut(window), StructType([*RESULT, texts.schema["carried"]]))

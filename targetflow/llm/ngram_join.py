@@ -159,13 +159,17 @@ def _member_sets(size: int):
     return run
 
 
-def trie_join(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def trie_join(sets: list[np.ndarray], percent: int, tree: np.ndarray | None = None,
+              side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """All pairs (i, j) of the given sets with 100 * |intersection| >= percent * |union|.
 
-    With ``side`` only pairs of sets on different sides count.
+    Sets of different ``tree`` are not compared; many small tries cost little more than one. Nor are
+    sets of the same ``side``.
     """
     sizes = np.array([len(s) for s in sets])
-    distinct, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    tree = np.zeros(len(sets), dtype=np.int64) if tree is None else tree
+    grams = mix(np.concatenate(sets).astype(_U64) ^ mix(np.repeat(tree, sizes).astype(_U64)))
+    distinct, code, uses = np.unique(grams, return_inverse=True, return_counts=True)
     ranks = np.empty(len(distinct), dtype=np.int64)
     ranks[np.lexsort((distinct, uses))] = np.arange(len(distinct))
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -181,8 +185,8 @@ def trie_join(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
     path = np.full((len(sets), depth), -1, dtype=np.int32)
     path[owner[order], np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = rank[order]
     # Sorted paths list the trie depth first; a node is a stretch of sets with the same beginning.
-    row = np.lexsort(path.T[::-1])
-    path, lengths, sizes = path[row], lengths[row], sizes[row]
+    row = np.lexsort([*path.T[::-1], tree])
+    path, lengths, sizes, tree = path[row], lengths[row], sizes[row], tree[row]
     side = None if side is None else side[row]
     fresh = np.ones(path.shape, dtype=bool)
     fresh[1:] = np.logical_or.accumulate(path[1:] != path[:-1], axis=1)
@@ -193,21 +197,24 @@ def trie_join(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
         has = np.zeros((high - low, width), dtype=np.int8)
         mine = path[low:high]
         has[np.nonzero(mine >= 0)[0], mine[mine >= 0]] = 1
-        a, b = _walk(has, low, path, fresh, lengths, sizes, side, percent)
+        a, b = _walk(has, low, path, fresh, lengths, sizes, tree, side, percent)
         left.append(a)
         right.append(b)
     return row[np.concatenate(left)], row[np.concatenate(right)]
 
 
 def _walk(has: np.ndarray, first: int, path: np.ndarray, fresh: np.ndarray, lengths: np.ndarray, sizes: np.ndarray,
-          side: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
+          tree: np.ndarray, side: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (q, other), q < other, for the sets q from ``first`` on whose n-grams ``has`` marks.
 
     Walkers go down the trie level by level: set q stands at the node that begins at set ``at``,
     having met ``overlap`` of its n-grams on the way.
     """
     n, depth = path.shape
-    q, at = (x.ravel() for x in np.meshgrid(np.arange(first, first + len(has)), np.flatnonzero(fresh[:, 0]), indexing="ij"))
+    roots, own = np.flatnonzero(fresh[:, 0]), tree[first:first + len(has)]
+    low = np.searchsorted(tree[roots], own)
+    q, at = _expand(low, np.searchsorted(tree[roots], own, side="right") - low)
+    q, at = q + first, roots[at]
     overlap = np.zeros(len(q), dtype=np.int32)
     left, right = [], []
     for level in range(depth):
@@ -226,8 +233,7 @@ def _walk(has: np.ndarray, first: int, path: np.ndarray, fresh: np.ndarray, leng
         q, at, node, overlap = q[alive], at[alive], node[alive], overlap[alive]
         # Sets that end here; sorting puts them first among those of their node.
         ended = np.add.reduceat((lengths == level + 1).astype(np.int64), starts)[node]
-        who = np.repeat(np.arange(len(q)), ended)
-        other = at[who] + np.arange(len(who)) - np.repeat(np.cumsum(ended) - ended, ended)
+        who, other = _expand(at, ended)
         good = (other > q[who]) & (overlap[who] * (100 + percent) >= percent * (sizes[q[who]] + sizes[other]))
         if side is not None:
             good &= side[q[who]] != side[other]
@@ -237,13 +243,18 @@ def _walk(has: np.ndarray, first: int, path: np.ndarray, fresh: np.ndarray, leng
             next_starts = np.flatnonzero(fresh[:, level + 1])
             low = np.searchsorted(next_starts, at)
             children = np.searchsorted(next_starts, stops[node]) - low
-            who = np.repeat(np.arange(len(q)), children)
-            at = next_starts[low[who] + np.arange(len(who)) - np.repeat(np.cumsum(children) - children, children)]
-            q, overlap = q[who], overlap[who]
+            who, child = _expand(low, children)
+            q, at, overlap = q[who], next_starts[child], overlap[who]
     empty = np.zeros(0, dtype=np.int64)
     return np.concatenate(left or [empty]), np.concatenate(right or [empty])
 
 
+def _expand(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per entry i the numbers first[i] to first[i] + count[i] - 1, and beside each its i."""
+    who = np.repeat(np.arange(len(first)), count)
+    return who, first[who] + np.arange(len(who)) - np.repeat(np.cumsum(count) - count, count)
+
+
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest position linked with each of n, directly or through others."""
     root = np.arange(n)
@@ -258,25 +269,36 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _join_blocks(percent: int):
-    """Rows arrive sorted by family and block pair; each such group is one trie."""
+    """Rows arrive sorted by family and block pair. Each such group is one trie; small ones are joined together."""
+    def join(groups: list[tuple[bool, list]]) -> pa.RecordBatch:
+        members = [m for _, group in groups for m in group]
+        tree = np.repeat(np.arange(len(groups)), [len(g) for _, g in groups])
+        # In a pair of blocks only sets of different blocks are compared, each pair of a single block is.
+        side = np.array([-1 - i if alone else m[0] for i, (alone, m) in enumerate(
+            (alone, m) for alone, group in groups for m in group)])
+        a, b = trie_join([grams for *_, grams in members], percent, tree, side)
+        ids, copies = np.array([m[1] for m in members]), np.array([m[2] for m in members])
+        links = np.bincount(a, weights=copies[b], minlength=len(ids)) + np.bincount(b, weights=copies[a], minlength=len(ids))
+        linked = np.flatnonzero(links)
+        return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[_roots(len(ids), a, b)[linked]]),
+                                           pa.array(links[linked].astype(np.int64))], ["a", "b", "links"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
                 columns = [batch.column(n).to_pylist() for n in ("family", "low", "high", "block", "set_id", "copies")]
                 for i, values in enumerate(zip(*columns)):
                     yield values, batch.column("grams")[i].values.to_numpy()
+        waiting, sets, longest = [], 0, 0
         for (_, low, high), group in groupby(rows(), key=lambda r: r[0][:3]):
-            members = {values[4]: (values, grams) for values, grams in group}  # equal rows of one set count once
-            values, sets = [v for v, _ in members.values()], [g for _, g in members.values()]
-            side = np.array([v[3] for v in values]) if low != high else None
-            a, b = trie_join(sets, percent, side)
-            if not len(a):
-                continue
-            ids, copies = np.array([v[4] for v in values]), np.array([v[5] for v in values])
-            links = np.bincount(a, weights=copies[b], minlength=len(ids)) + np.bincount(b, weights=copies[a], minlength=len(ids))
-            linked = np.flatnonzero(links)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[_roots(len(ids), a, b)[linked]]),
-                                              pa.array(links[linked].astype(np.int64))], ["a", "b", "links"])
+            distinct = {values[4]: (*values[3:], grams) for values, grams in group}  # repeated rows count once
+            waiting.append((low == high, list(distinct.values())))
+            sets, longest = sets + len(distinct), max(longest, *(len(m[-1]) for m in distinct.values()))
+            if sets >= BLOCK or sets * longest >= WALKER_CELLS // 8:
+                yield join(waiting)
+                waiting, sets, longest = [], 0, 0
+        if waiting:
+            yield join(waiting)
     return run
 
 

@@ -3,9 +3,9 @@
 Two steps find every pair of sets that are alike enough:
 
 * **Families.** The n-grams of a set are dealt by hash into one part more than a pair that links can
-  have differences; so at least one part of such a pair is equal. A row per part and set goes through
-  one aggregation, and sets that share a part belong to one family. Unrelated texts share no whole
-  part, however common their phrases are.
+  have differences; so at least one part of such a pair is equal. A row per part and set is
+  shuffled by the part's fingerprint, and sets that share a part belong to one family. Unrelated
+  texts hardly ever share a whole part, however common their phrases are.
 * **Tries.** The sets of a family, each in the order of one ranking of all n-grams (rarest first),
   form a trie. All sets walk down the trie together: the overlap with a common beginning is counted
   once, and a branch is left as soon as its remaining length cannot lift the overlap far enough.
@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from targetflow.llm.graph import connected_components
-from targetflow.llm.skew import join_hot
 from targetflow.llm.words import hash_words, mix, windows
 from targetflow.session import ensure_checkpoint_dir
 
@@ -55,7 +54,13 @@ class Parts:
         self.bounds = np.array(bounds)
         # Most n-grams that only one of two linked sets of this class or the one below has.
         self.differences = 2 * (self.bounds[1:] - 1) * (100 - percent) // (100 + percent)
-        self.parts = self.differences + 2 + self.differences // 16
+        # Some parts stay empty; there are so many that the others outnumber the differences even
+        # for the smallest sets dealt for a class, but for rare bad luck.
+        smallest, parts = np.concatenate([[1], self.bounds[:-2]]), self.differences + 2.0
+        for _ in range(20):
+            empty = parts * np.exp(-smallest / parts)
+            parts = np.minimum(self.differences + 2 + empty + 3 * np.sqrt(empty), 4.0 * self.differences + 2)
+        self.parts = parts.astype(np.int64)
 
     def signatures(self, grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(set, signature) of every part of the given sets, whose n-grams lie behind one another."""
@@ -83,7 +88,7 @@ class Parts:
                 filled = np.bincount(at, minlength=len(sums)) > 0
                 owner = np.repeat(todo, parts)
                 number = np.arange(len(sums)) - offsets[owner]
-                # Few filled parts could all differ in a pair that links; such sets are dealt again.
+                # So few filled parts could all differ in a pair that links; such sets are dealt again.
                 few = np.bincount(owner[filled], minlength=len(sizes))[todo] <= self.differences[classes[todo]]
                 if deal == DEALS - 1:
                     again = np.zeros(len(sizes), dtype=bool)
@@ -139,15 +144,44 @@ def _summaries(size: int):
 
 
 def _part_rows(size: int, percent: int):
+    """Signatures with one set each; further sets of a batch with the same part come as links to that one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found, ids = [], []
             for _, sizes, grams in gram_sets(batch.column(0), size):
                 owner, signature = Parts(percent, int(sizes.max(initial=1))).signatures(grams, sizes)
-                yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(_set_ids(sizes, grams)[owner])],
-                                                 ["signature", "set_id"])
+                found.append(signature)
+                ids.append(_set_ids(sizes, grams)[owner])
+            if not found:
+                continue
+            signatures, ids = np.concatenate(found), np.concatenate(ids)
+            order = np.lexsort((ids, signatures))
+            signatures, ids = signatures[order], ids[order]
+            signatures, first, code = np.unique(signatures, return_index=True, return_inverse=True)
+            other = ids != ids[first][code]
+            links = np.unique(np.stack([ids[other], ids[first][code][other]]), axis=1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.append(signatures.view(np.int64), links[0])), pa.array(np.append(ids[first], links[1])),
+                pa.array(np.repeat([False, True], [len(first), links.shape[1]]))], ["signature", "set_id", "linked"])
     return run
 
 
+def _link_equal_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) of every set to the smallest one with the same signature, from rows sorted by both."""
+    last = np.zeros((2, 0), dtype=np.int64)
+    for batch in batches:
+        done = batch.column("linked").to_numpy(zero_copy_only=False)
+        rows = np.stack([batch.column("signature").to_numpy(), batch.column("set_id").to_numpy()])
+        run = np.concatenate([last, rows[:, ~done]], axis=1)
+        new = np.ones(run.shape[1], dtype=bool)
+        new[1:] = run[0, 1:] != run[0, :-1]
+        least = run[1, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        apart = run[1] != least
+        last = np.stack([run[0, -1:], least[-1:]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(rows[0, done], run[1, apart])),
+                                          pa.array(np.append(rows[1, done], least[apart]))], ["a", "b"])
+
+
 def _member_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,9 +353,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     sets = known.filter("set_id is not null").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"))
 
-    parts = texts.select("text").mapInArrow(_part_rows(size, percent), "signature long, set_id long")
-    shared = parts.groupBy("signature").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most")).filter("b < most")
-    families = connected_components(join_hot(parts, shared, "signature").select(F.col("set_id").alias("a"), "b"))
+    # One row per signature and batch of texts, so even a part that most sets share makes few rows.
+    parts = texts.select("text").mapInArrow(_part_rows(size, percent), "signature long, set_id long, linked boolean")
+    links = parts.repartition("signature").sortWithinPartitions("signature", "set_id").mapInArrow(_link_equal_parts, "a long, b long")
+    families = connected_components(links)
     families = families.select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
     # Members of a family are dealt into blocks; every two blocks, and every block alone, meet once.

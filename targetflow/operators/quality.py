@@ -236,7 +236,10 @@ def promotion_reconciliation(landing: DataFrame, published: DataFrame, pillar: s
 def dropped_landing_rows(landing: DataFrame, pillar: str, snapshot: str,
                          split_pillar: str = SPLIT_PILLAR,
                          shared_customer: str = SHARED_CUSTOMER) -> DataFrame:
-    """Rows of the slice that promotion leaves out, with the first reason that applies."""
+    """Rows of the slice that promotion leaves out, with the first reason that applies.
+
+    Rows of the shared customer in its own pillar are the split's to carry and are never listed.
+    """
     carried_types = list(PRICED_TYPES) + list(PASSTHROUGH_TYPES)
     shared = F.coalesce(F.col("customer") == F.lit(shared_customer), F.lit(False))
     split_carries = F.lit(pillar == split_pillar) & shared
@@ -244,11 +247,11 @@ def dropped_landing_rows(landing: DataFrame, pillar: str, snapshot: str,
         (~F.coalesce(F.col("target_period") > F.lit(snapshot), F.lit(False)), "not_future"),
         (F.col("customer").isNull(), "no_customer"),
         (F.lit(pillar != split_pillar) & shared, "split_customer"),
-        (~split_carries & ~F.coalesce(lower_in("product_type", carried_types), F.lit(False)),
-         "other_type"),
+        (~F.coalesce(lower_in("product_type", carried_types), F.lit(False)), "other_type"),
     )
     rows = landing.filter((F.col("pillar") == F.lit(pillar)) & (F.col("snapshot") == F.lit(snapshot)))
-    return rows.select(*TARGET_COLUMNS, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return (rows.filter(~split_carries).select(*TARGET_COLUMNS, reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
 
 
 def duplicate_active_runs(run_log: DataFrame) -> DataFrame:

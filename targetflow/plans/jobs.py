@@ -22,7 +22,7 @@ from targetflow.session import fresh_folder
 from targetflow.sources.store import (
     append_rows, overwrite_partition, overwrite_present_partitions, write_table,
 )
-from targetflow.sources.tables import TARGET_COLUMNS, Tables, conform
+from targetflow.sources.tables import SCHEMAS, TARGET_COLUMNS, Tables, conform
 
 
 def _planning(t: Tables, as_of: dt.date) -> str | None:
@@ -157,7 +157,8 @@ def write_published(spark: SparkSession, published: DataFrame, table_dir: str) -
 
 
 def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
-    return conform(spark.read.parquet(table_dir), "published_targets")
+    # With the table's schema: types read off the folder names would turn a pillar '007' into 7.
+    return conform(spark.read.schema(SCHEMAS["published_targets"]).parquet(table_dir), "published_targets")
 
 
 def publish_pillar_slice(spark: SparkSession, base_dir: str, table_dir: str, pillar: str = D.PILLAR,

@@ -44,7 +44,13 @@ def _insert_overwrite(spark: SparkSession, rows: DataFrame, table_dir: str,
     if any(v is None for v in static.values()):
         raise ValueError("partition values must not be NULL")
     view, source = f"_target_{uuid.uuid4().hex}", f"_rows_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet OPTIONS (path {_sql_literal(table_dir)})")
+    inference = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    inferred = spark.conf.get(inference)
+    spark.conf.set(inference, "false")  # folder names are text: '007' is not 7
+    try:
+        spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet OPTIONS (path {_sql_literal(table_dir)})")
+    finally:
+        spark.conf.set(inference, inferred)
     data_columns = [c for c in spark.table(view).columns if c not in static and c not in dynamic]
     rows.select(*data_columns, *dynamic).createOrReplaceTempView(source)
     spec = ", ".join([f"{k} = {_sql_literal(v)}" for k, v in static.items()] + list(dynamic))

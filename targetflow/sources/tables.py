@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType, LongType,
+    DataType, DateType, DecimalType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampNTZType,
 )
 
@@ -59,8 +59,6 @@ SCHEMAS: dict[str, StructType] = {
     "input_control": _struct(("current_period", S), ("insert_dt", TS)),
 }
 
-BOOLEAN = BooleanType()
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -72,8 +70,13 @@ def conform(df: DataFrame, name: str) -> DataFrame:
                        for f in SCHEMAS[name].fields])
 
 
+# Tables that loaders add to, each load in a folder of its own below the table's.
+LOADED = {"landing_targets", "product_prices", "customer_shares", "action_log"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return conform(spark.read.parquet(table_path(base_dir, name)), name)
+    reader = spark.read.option("recursiveFileLookup", str(name in LOADED).lower())
+    return conform(reader.parquet(table_path(base_dir, name)), name)
 
 
 class Tables:

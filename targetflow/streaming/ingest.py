@@ -10,13 +10,14 @@ keeps running and picks up files as they land.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from targetflow.operators.fiscal import label_by_day
 from targetflow.operators.quality import landing_reject_reason, price_reject_reason, share_reject_reason
@@ -66,9 +67,19 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
     return conform(reader.parquet(source_dir), table)
 
 
+def query_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that a stream keeps for as long as it resumes from this checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+
+
 def _batch_writer(target: IngestTarget) -> Callable[[DataFrame, int], None]:
     """Write a micro-batch's accepted and rejected rows to their folders.
 
+    Each batch has a folder of its own, named for the stream and the batch: a
+    replayed batch replaces its own rows only, and rows that were in the table
+    before, or that other loaders add, stay. The names hold no ``=``, so they
+    are no partition folders; read the table with ``recursiveFileLookup``.
+
     The two writes each read the batch's files again instead of caching the
     batch: re-reading compressed Parquet costs less than caching every row,
     and validation is deterministic, so both passes see the same reasons.
@@ -77,9 +88,10 @@ def _batch_writer(target: IngestTarget) -> Callable[[DataFrame, int], None]:
         accepted = batch.filter(F.col(REASON).isNull()).drop(REASON)
         if target.cluster_by:
             accepted = accepted.sortWithinPartitions(*target.cluster_by)
-        accepted.write.mode("overwrite").parquet(f"{target.accepted_dir}/batch_id={batch_id}")
+        folder = f"load-{query_id(batch.sparkSession, target.checkpoint_dir)}-{batch_id}"
+        accepted.write.mode("overwrite").parquet(f"{target.accepted_dir}/{folder}")
         (batch.filter(F.col(REASON).isNotNull())
-         .write.mode("overwrite").parquet(f"{target.quarantine_dir}/batch_id={batch_id}"))
+         .write.mode("overwrite").parquet(f"{target.quarantine_dir}/{folder}"))
     return write
 
 
@@ -100,17 +112,16 @@ def run_ingest(validated: DataFrame, target: IngestTarget, available_now: bool =
 
 def ingested(spark: SparkSession, target: IngestTarget, columns: Sequence[str],
              schema: StructType | None = None) -> DataFrame:
-    """Accepted rows (reason NULL) and quarantined rows of an ingest, as one DataFrame.
+    """The table (reason NULL) and the quarantined rows, as one DataFrame.
 
     With ``schema`` (the table's columns and types) the files are read with
     those types rather than the ones found in their footers.
     """
     def read(folder: str, extra: list[StructField]) -> DataFrame:
-        reader = spark.read.option("basePath", folder)
+        reader = spark.read.option("recursiveFileLookup", "true")
         if schema is not None:
-            reader = reader.schema(StructType([*schema.fields, *extra,
-                                               StructField("batch_id", LongType())]))
-        return reader.parquet(f"{folder}/batch_id=*").drop("batch_id")
+            reader = reader.schema(StructType([*schema.fields, *extra]))
+        return reader.parquet(folder)
 
     accepted = read(target.accepted_dir, []).withColumn(REASON, F.lit(None).cast("string"))
     rejected = read(target.quarantine_dir, [StructField(REASON, StringType())])

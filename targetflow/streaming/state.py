@@ -3,8 +3,10 @@
 Each is a streaming ``groupBy`` whose state (one row per key) lives in the
 checkpoint, so a restart resumes with the totals already counted. In update
 mode every micro-batch emits the keys it changed with their current values;
-``foreachBatch`` writes those to ``batch_id=<n>`` folders of a changelog table.
-The current table is the latest change per key, which ``current_rows`` reads.
+``foreachBatch`` writes those to ``<query id>/batch_id=<n>`` folders of a changelog.
+The current table is the latest change per key that the checkpoint's own query
+wrote, which ``current_rows`` reads: a new checkpoint counts all input again, so
+changes written from an earlier one no longer apply.
 State holds one row per key (pillar, or pillar x snapshot x status), so it
 grows with the number of keys, not with the number of rows.
 """
@@ -22,11 +24,12 @@ from targetflow.functions.codes import lower_is
 from targetflow.functions.ranking import latest_by
 from targetflow.operators.directory import planning_accounts
 from targetflow.operators.reports import MILESTONES
+from targetflow.streaming.ingest import query_id
 
 
 @dataclass(frozen=True)
 class StateTarget:
-    """Changelog folder (``batch_id=<n>`` per micro-batch) and checkpoint of one aggregate."""
+    """Changelog folder and checkpoint of one aggregate."""
 
     changes_dir: str
     checkpoint_dir: str
@@ -44,7 +47,8 @@ def run_aggregate(aggregated: DataFrame, target: StateTarget,
     batch twice. With ``available_now`` the call returns once all input is in.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.changes_dir}/batch_id={batch_id}")
+        own = query_id(batch.sparkSession, target.checkpoint_dir)
+        batch.write.mode("overwrite").parquet(f"{target.changes_dir}/{own}/batch_id={batch_id}")
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", target.checkpoint_dir))
@@ -59,8 +63,7 @@ def run_aggregate(aggregated: DataFrame, target: StateTarget,
 def current_rows(spark: SparkSession, target: StateTarget, keys: Sequence[str],
                  values: Sequence[str]) -> DataFrame:
     """The latest value of every key in the changelog."""
-    changes = (spark.read.option("basePath", target.changes_dir)
-               .parquet(f"{target.changes_dir}/batch_id=*")
+    changes = (spark.read.parquet(f"{target.changes_dir}/{query_id(spark, target.checkpoint_dir)}")
                .withColumn("batch_id", F.col("batch_id").cast("long")))
     return latest_by(changes, keys, ["batch_id"], values).select(*keys, *values)
 

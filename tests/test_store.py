@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from targetflow.plans import jobs
 from targetflow.sources.store import overwrite_partition, write_table
 from targetflow.sources.tables import read_table
 from tests.rows import same_rows
@@ -30,7 +31,6 @@ def test_partition_overwrite_replaces_one_slice(spark, small_dir, scratch):
 
 
 def test_slice_publication_matches_whole_table_promotion(spark, small_dir, scratch):
-    from targetflow.plans import jobs
     from targetflow.operators import targets
     t_pub = read_table(spark, small_dir, "published_targets")
     table = f"{scratch}/published"
@@ -46,7 +46,6 @@ def test_slice_publication_matches_whole_table_promotion(spark, small_dir, scrat
 
 
 def test_all_slices_publication_matches_batch_promotion(spark, small_dir, scratch):
-    from targetflow.plans import jobs
     from targetflow.operators import targets
     t_pub = read_table(spark, small_dir, "published_targets")
     table = f"{scratch}/published"
@@ -59,7 +58,6 @@ def test_all_slices_publication_matches_batch_promotion(spark, small_dir, scratc
 
 
 def test_all_slices_empty_a_pillar_that_keeps_nothing(spark, scratch):
-    from targetflow.plans import jobs
     from targetflow.sources.tables import SCHEMAS
     from tests.rows import target, price
     base = f"{scratch}/tables"
@@ -76,3 +74,10 @@ def test_all_slices_empty_a_pillar_that_keeps_nothing(spark, scratch):
     jobs.write_published(spark, old.withColumn("gsv", F.col("gsv").cast("decimal(29,8)")), table)
     out = jobs.publish_all_slices(spark, base, table, "2026P03")
     assert sorted(r["customer"] for r in out.collect()) == ["A", "KEEP"]
+
+
+def test_partition_values_stay_text(spark, small_dir, scratch):
+    rows = read_table(spark, small_dir, "published_targets").limit(5).withColumn("pillar", F.lit("007"))
+    table = jobs.write_published(spark, rows, f"{scratch}/published")
+    overwrite_partition(spark, rows.limit(2), table, {"snapshot": "2026P01", "pillar": "007"})
+    assert {r.pillar for r in jobs.read_published(spark, table).select("pillar").collect()} == {"007"}

@@ -41,10 +41,10 @@ def test_landing_ingest_restart(spark, small_dir, scratch):
     loaded = ingest.ingested(spark, target, landing.columns, SCHEMAS["landing_targets"])
     expected = landing.withColumn("reject_reason", quality.landing_reject_reason())
     assert same_rows(loaded, expected)
-    accepted = spark.read.parquet(target.accepted_dir)
+    accepted = spark.read.option("recursiveFileLookup", "true").parquet(target.accepted_dir)
     assert accepted.count() == expected.filter(F.col("reject_reason").isNull()).count()
     # Each written file holds its rows in (snapshot, pillar) order.
-    for path in glob.glob(os.path.join(target.accepted_dir, "batch_id=*", "*.parquet")):
+    for path in glob.glob(os.path.join(target.accepted_dir, "load-*", "*.parquet")):
         keys = pq.read_table(path, columns=["snapshot", "pillar"]).to_pylist()
         pairs = [(k["snapshot"], k["pillar"]) for k in keys]
         assert pairs == sorted(pairs)
@@ -54,6 +54,33 @@ def test_landing_ingest_restart(spark, small_dir, scratch):
         & (F.col("pillar") == "VET")).count()
 
 
+def test_loaders_add_to_a_table_that_holds_rows(spark, small_dir, scratch):
+    prices = read_table(spark, small_dir, "product_prices")
+    valid = prices.filter(quality.price_reject_reason().isNull())
+    table = f"{scratch}/product_prices.parquet"
+    prices.limit(1000).write.parquet(table)
+    rows = 1000
+    for loader in ("first", "second"):
+        source = f"{scratch}/{loader}"
+        prices.write.parquet(source)
+        target = ingest.IngestTarget(table, f"{scratch}/rejected", f"{scratch}/{loader}-progress")
+        ingest.run_ingest(ingest.price_upload_stream(spark, source), target)
+        rows += valid.count()
+        assert read_table(spark, scratch, "product_prices").count() == rows
+
+
+def test_run_counts_from_a_new_checkpoint(spark, small_dir, scratch):
+    runs = read_table(spark, small_dir, "run_log")
+    source = f"{scratch}/incoming"
+    arrive(split_into_files(spark, runs, scratch, 3), source)
+    for progress in ("old", "new"):
+        target = state.StateTarget(f"{scratch}/changes", f"{scratch}/{progress}")
+        files = 1 if progress == "old" else None  # the old query ends with higher batch numbers
+        stream = ingest.file_stream(spark, source, "run_log", max_files_per_trigger=files)
+        state.run_aggregate(state.run_status_updates(stream), target)
+        assert same_rows(state.run_status_table(spark, target), analytics.run_outcome_summary(runs))
+
+
 def test_run_counts_restart(spark, small_dir, scratch):
     runs = read_table(spark, small_dir, "run_log")
     files = split_into_files(spark, runs, scratch, 3)

@@ -125,7 +125,8 @@ def test_promote_customer_keeps_other_customers(spark):
 def test_dropped_rows_reasons(spark):
     land = landing(spark, [target(target_period=None), target(customer=None),
                            target(customer="VET_EVET", pillar="D2C"), target(product_type=None),
-                           target(customer="VET_EVET", product_type="other"), target()])
+                           target(customer="VET_EVET", product_type="other"), target(),
+                           target(customer="VET_EVET", target_period="2026P01")])  # the split's to carry
     d2c = {r["reason"] for r in quality.dropped_landing_rows(land, "D2C", "2026P03").collect()}
     vet = sorted(r["reason"] for r in quality.dropped_landing_rows(land, "VET", "2026P03").collect())
     assert d2c == {"split_customer"}

@@ -4,8 +4,9 @@ Two steps find every pair of sets that are alike enough:
 
 * **Families.** The n-grams of a set are dealt by hash into one part more than a pair that links can
   have differences; so at least one part of such a pair is equal. A row per part and set is
-  shuffled by the part's fingerprint, and sets that share a part belong to one family. Unrelated
-  texts hardly ever share a whole part, however common their phrases are.
+  shuffled by the part's fingerprint, and sets that share a part belong to one family. Parts that hold
+  nothing but n-grams of very many texts would join unrelated texts; a set whose other parts
+  outnumber the differences by themselves leaves them out.
 * **Tries.** The sets of a family, each in the order of one ranking of all n-grams (rarest first),
   form a trie. All sets walk down the trie together: the overlap with a common beginning is counted
   once, and a branch is left as soon as its remaining length cannot lift the overlap far enough.
@@ -37,16 +38,23 @@ WALKERS = 512
 WALKER_CELLS = 1 << 26
 # Ways to deal a set into parts before its empty parts count as parts too.
 DEALS = 4
+# N-grams are counted in so many buckets. A bucket is frequent if its count reaches one for so many
+# texts; a task leaves out buckets below that share of its own texts, or below the least count.
+BUCKETS = 1 << 22
+FREQUENT_SHARE = 500
+LEAST_COUNT = 8
 
 
 class Parts:
     """How sets are dealt into parts, by size class, for links of at least ``percent`` similarity.
 
     Linked sets lie in the same size class or in neighbouring ones, so each set is dealt twice:
-    for its own class and for the next.
+    for its own class and for the next. ``frequent`` marks the buckets of n-grams that very many texts have.
+    What it marks has no effect on the pairs found, only on how many unrelated sets share a part.
     """
 
-    def __init__(self, percent: int, largest: int):
+    def __init__(self, percent: int, largest: int, frequent: np.ndarray):
+        self.frequent = frequent
         bounds = [1]
         while bounds[-1] <= largest or len(bounds) < 3:
             bounds.append(bounds[-1] * 100 // percent + 1)
@@ -87,6 +95,9 @@ class Parts:
                 np.add.at(sums, at, mix(mixed + _U64(1)))
                 filled = np.bincount(at, minlength=len(sums)) > 0
                 owner = np.repeat(todo, parts)
+                telling = np.bincount(at[~self.frequent[_buckets(g)]], minlength=len(sums)) > 0
+                enough = np.bincount(owner[telling], minlength=len(sizes)) > self.differences[classes]
+                filled &= telling | ~enough[owner]
                 number = np.arange(len(sums)) - offsets[owner]
                 # So few filled parts could all differ in a pair that links; such sets are dealt again.
                 few = np.bincount(owner[filled], minlength=len(sizes))[todo] <= self.differences[classes[todo]]
@@ -103,6 +114,10 @@ class Parts:
         return np.concatenate(owners), np.concatenate(found)
 
 
+def _buckets(grams: np.ndarray) -> np.ndarray:
+    return (grams & _U64(BUCKETS - 1)).astype(np.int64)
+
+
 def gram_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first text, set sizes, distinct n-grams behind one another) for blocks of whole texts.
 
@@ -133,23 +148,31 @@ def _set_ids(sizes: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 
 def _summaries(size: int):
+    """One row per text; the last row of a task has no row_key but the counts of its fuller buckets."""
+    names = ["doc_id", "row_key", "n_shingles", "set_id", "buckets", "counts"]
+    lists = pa.list_(pa.int64())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, texts = np.zeros(BUCKETS, dtype=np.int32), 0
         for batch in batches:
             for first, sizes, grams in gram_sets(batch.column(2), size):
-                rows = batch.slice(first, len(sizes))
+                rows, texts = batch.slice(first, len(sizes)), texts + len(sizes)
+                np.add.at(counts, _buckets(grams), 1)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0).cast(pa.int64()), rows.column(1), pa.array(sizes),
-                    pa.array(_set_ids(sizes, grams), mask=sizes == 0)], ["doc_id", "row_key", "n_shingles", "set_id"])
+                    pa.array(_set_ids(sizes, grams), mask=sizes == 0), pa.nulls(len(sizes), lists), pa.nulls(len(sizes), lists)], names)
+        full = np.flatnonzero(counts >= max(LEAST_COUNT, texts // FREQUENT_SHARE))
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.array([full], lists), pa.array([counts[full]], lists)], names)
     return run
 
 
-def _part_rows(size: int, percent: int):
+def _part_rows(size: int, percent: int, frequent: np.ndarray):
     """Signatures with one set each; further sets of a batch with the same part come as links to that one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, ids = [], []
             for _, sizes, grams in gram_sets(batch.column(0), size):
-                owner, signature = Parts(percent, int(sizes.max(initial=1))).signatures(grams, sizes)
+                owner, signature = Parts(percent, int(sizes.max(initial=1)), frequent).signatures(grams, sizes)
                 found.append(signature)
                 ids.append(_set_ids(sizes, grams)[owner])
             if not found:
@@ -349,12 +372,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"),
                         F.col(text_col).alias("text"))
-    known = texts.mapInArrow(_summaries(size), "doc_id long, row_key long, n_shingles long, set_id long").checkpoint()
+    summaries = texts.mapInArrow(_summaries(size), "doc_id long, row_key long, n_shingles long, set_id long, "
+                                                   "buckets array<long>, counts array<long>").checkpoint()
+    known = summaries.filter("row_key is not null").drop("buckets", "counts")
+    # No more numbers than there are buckets, whatever the size of the corpus.
+    full = (summaries.select(F.explode(F.arrays_zip("buckets", "counts")).alias("b")).groupBy("b.buckets")
+            .agg(F.sum("b.counts").alias("n")).filter(F.col("n") * FREQUENT_SHARE >= known.count()).select("buckets").toPandas())
+    frequent = np.zeros(BUCKETS, dtype=bool)
+    frequent[full["buckets"].to_numpy(np.int64)] = True
+
     sets = known.filter("set_id is not null").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"))
 
     # One row per signature and batch of texts, so even a part that most sets share makes few rows.
-    parts = texts.select("text").mapInArrow(_part_rows(size, percent), "signature long, set_id long, linked boolean")
+    parts = texts.select("text").mapInArrow(_part_rows(size, percent, frequent), "signature long, set_id long, linked boolean")
     links = parts.repartition("signature").sortWithinPartitions("signature", "set_id").mapInArrow(_link_equal_parts, "a long, b long")
     families = connected_components(links)
     families = families.select(F.col("node").alias("set_id"), F.col("component").alias("family"))

@@ -66,3 +66,13 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     found = sorted((str(r.doc_id), str(r.component_id), r.n_links) for r in near_duplicates(docs).collect())
     assert found == [("3", "3", 0), ("7", "7", 3), ("7", "7", 3), ("None", "7", 3), ("None", "7", 3), ("None", "None", 0)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_line_that_all_texts_share(spark):
+    rng = random.Random(8)
+    line, texts = words(rng, 12), []
+    for _ in range(60):
+        base = words(rng, rng.choice([3, 15, 60, 200]))
+        texts += [" ".join(line + edited(rng, base, rng.randrange(0, 1 + len(base) // 20))) for _ in range(4)]
+    found = near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == brute_force(texts, 5, 80)

@@ -43,6 +43,8 @@ DEALS = 4
 BUCKETS = 1 << 22
 FREQUENT_SHARE = 500
 LEAST_COUNT = 8
+# N-grams of the corpus for each task that compares signatures; there are somewhat fewer signatures.
+TASK_GRAMS = 1 << 20
 
 
 class Parts:
@@ -166,8 +168,9 @@ def _summaries(size: int):
     return run
 
 
-def _part_rows(size: int, percent: int, frequent: np.ndarray):
-    """Signatures with one set each; further sets of a batch with the same part come as links to that one."""
+def _part_rows(size: int, percent: int, frequent: np.ndarray, tasks: int):
+    """Signatures for each task, listed by set. Of the sets of a batch with the same part one is
+    listed, and the others are linked to it here (arrays a and b)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, ids = [], []
@@ -178,42 +181,48 @@ def _part_rows(size: int, percent: int, frequent: np.ndarray):
             if not found:
                 continue
             signatures, ids = np.concatenate(found), np.concatenate(ids)
-            order = np.lexsort((ids, signatures))
-            signatures, ids = signatures[order], ids[order]
-            signatures, first, code = np.unique(signatures, return_index=True, return_inverse=True)
-            other = ids != ids[first][code]
-            links = np.unique(np.stack([ids[other], ids[first][code][other]]), axis=1)
+            signatures, ids, links = _link_equal(signatures, ids)
+            task = (signatures % _U64(tasks)).astype(np.int32)
+            order = np.lexsort((ids, task))
+            signatures, ids, task = signatures[order], ids[order], task[order]
+            # One entry per task and set, one row per task.
+            entry = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (task[1:] != task[:-1])])[:len(ids)])
+            row = np.flatnonzero(np.concatenate([[True], task[entry][1:] != task[entry][:-1]])[:len(entry)])
+            if not len(row):
+                continue
+
+            def lists(starts: np.ndarray, values: np.ndarray) -> pa.Array:
+                return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+            # Links go with the first row.
+            ends = np.full(len(row), links.shape[1])
+            ends[0] = 0
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(signatures.view(np.int64), links[0])), pa.array(np.append(ids[first], links[1])),
-                pa.array(np.repeat([False, True], [len(first), links.shape[1]]))], ["signature", "set_id", "linked"])
+                pa.array(task[entry[row]]), lists(row, ids[entry]), lists(row, np.diff(np.append(entry, len(ids))).astype(np.int32)),
+                lists(entry[row], signatures.view(np.int64)), lists(ends, links[0]), lists(ends, links[1])],
+                ["task", "sets", "counts", "signatures", "a", "b"])
     return run
 
 
+def _link_equal(signatures: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct signatures, the smallest set of each, and links (a, b) of the other sets to that one."""
+    order = np.lexsort((ids, signatures))
+    signatures, ids = signatures[order], ids[order]
+    new = np.ones(len(ids), dtype=bool)
+    new[1:] = signatures[1:] != signatures[:-1]
+    least = ids[new][np.cumsum(new) - 1]
+    apart = ids != least
+    return signatures[new], ids[new], np.unique(np.stack([ids[apart], least[apart]]), axis=1)
+
+
 def _link_equal_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) of every set to the smallest one with the same signature, from rows sorted by both."""
-    last = np.zeros((2, 0), dtype=np.int64)
+    """Links (a, b) of every set to the smallest one with the same signature, from all rows of one task."""
+    signatures, ids = [np.zeros(0, dtype=_U64)], [np.zeros(0, dtype=np.int64)]
     for batch in batches:
-        done = batch.column("linked").to_numpy(zero_copy_only=False)
-        rows = np.stack([batch.column("signature").to_numpy(), batch.column("set_id").to_numpy()])
-        run = np.concatenate([last, rows[:, ~done]], axis=1)
-        new = np.ones(run.shape[1], dtype=bool)
-        new[1:] = run[0, 1:] != run[0, :-1]
-        least = run[1, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-        apart = run[1] != least
-        last = np.stack([run[0, -1:], least[-1:]])
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(rows[0, done], run[1, apart])),
-                                          pa.array(np.append(rows[1, done], least[apart]))], ["a", "b"])
-
-
-def _member_sets(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, sizes, grams in gram_sets(batch.column(0), size):
-                bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(grams.view(np.int64)))
-                rows = batch.slice(first, len(sizes))
-                yield pa.RecordBatch.from_arrays([*rows.columns[1:], lists], [*batch.schema.names[1:], "grams"])
-    return run
+        signatures.append(batch.column("signatures").flatten().to_numpy().view(_U64))
+        ids.append(np.repeat(batch.column("sets").flatten().to_numpy(), batch.column("counts").flatten().to_numpy()))
+        yield pa.RecordBatch.from_arrays([batch.column("a").flatten(), batch.column("b").flatten()], ["a", "b"])
+    links = _link_equal(np.concatenate(signatures), np.concatenate(ids))[2]
+    yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
 
 def trie_join(sets: list[np.ndarray], percent: int, tree: np.ndarray | None = None,
@@ -325,7 +334,7 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = least
 
 
-def _join_blocks(percent: int):
+def _join_blocks(size: int, percent: int):
     """Rows arrive sorted by family and block pair. Each such group is one trie; small ones are joined together."""
     def join(groups: list[tuple[bool, list]]) -> pa.RecordBatch:
         members = [m for _, group in groups for m in group]
@@ -344,8 +353,9 @@ def _join_blocks(percent: int):
         def rows():
             for batch in batches:
                 columns = [batch.column(n).to_pylist() for n in ("family", "low", "high", "block", "set_id", "copies")]
-                for i, values in enumerate(zip(*columns)):
-                    yield values, batch.column("grams")[i].values.to_numpy()
+                for first, sizes, grams in gram_sets(batch.column("text"), size):
+                    for i, found in enumerate(np.split(grams, np.cumsum(sizes)[:-1]), first):
+                        yield tuple(c[i] for c in columns), found
         waiting, sets, longest = [], 0, 0
         for (_, low, high), group in groupby(rows(), key=lambda r: r[0][:3]):
             distinct = {values[4]: (*values[3:], grams) for values, grams in group}  # repeated rows count once
@@ -375,18 +385,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     summaries = texts.mapInArrow(_summaries(size), "doc_id long, row_key long, n_shingles long, set_id long, "
                                                    "buckets array<long>, counts array<long>").checkpoint()
     known = summaries.filter("row_key is not null").drop("buckets", "counts")
+    total = known.agg(F.count("*").alias("texts"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("grams")).first()
     # No more numbers than there are buckets, whatever the size of the corpus.
     full = (summaries.select(F.explode(F.arrays_zip("buckets", "counts")).alias("b")).groupBy("b.buckets")
-            .agg(F.sum("b.counts").alias("n")).filter(F.col("n") * FREQUENT_SHARE >= known.count()).select("buckets").toPandas())
+            .agg(F.sum("b.counts").alias("n")).filter(F.col("n") * FREQUENT_SHARE >= total.texts).select("buckets").toPandas())
     frequent = np.zeros(BUCKETS, dtype=bool)
     frequent[full["buckets"].to_numpy(np.int64)] = True
 
     sets = known.filter("set_id is not null").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"))
 
-    # One row per signature and batch of texts, so even a part that most sets share makes few rows.
-    parts = texts.select("text").mapInArrow(_part_rows(size, percent, frequent), "signature long, set_id long, linked boolean")
-    links = parts.repartition("signature").sortWithinPartitions("signature", "set_id").mapInArrow(_link_equal_parts, "a long, b long")
+    # Each batch of texts sends a signature once, so even a part that most sets share stays small.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total.grams // TASK_GRAMS)
+    parts = texts.select("text").mapInArrow(
+        _part_rows(size, percent, frequent, tasks),
+        "task int, sets array<long>, counts array<int>, signatures array<long>, a array<long>, b array<long>")
+    links = parts.repartitionById(tasks, "task").mapInArrow(_link_equal_parts, "a long, b long")
     families = connected_components(links)
     families = families.select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
@@ -395,12 +409,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     members = (families.join(blocks, "family").join(sets, "set_id")
                .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")))
     fetched = (texts.select("text", "row_key").join(members, "row_key")
-               .select("text", "family", "blocks", "block", "set_id", "copies")
-               .mapInArrow(_member_sets(size), "family long, blocks int, block int, set_id long, copies long, grams array<long>")
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
     links = (fetched.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
-             .mapInArrow(_join_blocks(percent), "a long, b long, links long").checkpoint())
+             .mapInArrow(_join_blocks(size, percent), "a long, b long, links long").checkpoint())
 
     groups = connected_components(links.select("a", "b")).select(F.col("node").alias("set_id"), "component")
     degrees = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))

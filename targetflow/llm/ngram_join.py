@@ -18,6 +18,7 @@ their own. Each task returns a star per linked group, not its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -33,6 +34,8 @@ from targetflow.session import ensure_checkpoint_dir
 _U64 = np.uint64
 # Sets of a family that one trie holds.
 BLOCK = 1024
+# Most blocks of a band, for numbering the blocks of a family.
+BANDWIDTH = 1 << 32
 # Sets that walk down a trie together at most, and cells of the table of their n-grams.
 WALKERS = 512
 WALKER_CELLS = 1 << 26
@@ -393,7 +396,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     frequent[full["buckets"].to_numpy(np.int64)] = True
 
     sets = known.filter("set_id is not null").groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"))
+        F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"),
+        F.floor(F.log(F.min("n_shingles")) / (math.log(100 / percent) + 1e-6)).alias("band"))
 
     # Each batch of texts sends a signature once, so even a part that most sets share stays small.
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total.grams // TASK_GRAMS)
@@ -404,12 +408,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     families = connected_components(links)
     families = families.select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
-    # Members of a family are dealt into blocks; every two blocks, and every block alone, meet once.
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    members = (families.join(blocks, "family").join(sets, "set_id")
-               .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")))
-    fetched = (texts.select("text", "row_key").join(members, "row_key")
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Members of a family are dealt into blocks; every two blocks, and every block alone, meet once. Large
+    # families are first divided into bands by set size: linked sets lie in the same band or in neighbouring ones.
+    large = families.groupBy("family").agg((F.count("*") > block).alias("large"))
+    members = (families.join(large, "family").join(sets, "set_id")
+               .withColumn("band", F.when(F.col("large"), F.col("band")).otherwise(0)))
+    blocks = (members.groupBy("family", "band").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+              .groupBy("family").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks")))
+    near = F.filter(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1), lambda b: F.map_contains_key("blocks", b))
+    others = F.flatten(F.transform(near, lambda b: F.transform(
+        F.sequence(F.lit(0), F.col("blocks")[b] - 1), lambda i: b * BANDWIDTH + i)))
+    members = members.join(blocks, "family").select(
+        "row_key", "family", "set_id", "copies", others.alias("others"),
+        (F.col("band") * BANDWIDTH + F.pmod(F.xxhash64("set_id"), F.col("blocks")[F.col("band")])).alias("block"))
+    fetched = (texts.select("text", "row_key").join(members, "row_key").withColumn("other", F.explode("others")).drop("others")
                .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
     links = (fetched.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
              .mapInArrow(_join_blocks(size, percent), "a long, b long, links long").checkpoint())

@@ -3,7 +3,7 @@
 Spark's static plan estimates a filtered scan at the size of the whole table,
 so a lookup that is tiny after its filter (prices of one customer, shares of
 one snapshot) would still be planned as a shuffle of the large side. Counting
-the filtered side, bounded by ``limit``, proves it small before the hint is
+the filtered side (each task counts its own rows) proves it small before the hint is
 given; beyond the bound the join is left to the planner (sort-merge, with
 adaptive skew splitting).
 """
@@ -18,5 +18,4 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

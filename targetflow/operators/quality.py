@@ -184,7 +184,7 @@ def split_gsv_check(landing: DataFrame, shares: DataFrame, snapshot: str,
     landing_side = rows.groupBy("target_period", "period_code").agg(
         F.count(F.lit(1)).alias("landing_rows"), F.sum("gsv").cast("decimal(38,2)").alias("gsv"))
     share_stats = share_rows.groupBy("_share_period").agg(
-        F.count(F.lit(1)).alias("share_rows"),
+        F.count(F.lit(1)).alias("share_rows"), F.count("percent").alias("_percents"),
         F.max(F.coalesce((F.col("percent") < 0) | (F.col("percent") > 1), F.lit(False)))
         .alias("_out_of_range"))
     split_sums = (rows.join(broadcast_if_small(share_rows),
@@ -199,7 +199,7 @@ def split_gsv_check(landing: DataFrame, shares: DataFrame, snapshot: str,
            .join(split_sums, landing_side["target_period"].eqNullSafe(F.col("_tp"))
                  & landing_side["period_code"].eqNullSafe(F.col("_pc")), "left"))
     shares_n = F.coalesce(F.col("share_rows"), F.lit(0)).cast("long")
-    problem = (F.when(shares_n == 0, F.lit("no_share"))
+    problem = (F.when(F.coalesce(F.col("_percents"), F.lit(0)) == 0, F.lit("no_share"))
                .when(shares_n >= 2, F.lit("several_shares"))
                .when(F.col("_out_of_range"), F.lit("percent_out_of_range")))
     return out.select("target_period", "period_code", "landing_rows",
@@ -238,19 +238,20 @@ def dropped_landing_rows(landing: DataFrame, pillar: str, snapshot: str,
                          shared_customer: str = SHARED_CUSTOMER) -> DataFrame:
     """Rows of the slice that promotion leaves out, with the first reason that applies.
 
-    Rows of the shared customer in its own pillar are the split's to carry and are never listed.
+    The split carries the future rows of the shared customer in its own pillar, of any product type.
     """
     carried_types = list(PRICED_TYPES) + list(PASSTHROUGH_TYPES)
     shared = F.coalesce(F.col("customer") == F.lit(shared_customer), F.lit(False))
     split_carries = F.lit(pillar == split_pillar) & shared
+    carried_type = F.coalesce(lower_in("product_type", carried_types), F.lit(False))
     reason = _first_reason(
         (~F.coalesce(F.col("target_period") > F.lit(snapshot), F.lit(False)), "not_future"),
         (F.col("customer").isNull(), "no_customer"),
         (F.lit(pillar != split_pillar) & shared, "split_customer"),
-        (~F.coalesce(lower_in("product_type", carried_types), F.lit(False)), "other_type"),
+        (~split_carries & ~carried_type, "other_type"),
     )
     rows = landing.filter((F.col("pillar") == F.lit(pillar)) & (F.col("snapshot") == F.lit(snapshot)))
-    return (rows.filter(~split_carries).select(*TARGET_COLUMNS, reason.alias("reason"))
+    return (rows.select(*TARGET_COLUMNS, reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 
@@ -302,3 +303,34 @@ def customer_share_history(shares: DataFrame) -> DataFrame:
         F.lag("snapshot").over(before).alias("previous_snapshot"),
         F.lag("percent").over(before).alias("previous_percent"),
     ).withColumn("change", F.col("percent") - F.col("previous_percent"))
+
+
+def missing_price_proposals(landing: DataFrame, prices: DataFrame, split_pillar: str = SPLIT_PILLAR,
+                            shared_customer: str = SHARED_CUSTOMER) -> DataFrame:
+    """A price for every future target key without one: the latest earlier price above 0.
+
+    Earlier prices are those of the same customer and category. A category has
+    at most one price candidate per fiscal period, so the join of missing keys
+    with them grows with the number of periods, not with the number of rows.
+    """
+    shared = (F.col("pillar") == F.lit(split_pillar)) & (F.col("customer") == F.lit(shared_customer))
+    ordinary = (F.col("customer") != F.lit(shared_customer)) & lower_in("product_type", PRICED_TYPES)
+    wanted = (landing.filter((F.col("target_period") > F.col("snapshot")) & (shared | ordinary))
+              .dropna(subset=PRICE_KEYS).groupBy(*PRICE_KEYS)
+              .agg(F.count(F.lit(1)).alias("target_rows")))
+    missing = (_with_price_stats(wanted, prices)
+               .filter(F.coalesce(F.col("_nonnull"), F.lit(0)) == 0)
+               .select(*PRICE_KEYS, F.coalesce("_rows", F.lit(0)).cast("long").alias("null_price_rows"),
+                       "target_rows"))
+    known = (prices.filter(F.col("price") > 0)
+             .groupBy(F.col("customer").alias("_customer"), F.col("category_code").alias("_category"),
+                      F.col("year").alias("source_year"), F.col("period").alias("source_period"))
+             .agg(F.max("price").alias("price")))
+    earlier = ((F.col("customer") == F.col("_customer")) & (F.col("category_code") == F.col("_category"))
+               & ((F.col("source_year") < F.col("year"))
+                  | ((F.col("source_year") == F.col("year")) & (F.col("source_period") < F.col("period")))))
+    source = F.when(F.col("source_year").isNotNull(), F.struct("source_year", "source_period", "price"))
+    return (missing.join(known, earlier, "left").groupBy(*PRICE_KEYS, "null_price_rows", "target_rows")
+            .agg(F.max(source).alias("_latest"))
+            .select(*PRICE_KEYS, "_latest.price", "_latest.source_year", "_latest.source_period",
+                    "null_price_rows", "target_rows"))

@@ -9,12 +9,13 @@ account in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from targetflow.functions.codes import lower_is
+from targetflow.functions.codes import lower_in, lower_is
 from targetflow.functions.ranking import latest_by, positions_within
 from targetflow.operators.directory import planning_accounts
+from targetflow.operators.fiscal import label_by_day
 
 # Workflow milestones: output column and the action name that records it (compared ignoring case).
 MILESTONES = (("sa_upload", "SA Upload"), ("mkt_upload", "MKT Upload"),
@@ -172,3 +173,59 @@ def missing_generated_files(account_map: DataFrame, generated_files: DataFrame,
                     F.when(F.col("_pillar").isNull(), F.lit("no_files"))
                     .otherwise(F.lit("none_for_period")).alias("state"),
                     "last_insert"))
+
+
+def outdated_submissions(action_log: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per pillar and fiscal period, changes made after the latest submission.
+
+    The latest submission per group is a small aggregate joined back to the
+    changes, so a busy pillar's rows are never gathered into one task.
+    """
+    changes = [name for _, name in MILESTONES if name != SUBMIT_ACTION]
+    actions = action_log.filter(F.col("pillar").isNotNull()
+                                & lower_in("action", [*changes, SUBMIT_ACTION]))
+    dated = label_by_day(actions.select("pillar", "action", "uid", "create_dt"), F.to_date("create_dt"),
+                         calendar, ("fiscal_period",)).filter(F.col("fiscal_period").isNotNull())
+    group = ["pillar", "fiscal_period"]
+    latest = (dated.filter(lower_is("action", SUBMIT_ACTION)).groupBy(*group)
+              .agg(F.max("create_dt").alias("last_submit")))
+    later = (dated.filter(lower_in("action", changes)).join(latest, group)
+             .filter(F.col("create_dt") > F.col("last_submit")))
+    return later.groupBy(*group, "last_submit").agg(
+        F.count(F.lit(1)).alias("later_changes"), F.min("create_dt").alias("first_change"),
+        F.max("create_dt").alias("last_change"), F.count_distinct("uid").alias("users"))
+
+
+def cycle_status(account_map: DataFrame, landing: DataFrame, published: DataFrame, run_log: DataFrame,
+                 generated_files: DataFrame, submissions: DataFrame) -> DataFrame:
+    """How far every planning account got in every snapshot: one row per combination.
+
+    Each table is first reduced to one row per pillar and snapshot. Only the
+    lists of accounts and of snapshots are combined with each other; the report
+    itself has that size.
+    """
+    key = ["pillar", "snapshot"]
+
+    def runs(status: str) -> Column:
+        return F.count_if(lower_is("status", status))
+
+    uploads = landing.filter(F.col("target_period") > F.col("snapshot")).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("uploaded_rows"), F.max("insert_time").alias("last_upload"))
+    targets = published.groupBy(*key).agg(F.count(F.lit(1)).alias("published_rows"),
+                                          F.sum("gsv").cast("decimal(38,8)").alias("published_gsv"))
+    generations = run_log.groupBy(*key).agg(runs("running").alias("running_runs"),
+                                            runs("completed").alias("completed_runs"))
+    files = generated_files.groupBy("pillar", F.concat("p_year", "p_period").alias("snapshot")).agg(
+        F.count(F.lit(1)).alias("files"))
+    submitted = submissions.filter(F.col("is_submit") == 1).select(*key).distinct().withColumn(
+        "submitted", F.lit(True))
+    snapshots = (landing.select("snapshot").distinct().union(published.select("snapshot").distinct())
+                 .union(run_log.select("snapshot").distinct()).union(submissions.select("snapshot"))
+                 .dropna().distinct())
+    status = planning_accounts(account_map).crossJoin(snapshots)
+    for part in (uploads, targets, generations, files, submitted):
+        status = status.join(part, key, "left")
+    counts = ["uploaded_rows", "published_rows", "running_runs", "completed_runs", "files"]
+    return status.fillna(0, counts).fillna(False, ["submitted"]).select(
+        *key, "uploaded_rows", "last_upload", "published_rows", "published_gsv", "running_runs",
+        "completed_runs", "files", "submitted")

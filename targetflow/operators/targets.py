@@ -12,15 +12,14 @@ Promotion then
   part it keeps (``percent``) and the rest booked to its 100% counterpart,
 * replaces the (pillar, snapshot) slice of the published table with the result.
 
-Scale notes. Landing and price tables grow with the data; shares and the set of
-pillars stay small. Filters on pillar, snapshot and customer reach the Parquet
-scan. Prices are first reduced to the customers of the slice (plus the shared
-customer) and, when a bounded count proves that lookup small, broadcast: the
-landing rows, a hot customer's included, are priced where they are read and
-never shuffled. Beyond the bound the price join is a left equi-join on four
-keys left to the planner (sort-merge, with adaptive skew splitting). One
-snapshot's shares are broadcast the same way. Repeated price or share keys
-multiply rows on purpose: that is the defined result.
+Scale notes. Landing and price tables grow with the data; one customer's shares
+stay small. A promotion reads landing once: ordinary rows and the shared
+customer's rows take part in the same left equi-join with prices and the same
+join with the shares, and each row is then emitted once or as two parts. Filters
+on pillar and snapshot reach the Parquet scan. A price table that a count proves
+small is broadcast, so landing rows, a hot customer's included, are priced where
+they are read; a larger one is sort-merge joined, with skewed keys split at run time.
+Repeated price or share keys multiply rows on purpose: that is the defined result.
 """
 
 from __future__ import annotations
@@ -57,15 +56,6 @@ def in_scope(landing: DataFrame, pillar: str, snapshot: str,
         & F.col("customer").isNotNull() & (F.col("customer") != F.lit(shared_customer)))
 
 
-def scope_all_pillars(landing: DataFrame, snapshot: str,
-                      shared_customer: str = SHARED_CUSTOMER) -> DataFrame:
-    """In-scope rows of every pillar of one snapshot, in one scan."""
-    return landing.filter(
-        F.col("pillar").isNotNull() & (F.col("snapshot") == F.lit(snapshot))
-        & (F.col("target_period") > F.lit(snapshot))
-        & F.col("customer").isNotNull() & (F.col("customer") != F.lit(shared_customer)))
-
-
 def _price_volume(gsv: Column, price: Column) -> Column:
     """0 for a zero price, else gsv / price in doubles (NULL if either is NULL)."""
     return (F.when(price == 0, F.lit(0.0))
@@ -87,34 +77,17 @@ def _price_side(prices: DataFrame) -> DataFrame:
     return prices.select(*[F.col(k).alias(f"_p_{k}") for k in PRICE_KEYS], "price")
 
 
-def price_lookup(prices: DataFrame, customers: DataFrame) -> DataFrame:
-    """Price rows of the given customers, keyed for the join, broadcast when proven small.
-
-    A slice covers a handful of customers, so its prices are usually small even
-    when the price table is not; broadcasting them means the landing rows (a
-    hot customer included) are priced where they are read, without a shuffle.
-    """
-    wanted = customers.select("customer").filter(F.col("customer").isNotNull()).distinct()
-    matched = prices.join(broadcast_if_small(wanted), "customer", "left_semi")
-    return broadcast_if_small(_price_side(matched))
-
-
-def prices_for(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """``price_lookup`` for the customers present in ``rows``."""
-    return price_lookup(prices, rows)
-
-
-def _join_lookup(rows: DataFrame, lookup: DataFrame, extra: Column | None = None) -> DataFrame:
+def _join_prices(rows: DataFrame, prices: DataFrame, extra: Column | None = None) -> DataFrame:
     """Left join on the four price keys; NULL keys never match, repeated keys repeat rows."""
     cond = [F.col(k) == F.col(f"_p_{k}") for k in PRICE_KEYS] + ([extra] if extra is not None else [])
-    return rows.join(lookup, cond, "left")
+    return rows.join(broadcast_if_small(_price_side(prices)), cond, "left")
 
 
 def price_rows(rows: DataFrame, prices: DataFrame,
                priced_types: Sequence[str] = PRICED_TYPES) -> DataFrame:
     """Sellable and finished-goods rows with volume derived from their price."""
     typed = rows.filter(lower_in("product_type", list(priced_types)))
-    joined = _join_lookup(typed, prices_for(typed, prices))
+    joined = _join_prices(typed, prices)
     return _published_columns(joined, {"volume": _price_volume(F.col("gsv"), F.col("price"))})
 
 
@@ -124,25 +97,6 @@ def passthrough_rows(rows: DataFrame,
     return _published_columns(rows.filter(lower_in("product_type", list(passthrough_types))))
 
 
-def slice_rows(rows: DataFrame, prices: DataFrame,
-               priced_types: Sequence[str] = PRICED_TYPES,
-               passthrough_types: Sequence[str] = PASSTHROUGH_TYPES,
-               lookup: DataFrame | None = None) -> DataFrame:
-    """Priced and pass-through rows together from one scan of the scope.
-
-    Only priced rows take part in the price join (the join condition tests the
-    type), so pass-through rows are neither multiplied nor repriced. ``lookup``
-    is a ``price_lookup`` covering the rows' customers (built when omitted).
-    """
-    kept = rows.filter(lower_in("product_type", list(priced_types) + list(passthrough_types)))
-    kept = kept.withColumn("_priced", lower_in("product_type", list(priced_types)))
-    joined = _join_lookup(kept, lookup if lookup is not None else prices_for(kept, prices),
-                          F.col("_priced"))
-    volume = (F.when(F.col("_priced"), _price_volume(F.col("gsv"), F.col("price")))
-              .otherwise(F.col("volume")))
-    return _published_columns(joined, {"volume": volume})
-
-
 def priced_targets(landing: DataFrame, prices: DataFrame, pillar: str, snapshot: str,
                    shared_customer: str = SHARED_CUSTOMER) -> DataFrame:
     return price_rows(in_scope(landing, pillar, snapshot, shared_customer), prices)
@@ -172,62 +126,75 @@ def shares_for(shares: DataFrame, snapshot: str, shared_customer: str = SHARED_C
                          ).select(F.col("period").alias("_share_period"), "percent")
 
 
-def split_customer_share(landing: DataFrame, prices: DataFrame, shares: DataFrame, snapshot: str,
-                         split_pillar: str = SPLIT_PILLAR, shared_customer: str = SHARED_CUSTOMER,
-                         remainder_customer: str = REMAINDER_CUSTOMER,
-                         lookup: DataFrame | None = None) -> DataFrame:
-    """Two rows per (landing row, matching price, matching share): kept part and remainder.
+def promotable(landing: DataFrame, pillar: str | None = None, snapshot: str | None = None,
+               split_pillar: str = SPLIT_PILLAR, shared_customer: str = SHARED_CUSTOMER) -> DataFrame:
+    """Landing rows that promotion carries, of one pillar and snapshot or of all of them."""
+    shared = (F.col("pillar") == F.lit(split_pillar)) & (F.col("customer") == F.lit(shared_customer))
+    ordinary = ((F.col("customer") != F.lit(shared_customer))
+                & lower_in("product_type", [*PRICED_TYPES, *PASSTHROUGH_TYPES]))
+    rows = landing.filter(F.col("pillar").isNotNull() & (F.col("target_period") > F.col("snapshot"))
+                          & (shared | ordinary))
+    if pillar is not None:
+        rows = rows.filter(F.col("pillar") == F.lit(pillar))
+    if snapshot is not None:
+        rows = rows.filter(F.col("snapshot") == F.lit(snapshot))
+    return rows
+
 
-    The kept row carries ``gsv * percent`` and the remainder ``gsv * (1 - percent)``,
-    both exact decimals, so a pair sums to the original gsv. The row is joined
-    once and both halves are emitted with ``inline``, not by repeating the joins.
+def promoted_rows(rows: DataFrame, prices: DataFrame, shares: DataFrame,
+                  shared_customer: str = SHARED_CUSTOMER,
+                  remainder_customer: str = REMAINDER_CUSTOMER) -> DataFrame:
+    """The published form of ``promotable`` rows, from one pass over them.
+
+    A row of the shared customer gives two rows per matching price and share:
+    the kept part ``gsv * percent`` and the remainder ``gsv * (1 - percent)``,
+    exact decimals that sum to the original gsv. Any other row gives one row
+    per matching price; auxiliary rows match no price and keep their volume.
     """
-    rows = shared_customer_rows(landing, snapshot, split_pillar, shared_customer)
-    # The shared customer can hold a large share of all rows, while its prices
-    # and one snapshot's shares are small: broadcast them once their size is checked.
-    if lookup is None:
-        lookup = broadcast_if_small(_price_side(
-            prices.filter(F.col("customer") == F.lit(shared_customer))))
-    rows = _join_lookup(rows.withColumn("_code", share_period_code("period", "year")), lookup)
-    rows = rows.join(broadcast_if_small(shares_for(shares, snapshot, shared_customer)),
-                     F.col("_code") == F.col("_share_period"), "left")
-    pct = F.col("percent")
-    rest = F.lit(1) - pct
+    shared = F.col("customer") == F.lit(shared_customer)
+    rows = rows.withColumn("_shared", shared).withColumn(
+        "_priced", shared | F.coalesce(lower_in("product_type", PRICED_TYPES), F.lit(False)))
+    rows = _join_prices(rows, prices, F.col("_priced"))
+    own_shares = shares.filter(F.col("customer") == F.lit(shared_customer)).select(
+        F.col("snapshot").alias("_share_snapshot"), F.col("period").alias("_share_period"), "percent")
+    rows = rows.join(broadcast_if_small(own_shares),
+                     F.col("_shared") & (F.col("snapshot") == F.col("_share_snapshot"))
+                     & (share_period_code("period", "year") == F.col("_share_period")), "left")
     unit = F.col("gsv").cast("double") / F.col("price").cast("double")
 
+    def part(customer: Column, gsv: Column, volume: Column) -> Column:
+        return F.struct(customer.alias("_customer"), gsv.cast(MONEY_OUT).alias("_gsv"),
+                        volume.alias("_volume"))
+
     def half(customer: str, fraction: Column) -> Column:
         volume = F.when(F.col("price") == 0, F.lit(0.0)).otherwise(unit * fraction.cast("double"))
-        return F.struct(F.lit(customer).alias("_customer"),
-                        (F.col("gsv") * fraction).cast(MONEY_OUT).alias("_gsv"),
-                        volume.alias("_volume"))
+        return part(F.lit(customer), F.col("gsv") * fraction, volume)
 
-    halves = rows.select("*", F.inline(F.array(half(shared_customer, pct),
-                                               half(remainder_customer, rest))))
-    return _published_columns(halves, {"customer": F.col("_customer"), "gsv": F.col("_gsv"),
-                                       "volume": F.col("_volume")})
+    whole = part(F.col("customer"), F.col("gsv"),
+                 F.when(F.col("_priced"), _price_volume(F.col("gsv"), F.col("price")))
+                 .otherwise(F.col("volume")))
+    halves = F.array(half(shared_customer, F.col("percent")),
+                     half(remainder_customer, F.lit(1) - F.col("percent")))
+    parts = rows.select("*", F.inline(F.when(F.col("_shared"), halves).otherwise(F.array(whole))))
+    return _published_columns(parts, {"customer": F.col("_customer"), "gsv": F.col("_gsv"),
+                                      "volume": F.col("_volume")})
 
 
-def _customers_with_shared(scope: DataFrame, shared_customer: str) -> DataFrame:
-    shared = scope.sparkSession.createDataFrame([(shared_customer,)], "customer string")
-    return scope.select("customer").unionByName(shared)
+def split_customer_share(landing: DataFrame, prices: DataFrame, shares: DataFrame, snapshot: str,
+                         split_pillar: str = SPLIT_PILLAR, shared_customer: str = SHARED_CUSTOMER,
+                         remainder_customer: str = REMAINDER_CUSTOMER) -> DataFrame:
+    """The shared customer's future rows, each as its kept part and its remainder."""
+    rows = shared_customer_rows(landing, snapshot, split_pillar, shared_customer)
+    return promoted_rows(rows, prices, shares, shared_customer, remainder_customer)
 
 
-def replaced_rows(landing: DataFrame, prices: DataFrame, shares: DataFrame, pillar: str,
-                  snapshot: str, split_pillar: str = SPLIT_PILLAR,
+def replaced_rows(landing: DataFrame, prices: DataFrame, shares: DataFrame, pillar: str | None = None,
+                  snapshot: str | None = None, split_pillar: str = SPLIT_PILLAR,
                   shared_customer: str = SHARED_CUSTOMER,
                   remainder_customer: str = REMAINDER_CUSTOMER) -> DataFrame:
-    """The new rows of one (pillar, snapshot) slice.
-
-    The slice and the shared customer's split are priced from one checked
-    lookup, so both joins reuse one broadcast.
-    """
-    scope = in_scope(landing, pillar, snapshot, shared_customer)
-    if pillar != split_pillar:
-        return slice_rows(scope, prices)
-    lookup = price_lookup(prices, _customers_with_shared(scope, shared_customer))
-    return slice_rows(scope, prices, lookup=lookup).unionByName(
-        split_customer_share(landing, prices, shares, snapshot, split_pillar, shared_customer,
-                             remainder_customer, lookup=lookup))
+    """The new rows of one (pillar, snapshot) slice, or of every slice where one is not given."""
+    rows = promotable(landing, pillar, snapshot, split_pillar, shared_customer)
+    return promoted_rows(rows, prices, shares, shared_customer, remainder_customer)
 
 
 def outside_slice(published: DataFrame, **slice_values: str) -> DataFrame:
@@ -269,17 +236,6 @@ def promoted_pillars(landing: DataFrame, snapshot: str) -> DataFrame:
             .select("pillar").distinct())
 
 
-def all_pillars_rows(landing: DataFrame, prices: DataFrame, shares: DataFrame, snapshot: str,
-                     split_pillar: str = SPLIT_PILLAR, shared_customer: str = SHARED_CUSTOMER,
-                     remainder_customer: str = REMAINDER_CUSTOMER) -> DataFrame:
-    """New rows of every promoted slice of one snapshot: one scan and one price join for all."""
-    scope = scope_all_pillars(landing, snapshot, shared_customer)
-    lookup = price_lookup(prices, _customers_with_shared(scope, shared_customer))
-    split = split_customer_share(landing, prices, shares, snapshot, split_pillar, shared_customer,
-                                 remainder_customer, lookup=lookup)
-    return slice_rows(scope, prices, lookup=lookup).unionByName(split)
-
-
 def promote_all_pillars(published: DataFrame, landing: DataFrame, prices: DataFrame,
                         shares: DataFrame, snapshot: str, **constants: str) -> DataFrame:
     """Promote every pillar that uploaded for the snapshot; same as promoting them one by one.
@@ -292,4 +248,51 @@ def promote_all_pillars(published: DataFrame, landing: DataFrame, prices: DataFr
     others = published.filter(~F.coalesce(F.col("snapshot") == F.lit(snapshot), F.lit(False)))
     kept = others.unionByName(in_snapshot.join(broadcast_if_small(pillars), "pillar", "left_anti"))
     return _published_columns(kept).unionByName(
-        all_pillars_rows(landing, prices, shares, snapshot, **constants))
+        replaced_rows(landing, prices, shares, snapshot=snapshot, **constants))
+
+
+def uploaded_slices(landing: DataFrame) -> DataFrame:
+    """Distinct (pillar, snapshot) pairs of the landing table, without NULLs."""
+    return landing.select("pillar", "snapshot").dropna().distinct()
+
+
+def republish(published: DataFrame, landing: DataFrame, prices: DataFrame, shares: DataFrame,
+              **constants: str) -> DataFrame:
+    """The published table after promoting every uploaded slice of every snapshot anew."""
+    slices = broadcast_if_small(uploaded_slices(landing))
+    kept = published.join(slices, ["pillar", "snapshot"], "left_anti")
+    return _published_columns(kept).unionByName(
+        replaced_rows(landing, prices, shares, **constants))
+
+
+def slice_changes(slices: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows, gsv and volume of each slice in two versions of the published table."""
+    def totals(published: DataFrame, name: str) -> DataFrame:
+        return published.groupBy("pillar", "snapshot").agg(
+            F.count(F.lit(1)).alias(f"{name}_rows"),
+            F.sum("gsv").cast("decimal(38,8)").alias(f"{name}_gsv"),
+            F.sum("volume").alias(f"{name}_volume"))
+
+    joined = (slices.join(totals(before, "old"), ["pillar", "snapshot"], "left")
+              .join(totals(after, "new"), ["pillar", "snapshot"], "left").fillna(0, ["old_rows", "new_rows"]))
+    return joined.select("pillar", "snapshot", "old_rows", "new_rows", "old_gsv", "new_gsv",
+                         "old_volume", "new_volume")
+
+
+CUSTOMER_SLICE = ["pillar", "customer", "snapshot"]
+
+
+def customer_rows(landing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Future landing rows of a batch of (pillar, customer, snapshot), as they are published."""
+    future = landing.filter(F.col("target_period") > F.col("snapshot"))
+    return _published_columns(future.join(batch, CUSTOMER_SLICE, "left_semi"))
+
+
+def customer_changes(batch: DataFrame, published: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Per (pillar, customer, snapshot) of the batch: rows it replaces, new rows and their gsv."""
+    removed = published.groupBy(*CUSTOMER_SLICE).agg(F.count(F.lit(1)).alias("removed_rows"))
+    written = new_rows.groupBy(*CUSTOMER_SLICE).agg(
+        F.count(F.lit(1)).alias("written_rows"), F.sum("gsv").cast("decimal(38,2)").alias("gsv"))
+    return (batch.join(removed, CUSTOMER_SLICE, "left").join(written, CUSTOMER_SLICE, "left")
+            .fillna(0, ["removed_rows", "written_rows"])
+            .select(*CUSTOMER_SLICE, "removed_rows", "written_rows", "gsv"))

@@ -185,8 +185,8 @@ def publish_all_slices(spark: SparkSession, base_dir: str, table_dir: str,
     """
     t = Tables(spark, base_dir)
     staged = fresh_folder(spark, "promoted_slices")
-    write_table(targets.all_pillars_rows(t.landing_targets, t.product_prices, t.customer_shares,
-                                         snapshot), staged)
+    write_table(targets.replaced_rows(t.landing_targets, t.product_prices, t.customer_shares,
+                                      snapshot=snapshot), staged)
     rows = conform(spark.read.parquet(staged), "published_targets")
     overwrite_present_partitions(spark, rows, table_dir, {"snapshot": snapshot}, ["pillar"])
     emptied = (targets.promoted_pillars(t.landing_targets, snapshot)
@@ -197,6 +197,47 @@ def publish_all_slices(spark: SparkSession, base_dir: str, table_dir: str,
     return read_published(spark, table_dir)
 
 
+def promote_customers(spark: SparkSession, base_dir: str, batch: DataFrame | None = None,
+                      table_dir: str | None = None) -> DataFrame:
+    """Replace the slices of a batch of (pillar, customer, snapshot) in the published table.
+
+    ``table_dir`` is a published table laid out by ``write_published``; only its
+    partitions named by the batch are read and rewritten. When omitted, the base
+    folder's published table is laid out in a new folder first. The batch
+    defaults to every customer uploaded for the D2C pillar. Returns one row per
+    slice with the rows removed and written.
+    """
+    t = Tables(spark, base_dir)
+    if batch is None:
+        batch = t.landing_targets.filter(F.col("pillar") == D.CUSTOMER_PILLAR)
+    if table_dir is None:
+        table_dir = write_published(spark, t.published_targets, fresh_folder(spark, "published"))
+    staged = fresh_folder(spark, "promoted_customers")
+    write_table(batch.select(*targets.CUSTOMER_SLICE).dropna().distinct(), f"{staged}/batch")
+    batch = spark.read.parquet(f"{staged}/batch")
+    partitions = batch.select(*PUBLISHED_PARTITIONS).distinct()
+    published = read_published(spark, table_dir).join(
+        broadcast_if_small(partitions), list(PUBLISHED_PARTITIONS), "left_semi")
+    new = targets.customer_rows(t.landing_targets, batch)
+    write_table(targets.customer_changes(batch, published, new), f"{staged}/changes")
+    kept = published.join(batch, targets.CUSTOMER_SLICE, "left_anti")
+    write_table(kept.select(*TARGET_COLUMNS).unionByName(new), f"{staged}/rows")
+    rows = conform(spark.read.parquet(f"{staged}/rows"), "published_targets")
+    overwrite_present_partitions(spark, rows, table_dir, {}, list(PUBLISHED_PARTITIONS))
+    emptied = partitions.join(rows, list(PUBLISHED_PARTITIONS), "left_anti").collect()
+    for row in emptied:
+        overwrite_partition(spark, rows.filter(F.lit(False)), table_dir, row.asDict())
+    return spark.read.parquet(f"{staged}/changes")
+
+
+def republish_all_snapshots(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the published table with every uploaded slice promoted anew; return each slice's change."""
+    t = Tables(spark, base_dir)
+    new = targets.republish(t.published_targets, t.landing_targets, t.product_prices, t.customer_shares)
+    written = _written(spark, new, "published_targets", output_dir)
+    return targets.slice_changes(targets.uploaded_slices(t.landing_targets), t.published_targets, written)
+
+
 def split_gsv_check(spark: SparkSession, base_dir: str, snapshot: str = D.SNAPSHOT) -> DataFrame:
     t = Tables(spark, base_dir)
     return quality.split_gsv_check(t.landing_targets, t.customer_shares, snapshot)
@@ -218,6 +259,21 @@ def unpriced_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.unpriced_targets(t.landing_targets, t.product_prices)
 
 
+def propose_missing_prices(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Propose a price for every future target without one.
+
+    Rows with a proposal are also written to ``output_dir`` as a price upload,
+    ready for ``ingest_price_upload``.
+    """
+    t = Tables(spark, base_dir)
+    staged = fresh_folder(spark, "price_proposals")
+    write_table(quality.missing_price_proposals(t.landing_targets, t.product_prices), staged)
+    proposals = spark.read.parquet(staged)
+    upload = conform(proposals.filter(F.col("price").isNotNull()), "product_prices")
+    write_table(upload, output_dir or fresh_folder(spark, "price_upload"))
+    return proposals
+
+
 def price_coverage_by_pillar(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return quality.price_coverage(t.landing_targets, t.product_prices)
@@ -385,6 +441,17 @@ def latest_submissions_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.latest_submissions_flat(Tables(spark, base_dir).action_log)
 
 
+def outdated_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.outdated_submissions(t.action_log, t.fiscal_calendar)
+
+
+def cycle_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.cycle_status(t.account_map, t.landing_targets, t.published_targets, t.run_log,
+                                t.generated_files, t.submissions)
+
+
 def user_activity_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return analytics.user_activity_by_period(t.action_log, t.fiscal_calendar)

@@ -16,7 +16,7 @@ SELECT g.target_period, g.period_code, g.landing_rows,
          WHERE r.target_period IS NOT DISTINCT FROM g.target_period AND r.period_code = g.period_code) AS kept_gsv,
        (SELECT CAST(sum(r.gsv * (1 - s.percent)) AS DECIMAL(38,8)) FROM r JOIN s ON s.period = r.period_code
          WHERE r.target_period IS NOT DISTINCT FROM g.target_period AND r.period_code = g.period_code) AS rest_gsv,
-       CASE WHEN (SELECT count(*) FROM s WHERE s.period = g.period_code) = 0 THEN 'no_share'
+       CASE WHEN (SELECT count(s.percent) FROM s WHERE s.period = g.period_code) = 0 THEN 'no_share'
             WHEN (SELECT count(*) FROM s WHERE s.period = g.period_code) >= 2 THEN 'several_shares'
             WHEN EXISTS (SELECT 1 FROM s WHERE s.period = g.period_code AND (s.percent < 0 OR s.percent > 1))
               THEN 'percent_out_of_range' END AS problem

@@ -81,3 +81,23 @@ def test_partition_values_stay_text(spark, small_dir, scratch):
     table = jobs.write_published(spark, rows, f"{scratch}/published")
     overwrite_partition(spark, rows.limit(2), table, {"snapshot": "2026P01", "pillar": "007"})
     assert {r.pillar for r in jobs.read_published(spark, table).select("pillar").collect()} == {"007"}
+
+
+def test_customers_are_replaced_in_place(spark, scratch):
+    from targetflow.sources.tables import SCHEMAS
+    from tests.rows import target
+    base, table = f"{scratch}/tables", f"{scratch}/published"
+    d2c = {"pillar": "D2C", "snapshot": "2026P03"}
+    write_table(spark.createDataFrame([target(customer="A", **d2c), target(customer="A", **d2c)],
+                                      SCHEMAS["landing_targets"]), f"{base}/landing_targets.parquet")
+    old = [target(customer="A", **d2c), target(customer="K", **d2c), target(customer="A"),
+           target(customer="GONE", pillar="D2C", snapshot="2026P02")]
+    jobs.write_published(spark, spark.createDataFrame(old, SCHEMAS["landing_targets"]), table)
+    batch = spark.createDataFrame([("D2C", "A", "2026P03"), ("D2C", "A", "2026P03"), ("D2C", "GONE", "2026P02")],
+                                  "pillar string, customer string, snapshot string")
+    changes = jobs.promote_customers(spark, base, batch, table).collect()
+    assert {r["customer"]: (r["removed_rows"], r["written_rows"]) for r in changes} == {"A": (1, 2), "GONE": (1, 0)}
+    left = [(r["pillar"], r["customer"]) for r in jobs.read_published(spark, table).collect()]
+    assert sorted(left) == [("D2C", "A"), ("D2C", "A"), ("D2C", "K"), ("VET", "A")]
+    again = jobs.promote_customers(spark, base, batch, table).collect()
+    assert all(r["removed_rows"] == r["written_rows"] for r in again)

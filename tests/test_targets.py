@@ -126,11 +126,11 @@ def test_dropped_rows_reasons(spark):
     land = landing(spark, [target(target_period=None), target(customer=None),
                            target(customer="VET_EVET", pillar="D2C"), target(product_type=None),
                            target(customer="VET_EVET", product_type="other"), target(),
-                           target(customer="VET_EVET", target_period="2026P01")])  # the split's to carry
+                           target(customer="VET_EVET", target_period="2026P01")])
     d2c = {r["reason"] for r in quality.dropped_landing_rows(land, "D2C", "2026P03").collect()}
     vet = sorted(r["reason"] for r in quality.dropped_landing_rows(land, "VET", "2026P03").collect())
     assert d2c == {"split_customer"}
-    assert vet == ["no_customer", "not_future", "other_type"]
+    assert vet == ["no_customer", "not_future", "not_future", "other_type"]
 
 
 def test_split_gsv_check_problems(spark):
@@ -153,3 +153,19 @@ def test_validation_reasons(spark):
            land.withColumn("reject_reason", quality.landing_reject_reason()).collect()]
     assert got == ["bad_snapshot", "bad_target_period", "period_mismatch", "period_mismatch",
                    "missing_key", None]
+
+
+def test_share_without_percent_is_no_share(spark):
+    land = landing(spark, [target(customer="VET_EVET")])
+    got = quality.split_gsv_check(land, shares(spark, [share(percent=None)]), "2026P03").collect()
+    assert [(r["share_rows"], r["kept_gsv"], r["problem"]) for r in got] == [(1, None, "no_share")]
+
+
+def test_price_proposals(spark):
+    land = landing(spark, [target(customer="A"), target(customer="A"), target(customer="B"),
+                           target(customer="C"), target(customer="D", product_type="ancp")])
+    ps = prices(spark, [price("A", period="P04", value="3"), price("A", period="P03", value="9"),
+                        price("A", period="P04", value="5"), price("A", period="P06", value="7"),
+                        price("A", value=None), price("B", period="P04", value="0"), price("C", value="0")])
+    got = {r["customer"]: tuple(r)[4:] for r in quality.missing_price_proposals(land, ps).collect()}
+    assert got == {"A": (Decimal("5.00"), 2026, "P04", 1, 2), "B": (None, None, None, 0, 1)}

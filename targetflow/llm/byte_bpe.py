@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -25,13 +25,14 @@ class ByteBpe:
 
     Where ids follow the order of the merges and nothing else changes the text, a text's ids are
     fixed by the vocabulary alone, and tiktoken finds them several times faster than the
-    tokenizers library; any other file is left to that library.
+    tokenizers library; any other file is left to that library, and so is a text that tiktoken
+    refuses, such as one with a million spaces in a row.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self._fast = self._general = None
+        self._path, self._fast = path, None
         if self._plain(spec):
             codes = byte_symbols()
             special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -39,10 +40,13 @@ class ByteBpe:
                      if token not in special}
             self._fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                            special_tokens=special)
-        else:
-            self._general = Tokenizer.from_file(path)
-            self._general.no_truncation()
-            self._general.no_padding()
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     @staticmethod
     def _plain(spec: dict) -> bool:
@@ -64,7 +68,10 @@ class ByteBpe:
         if not text:
             return np.zeros(0, dtype=np.uint32)
         if self._fast is not None:
-            return np.array(self._fast.encode_to_numpy(text, allowed_special="all"), dtype=np.uint32)
+            try:
+                return np.array(self._fast.encode_to_numpy(text, allowed_special="all"), dtype=np.uint32)
+            except ValueError:  # the split rule ran out of stack
+                pass
         return np.array(self._general.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 

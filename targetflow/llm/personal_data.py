@@ -1,8 +1,9 @@
 """Personal data in texts: fixed patterns, and identifiers that their contexts give away.
 
 Four kinds have a fixed form: e-mail and IP addresses, card and phone numbers. They serve as seeds
-for what has none. Every word with a digit is a possible identifier and the two words before it
-are its context. Contexts and identifiers form a graph: a context is trusted as far as known
+for what has none. Every word with a digit and at least six characters is a possible identifier. The
+two words before it, or before a seed, are its context; earlier identifiers count as one word there,
+whatever they are, and near the start of a text one word is enough. Contexts and identifiers form a graph: a context is trusted as far as known
 personal data fills it, an identifier as far as its contexts are trusted. After a few rounds over
 that graph, identifiers in trusted contexts are reported too.
 
@@ -24,7 +25,10 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IDENTIFIER = "identifier"
-WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Words with a digit or an e-mail address: every span of a fixed kind starts in such a word.
+MARKED_WORD = r"(?<!\S)(?:[^\s0-9]*+[0-9]|(?=\S*?[A-Za-z._%+-]@[A-Za-z-]++\.[A-Za-z-]))\S*+"
+# Stands for an earlier identifier in a context; no other word there has a digit.
+EARLIER = "0"
 # A long run of hexadecimal digits with letters among them is a key or token by its form.
 KEY_FORM = r"^(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,}$"
 ROUNDS = 3
@@ -72,27 +76,41 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _fixed_spans(text: Column) -> Column:
-    """Spans of the four fixed kinds, sorted by start, then kind."""
+    """Spans of the four fixed kinds with their text, sorted by start, then kind."""
     def of_kind(number: int, kind: str, pattern: str) -> Column:
         valid = F.filter(_matches(text, pattern), lambda m: _valid(kind, m["value"]))
-        return F.transform(valid, lambda m: F.struct(m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end")))
+        return F.transform(valid, lambda m: F.struct(m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end"),
+                                                    F.lower(m["value"]).alias("value")))
     found = [of_kind(n, kind, pattern) for n, (kind, pattern) in enumerate(KINDS.items())]
     return F.sort_array(F.concat(*found))
 
 
-def _candidates(text: Column, spans: Column) -> Column:
-    """Words with a digit: start, end, context, value, and whether they are known personal data."""
+def _marked_words(text: Column, spans: Column) -> Column:
+    """Marked words with the text before them (at most 80 characters), without those that only continue a span."""
     def describe(m: Column) -> Column:
-        value = F.regexp_replace(m["value"], r"^\W+|\W+$", "")
-        start = (m["start"] + F.length(F.regexp_extract(m["value"], r"^\W*", 0))).cast("int")
-        end = (start + F.length(value)).cast("int")
-        context = F.lower(F.regexp_extract(F.right(m["before"], F.lit(80)), r"\S+\s+\S+\s*$", 0))
-        covered = F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
-        return F.struct(start.alias("start"), end.alias("end"), F.trim(F.regexp_replace(context, r"\s+", " ")).alias("context"),
-                        F.lower(value).alias("value"), covered.alias("covered"),
-                        (covered | F.lower(value).rlike(KEY_FORM)).alias("known"))
-    return F.filter(F.transform(_matches(text, WITH_DIGIT), describe),
-                    lambda c: (F.length(c["value"]) >= 6) & (c["context"] != ""))
+        before = F.right(F.regexp_replace(m["before"], r"\s+", " "), F.lit(80))
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), F.lower(before).alias("before"),
+                        F.filter(spans, lambda s: (s["start"] >= m["start"]) & (s["start"] < m["end"])).alias("seeds"),
+                        F.exists(spans, lambda s: (s["start"] < m["start"]) & (s["end"] > m["start"])).alias("inside"))
+    return F.filter(F.transform(_matches(text, MARKED_WORD), describe), lambda w: (F.size(w["seeds"]) > 0) | ~w["inside"])
+
+
+def _candidates(words: Column) -> Column:
+    """Seeds and possible identifiers: start, end, context, value, and whether they are known personal data."""
+    def describe(w: Column, i: Column) -> Column:
+        earlier = F.when(i > 0, F.concat(F.when(i > 1, EARLIER + " ").otherwise(""), F.get(words, i - 1)["before"], F.lit(f" {EARLIER} ")))
+        near = F.regexp_replace(F.concat(F.coalesce(earlier, F.lit("")), w["before"]), " +", " ")
+        context = F.trim(F.regexp_extract(near, r"(?:\S+ )?\S+ ?$", 0))
+        value = F.lower(F.regexp_replace(w["value"], r"^\W+|\W+$", ""))
+        start = (w["start"] + F.length(F.regexp_extract(w["value"], r"^\W*", 0))).cast("int")
+
+        def candidate(start: Column, end: Column, value: Column, covered: Column, known: Column) -> Column:
+            return F.struct(start.alias("start"), end.alias("end"), context.alias("context"), value.alias("value"),
+                            covered.alias("covered"), known.alias("known"))
+        word = candidate(start, (start + F.length(value)).cast("int"), value, F.lit(False), value.rlike(KEY_FORM))
+        seeds = F.transform(w["seeds"], lambda s: candidate(s["start"], s["end"], s["value"], F.lit(True), F.lit(True)))
+        return F.when(F.size(w["seeds"]) > 0, seeds).otherwise(F.array(word))
+    return F.filter(F.flatten(F.transform(words, describe)), lambda c: (c["context"] != "") & (c["covered"] | (F.length(c["value"]) >= 6)))
 
 
 def _trusted(candidates: DataFrame) -> DataFrame:
@@ -120,8 +138,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = (rows.withColumn("fixed", _fixed_spans(text))
-             .select("doc_id", row_key("doc_id", "text").alias("row_key"), "fixed", _candidates(text, F.col("fixed")).alias("candidates"))
+    found = (rows.withColumn("fixed", _fixed_spans(text)).withColumn("words", _marked_words(text, F.col("fixed")))
+             .select("doc_id", row_key("doc_id", "text").alias("row_key"), F.transform("fixed", lambda s: s.dropFields("value")).alias("fixed"),
+                     _candidates(F.col("words")).alias("candidates"))
              .checkpoint())
     candidates = found.select("row_key", F.inline("candidates"))
     hidden = candidates.filter(~F.col("covered")).select("row_key", "context", "value", "start", "end")

@@ -71,3 +71,20 @@ def test_contexts_reveal_identifiers(spark):
     assert clean[12].text == "my account no [identifier] is new" and clean[13].text == texts[13]
     assert clean[0].text == "text 0 with my account no [card] here" and clean[0].component == "x"
     assert personal_data.redact(docs.limit(0)).count() == 0
+
+
+def test_contexts_reach_past_earlier_identifiers(spark):
+    # Made-up phone numbers, social security numbers and keys.
+    texts = [f"please call me +1 (555) 010-{i:04} or mail jo{i}@example.com now" for i in range(20, 32)]
+    texts += ["please call me 555-010-2030 today", "order 66 then call me 555-010-2031"]
+    texts += [f"card 4111 1111 1111 1111 ssn {n}" for n in ("4539578763621486", "5500005555555559", "340000000000009", "6011000000000004",
+                                                            "4000056655665556", "5105105105105100")]
+    texts += ["ssn 123-45-6789 ssn 987-65-4321"]
+    texts += ["\n".join(["keys:", *(f"{10 * n + i:02x}" * 15 + "a7" for i in range(10))]) for n in range(1, 7)]
+    texts += ["4111 1111 1111 1111 is a card"] * 6 + ["2031-10-31 is a day"]
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert found[12] == [(15, 4, 27)] and found[13] == [(22, 4, 34)]
+    assert found[20] == [(20, 4, 31)]
+    for n in range(21, 27):
+        assert {(start, end) for start, _, end in found[n]} >= {(33 * i + 6, 33 * i + 38) for i in range(10)}
+    assert not found[33]

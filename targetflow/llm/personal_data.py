@@ -29,7 +29,8 @@ IDENTIFIER = "identifier"
 MARKED_WORD = r"(?<!\S)(?:[^\s0-9]*+[0-9]|(?=\S*?[A-Za-z._%+-]@[A-Za-z-]++\.[A-Za-z-]))\S*+"
 # Stands for an earlier identifier in a context; no other word there has a digit.
 EARLIER = "0"
-# A long run of hexadecimal digits with letters among them is a key or token by its form.
+# A long run of hexadecimal digits with letters among them is often a key or token. Checksums look the
+# same, so such a word seeds its context but is reported only where that is trusted.
 KEY_FORM = r"^(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,}$"
 ROUNDS = 3
 # A context needs this many different known identifiers, and this trust, to point to new ones.
@@ -124,8 +125,7 @@ def _trusted(candidates: DataFrame) -> DataFrame:
         joined = edges.join(contexts, "context", "left")
         trust = joined.groupBy("value").agg(F.max("known").alias("known"), F.greatest(
             F.max("known"), F.coalesce(F.max("context_trust"), F.lit(0.0))).alias("trust"))
-    return (joined.filter((F.col("context_trust") >= LEAST_TRUST) | (F.col("known") == 1))
-            .select("context", "value"))
+    return joined.filter(F.col("context_trust") >= LEAST_TRUST).select("context", "value")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

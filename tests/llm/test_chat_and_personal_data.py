@@ -88,3 +88,11 @@ def test_contexts_reach_past_earlier_identifiers(spark):
     for n in range(21, 27):
         assert {(start, end) for start, _, end in found[n]} >= {(33 * i + 6, 33 * i + 38) for i in range(10)}
     assert not found[33]
+
+
+def test_keys_count_only_in_trusted_contexts(spark):
+    # Made-up tokens and checksums of the same form.
+    values = [f"{i:02x}" * 15 + "a7" for i in range(10, 20)]
+    texts = [*(f"set token = {v} here" for v in values[:6]), f"the md5 sum is {values[6]} for this file", f"fixed in commit {values[7]} last week"]
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert all(found[i] == [(12, 4, 44)] for i in range(6)) and not found[6] and not found[7]

@@ -71,7 +71,7 @@ def statistics(text: str | None, listed: frozenset[bytes]) -> tuple[list[int], l
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
     lines, repeats = duplicate_lines(raw), repeated_words(words)
     upper, digits = (len(raw) - len(raw.translate(None, c)) for c in (UPPER, DIGITS))
-    bad = sum(w in listed for w in (x.strip(ENDS) for x in raw.lower().split())) if listed else 0
+    bad = sum(w in listed for w in (x.strip(ENDS) for x in (text or "").lower().encode().split())) if listed else 0
     per_word, per_char = max(n, 1), max(size, 1)
     features = [np.log1p(n), size / per_word, symbols / per_word, lines / (raw.count(b"\n") + 1), repeats / per_word,
                 len(set(words)) / per_word, upper / per_char, digits / per_char, raw.count(b"!") / per_word,

@@ -67,6 +67,13 @@ def test_counts_equal_plain_python():
         assert tuple(quality_rules.statistics(text, frozenset())[0]) == plain_counts(text)
 
 
+def test_listed_words_in_capitals():
+    # Made-up harmful words.
+    listed = frozenset(w.encode() for w in ("grobián", "грубиян", "αγροίκος"))
+    for word in ("GROBIÁN", "ГРУБИЯН", "ΑΓΡΟΊΚΟΣ", "Грубиян"):
+        assert quality_rules.statistics(f"SO EIN {word}, JA", listed)[1][-1] == 1
+
+
 def test_rules_learn_from_labels(spark):
     rng = random.Random(9)
     good = [" ".join(words(rng, 60)) for _ in range(150)]

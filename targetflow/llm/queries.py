@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from targetflow.llm import (chat, language, nearest, ngram_join, packing, passages, personal_data,
-                            quality_rules, token_files, word_bpe)
+from targetflow.llm import (chat, collocations, language, nearest, ngram_join, packing, passages, personal_data,
+                            quality_rules, tiered_packing, token_files, word_bpe)
 from targetflow.session import fresh_folder
 from targetflow.sources.tables import table_path
 
@@ -93,3 +93,13 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth one, by integer inner product."""
     return nearest.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def firm_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most firmly."""
+    return collocations.top_phrases(_table(spark, folder, "documents"))
+
+
+def tier_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of up to 4096 tokens, by context tier."""
+    return tiered_packing.pack_by_tier(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))

@@ -54,7 +54,7 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets
 
 
-def _hash_block(raw: np.ndarray, cuts: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_block(raw: np.ndarray, cuts: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and fingerprints of the words in ``raw``; words also end at every cut."""
     inside = ~WHITE_SPACE[raw]
     before = np.empty(len(raw), dtype=bool)
@@ -92,7 +92,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.n
         lo, hi = int(offsets[first]), int(offsets[last])
         if hi - lo <= BLOCK_BYTES:
             cuts = offsets[first:last + 1] - lo
-            starts, _, hashes = _hash_block(raw[lo:hi], cuts, lower)
+            starts, _, hashes = hash_block(raw[lo:hi], cuts, lower)
             bounds = np.searchsorted(starts, cuts)
             yield first, np.diff(bounds), hashes
         else:
@@ -105,7 +105,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.n
                         cut = min(cut + BLOCK_BYTES, hi)
                         spaces = np.flatnonzero(WHITE_SPACE[raw[lo:cut]])
                     cut = lo + int(spaces[-1]) + 1 if len(spaces) and cut < hi else cut
-                parts.append(_hash_block(raw[lo:cut], np.array([0, cut - lo]), lower)[2])
+                parts.append(hash_block(raw[lo:cut], np.array([0, cut - lo]), lower)[2])
                 lo = cut
             hashes = np.concatenate(parts)
             yield first, np.array([len(hashes)]), hashes

@@ -24,12 +24,13 @@ def _batch(spark: SparkSession, pillars: Sequence[str] | DataFrame) -> DataFrame
 
 
 def submit_and_check(spark: SparkSession, base_dir: str, pillars: Sequence[str] | DataFrame,
-                     as_of: dt.date = D.AS_OF, output_dir: str | None = None) -> DataFrame:
+                     as_of: dt.date | None = None, output_dir: str | None = None) -> DataFrame:
     """Record the batch as submitted, write the table, then report readiness on what was written.
 
     Two rows: scope 'ALL' and scope 'OMNI_ALL'.
     """
     t = Tables(spark, base_dir)
+    as_of = as_of or dt.date.today()
     planning = fiscal.resolve_as_of(t.fiscal_calendar, as_of)[1]
     path = output_dir or fresh_folder(spark, "submissions")
     write_table(workflow.upsert_submissions(t.submissions, _batch(spark, pillars), planning), path)
@@ -40,7 +41,7 @@ def submit_and_check(spark: SparkSession, base_dir: str, pillars: Sequence[str]
             .unionByName(omni.select(F.lit("OMNI_ALL").alias("scope"), "*")))
 
 
-def planning_cycle_close(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF,
+def planning_cycle_close(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
                          uid: str = D.CYCLE_UID, run_time: dt.datetime | None = None,
                          output_root: str | None = None) -> DataFrame:
     """Close the planning cycle of ``as_of``.
@@ -57,6 +58,7 @@ def planning_cycle_close(spark: SparkSession, base_dir: str, as_of: dt.date = D.
     published and recorded for it.
     """
     t = Tables(spark, base_dir)
+    as_of = as_of or dt.date.today()
     planning = fiscal.resolve_as_of(t.fiscal_calendar, as_of)[1]
     run_time = run_time or dt.datetime.combine(as_of, dt.time(23, 59, 59))
     window = fiscal.input_window_open(t.input_control, planning).collect()[0]

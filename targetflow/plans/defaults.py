@@ -1,12 +1,5 @@
-"""Default parameters of the jobs, chosen for a planning cycle at the end of 2026.
+"""Default parameters of the jobs, chosen for the planning cycle 2026P12. Dates default to today."""
 
-31 December 2026 lies in fiscal period 2026P13, so its planning period (the
-cycle being closed) is 2026P12.
-"""
-
-import datetime as dt
-
-AS_OF = dt.date(2026, 12, 31)
 SNAPSHOT = "2026P12"
 PREVIOUS_SNAPSHOT = "2026P11"
 PILLAR = "VET"

@@ -4,7 +4,7 @@ Each job reads only the tables it needs through ``Tables`` (so filters and
 column pruning reach the scans), calls the operators and returns the result.
 Jobs that change a table write its new version to ``output_dir`` (a fresh
 folder below the session's scratch root when omitted) and return the table as
-written.
+written. ``as_of`` is today unless given.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from targetflow.sources.store import (
 from targetflow.sources.tables import SCHEMAS, TARGET_COLUMNS, Tables, conform
 
 
-def _planning(t: Tables, as_of: dt.date) -> str | None:
-    return fiscal.resolve_as_of(t.fiscal_calendar, as_of)[1]
+def _planning(t: Tables, as_of: dt.date | None) -> str | None:
+    return fiscal.resolve_as_of(t.fiscal_calendar, as_of or dt.date.today())[1]
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -42,8 +42,8 @@ def fiscal_period_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return fiscal.label_calendar(Tables(spark, base_dir).fiscal_calendar)
 
 
-def planning_period_as_of(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
-    return fiscal.planning_period_as_of(Tables(spark, base_dir).fiscal_calendar, as_of)
+def planning_period_as_of(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return fiscal.planning_period_as_of(Tables(spark, base_dir).fiscal_calendar, as_of or dt.date.today())
 
 
 def label_actions_fiscal_period(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def label_actions_fiscal_period(spark: SparkSession, base_dir: str) -> DataFrame
     return fiscal.label_actions(t.action_log, t.fiscal_calendar)
 
 
-def input_window_open(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+def input_window_open(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return fiscal.input_window_open(t.input_control, _planning(t, as_of))
 
@@ -91,9 +91,9 @@ def distinct_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return directory.planning_accounts(Tables(spark, base_dir).account_map)
 
 
-def idle_accounts(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+def idle_accounts(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    fiscal_period = fiscal.resolve_as_of(t.fiscal_calendar, as_of)[0]
+    fiscal_period = fiscal.resolve_as_of(t.fiscal_calendar, as_of or dt.date.today())[0]
     return directory.idle_accounts(t.account_map, t.action_log, t.fiscal_calendar, fiscal_period)
 
 
@@ -310,7 +310,7 @@ def landing_upload_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 # Workflow state --------------------------------------------------------------
 
 def upsert_submissions(spark: SparkSession, base_dir: str, pillars: Sequence[str] | DataFrame,
-                       as_of: dt.date = D.AS_OF, output_dir: str | None = None) -> DataFrame:
+                       as_of: dt.date | None = None, output_dir: str | None = None) -> DataFrame:
     """Write the new submissions table with the batch marked submitted for the planning period."""
     t = Tables(spark, base_dir)
     batch = pillars if isinstance(pillars, DataFrame) else spark.createDataFrame(
@@ -319,12 +319,12 @@ def upsert_submissions(spark: SparkSession, base_dir: str, pillars: Sequence[str
     return _written(spark, new, "submissions", output_dir)
 
 
-def submission_readiness_all(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+def submission_readiness_all(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return workflow.submission_readiness(t.submissions, _planning(t, as_of))
 
 
-def submission_readiness_omni(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+def submission_readiness_omni(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return workflow.submission_readiness(t.submissions, _planning(t, as_of), omni_only=True)
 
@@ -333,7 +333,7 @@ def readiness_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return workflow.readiness_by_snapshot(Tables(spark, base_dir).submissions)
 
 
-def missing_submissions(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+def missing_submissions(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return workflow.missing_submissions(t.account_map, t.submissions, _planning(t, as_of))
 
@@ -416,15 +416,15 @@ def latest_run_per_pillar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Activity reports ------------------------------------------------------------
 
-def _entries(t: Tables, as_of: dt.date) -> DataFrame:
+def _entries(t: Tables, as_of: dt.date | None) -> DataFrame:
     return reports.activity_entries(t.run_log, t.action_log, _planning(t, as_of))
 
 
-def activity_timeline(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+def activity_timeline(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return reports.activity_timeline(_entries(Tables(spark, base_dir), as_of))
 
 
-def activity_timeline_flat(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+def activity_timeline_flat(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return reports.activity_timeline_flat(_entries(Tables(spark, base_dir), as_of))
 
 
@@ -472,7 +472,7 @@ def file_tree_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.file_tree_flat(Tables(spark, base_dir).generated_files)
 
 
-def missing_generated_files(spark: SparkSession, base_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+def missing_generated_files(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.missing_generated_files(t.account_map, t.generated_files, _planning(t, as_of))
 

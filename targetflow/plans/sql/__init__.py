@@ -13,7 +13,7 @@ from string import Template
 from targetflow.plans import defaults as D
 
 DEFAULTS = {
-    "as_of": D.AS_OF, "snapshot": D.SNAPSHOT, "pillar": D.PILLAR, "label": D.FILE_LABEL,
+    "snapshot": D.SNAPSHOT, "pillar": D.PILLAR, "label": D.FILE_LABEL,
     "snapshot_a": D.PREVIOUS_SNAPSHOT, "snapshot_b": D.SNAPSHOT,
 }
 # Jobs whose default pillar differs from the promotion default.
@@ -28,7 +28,7 @@ def names() -> list[str]:
 
 
 def render(name: str, **params) -> str:
-    values = {**DEFAULTS, **JOB_DEFAULTS.get(name, {}), **params}
+    values = {"as_of": dt.date.today(), **DEFAULTS, **JOB_DEFAULTS.get(name, {}), **params}
     values = {k: v.isoformat() if isinstance(v, dt.date) else v for k, v in values.items()}
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
     return Template(text).substitute(values)

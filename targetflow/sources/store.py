@@ -84,3 +84,15 @@ def overwrite_present_partitions(spark: SparkSession, rows: DataFrame, table_dir
     ``overwrite_partition``.
     """
     _insert_overwrite(spark, rows, table_dir, static, dynamic, "dynamic")
+
+
+def replace_slices(spark: SparkSession, rows: DataFrame, slices: DataFrame, table_dir: str) -> None:
+    """Replace the partitions named by ``slices`` with ``rows``; those without rows are emptied.
+
+    The columns of ``slices`` are the table's partition columns. All partitions with rows are
+    replaced by one job; an emptied one takes a small job of its own.
+    """
+    keys = slices.columns
+    overwrite_present_partitions(spark, rows, table_dir, {}, keys)
+    for emptied in slices.join(rows, keys, "left_anti").toLocalIterator():
+        overwrite_partition(spark, rows.limit(0), table_dir, emptied.asDict())

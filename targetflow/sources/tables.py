@@ -70,8 +70,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
                        for f in SCHEMAS[name].fields])
 
 
-# Tables that loaders add to, each load in a folder of its own below the table's.
-LOADED = {"landing_targets", "product_prices", "customer_shares", "action_log"}
+# Tables that jobs add to, each load or generation in a folder of its own below the table's.
+LOADED = {"landing_targets", "product_prices", "customer_shares", "action_log", "run_log", "generated_files"}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -107,7 +107,8 @@ def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, s
     file's name.
     """
     path = table_path(base_dir, name)
-    files = spark.read.parquet(path).inputFiles()
+    # With a schema, as the folder may still be empty.
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
     single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
     if single:
         return base_dir.rstrip("/"), f"{name}.parquet"

@@ -72,7 +72,12 @@ def query_id(spark: SparkSession, checkpoint_dir: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
 
 
-def _batch_writer(target: IngestTarget) -> Callable[[DataFrame, int], None]:
+def batch_folder(spark: SparkSession, batch_id: int, target: IngestTarget) -> str:
+    """Name of the folder that holds a micro-batch's rows."""
+    return f"load-{query_id(spark, target.checkpoint_dir)}-{batch_id}"
+
+
+def write_batch(batch: DataFrame, batch_id: int, target: IngestTarget) -> None:
     """Write a micro-batch's accepted and rejected rows to their folders.
 
     Each batch has a folder of its own, named for the stream and the batch: a
@@ -84,22 +89,19 @@ def _batch_writer(target: IngestTarget) -> Callable[[DataFrame, int], None]:
     batch: re-reading compressed Parquet costs less than caching every row,
     and validation is deterministic, so both passes see the same reasons.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.filter(F.col(REASON).isNull()).drop(REASON)
-        if target.cluster_by:
-            accepted = accepted.sortWithinPartitions(*target.cluster_by)
-        folder = f"load-{query_id(batch.sparkSession, target.checkpoint_dir)}-{batch_id}"
-        accepted.write.mode("overwrite").parquet(f"{target.accepted_dir}/{folder}")
-        (batch.filter(F.col(REASON).isNotNull())
-         .write.mode("overwrite").parquet(f"{target.quarantine_dir}/{folder}"))
-    return write
-
-
-def run_ingest(validated: DataFrame, target: IngestTarget, available_now: bool = True,
-               query_name: str | None = None) -> StreamingQuery:
-    """Start the ingest query; with ``available_now`` wait until it has loaded every file."""
-    writer = (validated.writeStream.foreachBatch(_batch_writer(target))
-              .option("checkpointLocation", target.checkpoint_dir))
+    accepted = batch.filter(F.col(REASON).isNull()).drop(REASON)
+    if target.cluster_by:
+        accepted = accepted.sortWithinPartitions(*target.cluster_by)
+    folder = batch_folder(batch.sparkSession, batch_id, target)
+    accepted.write.mode("overwrite").parquet(f"{target.accepted_dir}/{folder}")
+    (batch.filter(F.col(REASON).isNotNull())
+     .write.mode("overwrite").parquet(f"{target.quarantine_dir}/{folder}"))
+
+
+def start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                  available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
+    """Hand every micro-batch to ``write``; with ``available_now`` wait until all input is handled."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -110,6 +112,13 @@ def run_ingest(validated: DataFrame, target: IngestTarget, available_now: bool =
     return query
 
 
+def run_ingest(validated: DataFrame, target: IngestTarget, available_now: bool = True,
+               query_name: str | None = None) -> StreamingQuery:
+    """Start the ingest query; with ``available_now`` wait until it has loaded every file."""
+    return start_batches(validated, lambda batch, batch_id: write_batch(batch, batch_id, target),
+                         target.checkpoint_dir, available_now, query_name)
+
+
 def ingested(spark: SparkSession, target: IngestTarget, columns: Sequence[str],
              schema: StructType | None = None) -> DataFrame:
     """The table (reason NULL) and the quarantined rows, as one DataFrame.

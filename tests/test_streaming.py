@@ -5,12 +5,14 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
-from targetflow.operators import analytics, quality, reports
+from targetflow.operators import analytics, quality, reports, targets
+from targetflow.plans import jobs, streams
 from targetflow.sources.tables import SCHEMAS, read_table
-from targetflow.streaming import ingest, state
+from targetflow.streaming import ingest, publish, state
 from tests.rows import same_rows
 
 
@@ -27,6 +29,11 @@ def arrive(files, source):
         shutil.copy(f, source)
 
 
+def same_rounded(left, right):
+    """As ``same_rows``; volumes to nine digits."""
+    return same_rows(*[df.withColumn("volume", F.format_string("%.9g", "volume")) for df in (left, right)])
+
+
 def test_landing_ingest_restart(spark, small_dir, scratch):
     landing = read_table(spark, small_dir, "landing_targets")
     files = split_into_files(spark, landing, scratch, 4)
@@ -120,7 +127,6 @@ def test_latest_file_restart(spark, small_dir, scratch):
 
 
 def test_continuous_run_matches_available_now(spark, small_dir, scratch):
-    from targetflow.plans import streams
     query = streams.start_stream(spark, "stream_run_status_counts", small_dir, f"{scratch}/live")
     try:
         query.processAllAvailable()
@@ -155,3 +161,43 @@ def test_loaded_landing_folder_reads_as_the_landing_table(spark, small_dir, scra
     ingest.run_ingest(ingest.landing_upload_stream(spark, source), target)
     accepted = landing.filter(quality.landing_reject_reason().isNull())
     assert same_rows(read_table(spark, tables, "landing_targets"), accepted)
+
+
+def test_published_targets_follow_the_uploads(spark, small_dir, scratch):
+    """Files in any order, a stop between them and a late start of a slice give the batch promotion."""
+    names = ["published_targets", "product_prices", "customer_shares"]
+    landing = read_table(spark, small_dir, "landing_targets")
+    # A slice that uploads nothing to promote is emptied.
+    late = landing.filter("pillar = 'D2C' AND snapshot = '2026P10'").limit(3).withColumns(
+        {"target_period": F.lit("2026P01"), "year": F.lit(2026), "period": F.lit("P01"), "customer": F.lit("x")})
+    uploads = landing.filter("NOT (pillar = 'D2C' AND snapshot = '2026P10')").unionByName(late)
+    accepted = uploads.filter(quality.landing_reject_reason().isNull())
+    files = split_into_files(spark, uploads, scratch, 4)
+    base, root = f"{scratch}/tables", f"{scratch}/out"
+    for name in names:
+        read_table(spark, small_dir, name).write.parquet(f"{base}/{name}.parquet")
+    for arriving in (files[2:], files[1:2], files[:1], []):
+        arrive(arriving, f"{base}/landing_targets.parquet")
+        out = streams.stream_publish_targets(spark, base, root)
+    prices, shares, published = (read_table(spark, small_dir, n) for n in names[1:] + names[:1])
+    expected = targets.republish(published, accepted, prices, shares)
+    table = jobs.read_published(spark, spark.read.parquet(f"{root}/published_at").first()[0])
+    assert same_rounded(table, expected)
+    emptied = out.filter("pillar = 'D2C' AND snapshot = '2026P10'").collect()
+    assert [(r.accepted_rows, r.published_rows, r.published_gsv) for r in emptied] == [(3, 0, None)]
+    assert published.filter("pillar = 'D2C' AND snapshot = '2026P10'").count() > 0
+    assert out.agg(F.sum("accepted_rows")).first()[0] == accepted.count()
+
+
+def test_publishing_repeats_an_interrupted_batch(spark, small_dir, scratch, monkeypatch):
+    """A batch that was stored but not published is published after the restart."""
+    whole, root = publish.publish_slices, f"{scratch}/out"
+
+    def stop(*_):
+        raise RuntimeError("executor lost")
+    monkeypatch.setattr(publish, "publish_slices", stop)
+    with pytest.raises(Exception, match="executor lost"):
+        streams.stream_publish_targets(spark, small_dir, root)
+    monkeypatch.setattr(publish, "publish_slices", whole)
+    again = streams.stream_publish_targets(spark, small_dir, root)
+    assert same_rows(again, streams.stream_publish_targets(spark, small_dir))

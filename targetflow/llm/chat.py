@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from targetflow.llm.arrays import running
+
 TURN = "<|{role}|>\n{text}\n<|end|>\n"
 
 
 def rolling_hashes(turns: Column) -> Column:
     """128-bit digest of every beginning of a list of turns (role, text), shortest first."""
-    def extend(done: Column, turn: Column) -> Column:
-        before = F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(""))
-        own = F.to_json(F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
-        return F.concat(done, F.array(F.md5(F.concat(before, own))))
-    return F.aggregate(turns, F.array().cast("array<string>"), extend)
+    def extend(before: Column, turn: Column) -> Column:
+        return F.md5(F.concat(before, F.to_json(F.struct(turn["role"].alias("role"), turn["text"].alias("text")))))
+    return running(turns, F.lit(""), extend, "string")
 
 
 def collapse_snapshots(messages: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",
@@ -42,10 +42,21 @@ def collapse_snapshots(messages: DataFrame, id_col: str = "conv_id", turn_col: s
     return talks.join(maximal, "conv_id", "left_semi")
 
 
+def _escaped(part: Column) -> Column:
+    """A role or text in which nothing reads as a marker: a backslash is put into every ``<|``.
+
+    One is added to ``<\\|`` and the like too, so taking one out of each gives back the text.
+    """
+    return F.regexp_replace(F.coalesce(part, F.lit("")), r"<(\\*)\|", r"<\\$1|")
+
+
 def render(conversations: DataFrame, template: str = TURN) -> DataFrame:
-    """One training text per conversation: conv_id, n_turns, text. A null role or text is empty."""
+    """One training text per conversation: conv_id, n_turns, text. A null role or text is empty.
+
+    Markers that a message itself contains are escaped, so it can't pass for further turns.
+    """
     before, _, rest = template.partition("{role}")
     between, _, after = rest.partition("{text}")
     lines = F.transform("turns", lambda t: F.concat(
-        F.lit(before), F.coalesce(t["role"], F.lit("")), F.lit(between), F.coalesce(t["text"], F.lit("")), F.lit(after)))
+        F.lit(before), _escaped(t["role"]), F.lit(between), _escaped(t["text"]), F.lit(after)))
     return conversations.select("conv_id", F.size("turns").alias("n_turns"), F.array_join(lines, "").alias("text"))

@@ -4,7 +4,8 @@ Texts are lower-cased, every run of characters that are no letters becomes one s
 2- and 3-grams of what remains are hashed into a fixed number of buckets. Training sums bucket
 counts per language on Spark; the resulting matrix of log-probabilities has a fixed size (buckets x
 languages, 2 MB for four languages), is shipped to every task, and scores a batch of texts with a
-few numpy operations.
+few numpy operations. With very many languages the matrix is cut into blocks of columns that score
+the texts one after the other.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from targetflow.session import ensure_checkpoint_dir
+
 BUCKETS = 1 << 16
 GRAMS = (2, 3)
-# More languages than this are taken for a wrong column rather than a model to broadcast.
-MAX_LANGUAGES = 200
+# Languages scored at once, with up to 32 MB of log-probabilities.
+BLOCK_LANGUAGES = 64
 SMOOTHING = 0.1
 UNDETERMINED = "und"
 BLOCK_CHARS = 1 << 20
-SCHEMA = "doc_id long, lang_pred string, score double"
+STATE = "doc_id long, lang_pred string, best double, total double"
 
 
 @lru_cache(maxsize=1)
@@ -78,34 +81,34 @@ def hash_grams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """Some languages in alphabetical order, with their log-probabilities."""
+
     languages: list[str]
-    weights: np.ndarray  # log-probability by bucket and language
+    weights: np.ndarray  # by bucket and language
     priors: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        names, scores = [], []
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number and log-score of each text's likeliest language, and the log of the sum over all; minus infinity without letters."""
+        parts = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
         for _, n, owner, bucket, with_letters in hash_grams(texts):
             sums = np.tile(self.priors, (n, 1))
             # n-grams of one order are sorted by text, so each order is summed in runs.
             cuts = np.flatnonzero(np.diff(owner, prepend=-1) != 0)
             if len(cuts):
                 np.add.at(sums, owner[cuts], np.add.reduceat(self.weights[bucket], cuts, axis=0))
-            best = sums.argmax(axis=1) if len(self.languages) else np.zeros(n, dtype=int)
-            if not len(self.languages):
-                with_letters = np.zeros(n, dtype=bool)
-                share = np.zeros(n)
-            else:
-                share = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-            names += [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, with_letters)]
-            scores.append(np.where(with_letters, share, 0.0))
-        return names, np.concatenate(scores or [np.zeros(0)])
-
-
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+            best = sums.max(axis=1)
+            total = best + np.log(np.exp(sums - best[:, None]).sum(axis=1))
+            parts.append((sums.argmax(axis=1), np.where(with_letters, best, -np.inf), np.where(with_letters, total, -np.inf)))
+        number, best, total = map(np.concatenate, zip(*parts))
+        return number, best, total
+
+
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[LanguageModel]:
     """Fit on every row with a text and a language; rows without either are left out.
 
-    Each task sums its counts before they are shuffled, so a language that holds most rows is no
-    hot key, and what reaches the driver is bounded by buckets x languages.
+    Returns the model in blocks of languages. Each task sums its counts before they are shuffled, so a
+    language that holds most rows is no hot key, and what reaches the driver is bounded by buckets x
+    languages.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
 
@@ -125,31 +128,51 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
             used = np.flatnonzero(part)
             yield pa.RecordBatch.from_pydict({"lang": [name] * len(used), "bucket": used, "n": part[used]})
 
-    counts = (rows.mapInArrow(count, "lang string, bucket long, n long")
-              .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-              .groupBy("lang").agg(F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("n"))
-              .limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages in column {lang_col!r}")
-    counts.sort(key=lambda r: r.lang)
-    table = np.zeros((BUCKETS + 1, len(counts)))
-    for i, row in enumerate(counts):
-        table[row.buckets, i] = row.n
-    grams, docs = table[:BUCKETS] + SMOOTHING, table[BUCKETS]
-    return LanguageModel([r.lang for r in counts], np.log(grams / grams.sum(axis=0)),
-                         np.log(docs / max(docs.sum(), 1)))
-
-
-def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
+    ensure_checkpoint_dir(labelled.sparkSession)
+    counts = rows.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).checkpoint()
+    texts = {r.lang: r.n for r in counts.filter(F.col("bucket") == BUCKETS).select("lang", "n").collect()}
+    names, models = sorted(texts), []
+    for first in range(0, len(names), BLOCK_LANGUAGES):
+        own = names[first:first + BLOCK_LANGUAGES]
+        table = np.full((BUCKETS, len(own)), SMOOTHING)
+        rows = (counts.filter(F.col("lang").between(own[0], own[-1]) & (F.col("bucket") < BUCKETS)).groupBy("lang")
+                .agg(F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("n")))
+        for row in rows.toLocalIterator():
+            table[row.buckets, own.index(row.lang)] += row.n
+        models.append(LanguageModel(own, np.log(table / table.sum(axis=0)), np.log([texts[name] / sum(texts.values()) for name in own])))
+    return models
+
+
+def _scored_by(model: LanguageModel, last: bool):
+    """Score texts with one block of languages and keep the best language so far; the last block drops the text."""
+    names = np.array(model.languages, dtype=object)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, lang, before, total, text = batch.columns
+            number, best, own_total = model.score(text)
+            before = before.to_numpy(zero_copy_only=False)
+            better = best > before
+            langs = np.where(better, names[number], lang.to_numpy(zero_copy_only=False))
+            columns = [doc_id, pa.array(langs, pa.string()), pa.array(np.where(better, best, before)),
+                       pa.array(np.logaddexp(total.to_numpy(zero_copy_only=False), own_total))]
+            yield pa.RecordBatch.from_arrays(columns if last else [*columns, text], batch.schema.names[:5 - last])
+    return run
+
+
+def predict_language(docs: DataFrame, models: list[LanguageModel], id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """doc_id, lang_pred and score, the share of the likeliest language in the posterior (0 to 1).
 
     A text that is null or has no letters is ``und`` with score 0, as is every text when the model
     was trained on no rows. Ties go to the language first in alphabetical order. One row per row.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = model.predict(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(names, pa.string()),
-                                              pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
-    return docs.select(id_col, text_col).mapInArrow(run, SCHEMA)
+    none = F.lit(float("-inf"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("lang_pred"),
+                       none.alias("best"), none.alias("total"), F.col(text_col).alias("text"))
+    for number, model in enumerate(models, 1):
+        last = number == len(models)
+        rows = rows.mapInArrow(_scored_by(model, last), STATE if last else f"{STATE}, text string")
+    known = F.col("lang_pred").isNotNull()
+    return rows.select("doc_id", F.coalesce("lang_pred", F.lit(UNDETERMINED)).alias("lang_pred"),
+                       F.when(known, F.exp(F.col("best") - F.col("total"))).otherwise(0.0).alias("score"))

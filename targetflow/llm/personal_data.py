@@ -12,9 +12,12 @@ All steps are built-in functions; positions are in code points, ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from targetflow.llm.arrays import let, parts, running
 from targetflow.session import ensure_checkpoint_dir
 
 # Runs are matched whole (possessively), so long runs that are no match cost no second look.
@@ -41,16 +44,16 @@ SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 def _matches(text: Column, pattern: str) -> Column:
     """Matches with their place: array of (start, end, before, value); ``before`` is the text since the last one."""
+    def places(pairs: Column) -> Column:
+        ends = running(pairs, F.lit(0), lambda end, pair: end + F.length(pair["before"]) + F.length(pair["value"]), "int")
+        return F.transform(F.arrays_zip(pairs.alias("pair"), ends.alias("end")), lambda m: F.struct(
+            (m["end"] - F.length(m["pair"]["value"])).alias("start"), m["end"].alias("end"),
+            m["pair"]["before"].alias("before"), m["pair"]["value"].alias("value")))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)).alias("before"), values.alias("value"))
-
-    def place(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["before"])
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), (start + F.length(pair["value"])).alias("end"),
-            pair["before"].alias("before"), pair["value"].alias("value"))))
+    pairs = let(values, lambda found: F.arrays_zip(
+        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("before"), found.alias("value")))
     none = F.array().cast("array<struct<start:int,end:int,before:string,value:string>>")
-    return F.when(text.rlike(pattern), F.aggregate(pairs, none, place)).otherwise(none)
+    return F.when(text.rlike(pattern), let(pairs, places)).otherwise(none)
 
 
 def _luhn(digits: Column) -> Column:
@@ -86,14 +89,28 @@ def _fixed_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
+def _with_spans(words: Column, spans: Column, describe: Callable[[Column, Column], Column], sizes: tuple[int, ...] = (4096, 64)) -> Column:
+    """``describe(word, spans)`` for every word, with only the spans near it; both lists are in order."""
+    if not sizes:
+        return F.transform(words, lambda word: describe(word, spans))
+
+    def part(own: Column) -> Column:
+        first, last = F.element_at(own, 1)["start"], F.element_at(own, -1)["end"]
+        near = let(F.struct(first.alias("first"), last.alias("last")), lambda reach: F.filter(
+            spans, lambda s: (s["end"] > reach["first"]) & (s["start"] < reach["last"])))
+        return let(near, lambda found: _with_spans(own, found, describe, sizes[1:]))
+    return F.flatten(F.transform(parts(words, sizes[0]), part))
+
+
 def _marked_words(text: Column, spans: Column) -> Column:
-    """Marked words with the text before them (at most 80 characters), without those that only continue a span."""
-    def describe(m: Column) -> Column:
-        before = F.right(F.regexp_replace(m["before"], r"\s+", " "), F.lit(80))
+    """Marked words with up to two words before them, without those that only continue a span."""
+    def describe(m: Column, near: Column) -> Column:
+        before = F.substring_index(F.regexp_replace(m["before"], r"\s+", " "), " ", -3)
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), F.lower(before).alias("before"),
-                        F.filter(spans, lambda s: (s["start"] >= m["start"]) & (s["start"] < m["end"])).alias("seeds"),
-                        F.exists(spans, lambda s: (s["start"] < m["start"]) & (s["end"] > m["start"])).alias("inside"))
-    return F.filter(F.transform(_matches(text, MARKED_WORD), describe), lambda w: (F.size(w["seeds"]) > 0) | ~w["inside"])
+                        F.filter(near, lambda s: (s["start"] >= m["start"]) & (s["start"] < m["end"])).alias("seeds"),
+                        F.exists(near, lambda s: (s["start"] < m["start"]) & (s["end"] > m["start"])).alias("inside"))
+    described = let(_matches(text, MARKED_WORD), lambda words: _with_spans(words, spans, describe))
+    return F.filter(described, lambda w: (F.size(w["seeds"]) > 0) | ~w["inside"])
 
 
 def _candidates(words: Column) -> Column:
@@ -114,18 +131,39 @@ def _candidates(words: Column) -> Column:
     return F.filter(F.flatten(F.transform(words, describe)), lambda c: (c["context"] != "") & (c["covered"] | (F.length(c["value"]) >= 6)))
 
 
+def _meet(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join on a column that is unique on the right and may be hot on the left.
+
+    The key is wrapped so that both sides are shuffled for the join, which lets Spark split a hot one.
+    """
+    wrapped = F.struct(F.col(key))
+    return left.withColumn("_key", wrapped).join(right.withColumn("_key", wrapped).drop(key), "_key").drop("_key")
+
+
 def _trusted(candidates: DataFrame) -> DataFrame:
-    """Pairs of context and value that the graph of both trusts."""
-    edges = (candidates.groupBy("context", "value").agg(F.max(F.col("known").cast("double")).alias("known")).checkpoint())
-    trust = edges.groupBy("value").agg(F.max("known").alias("trust"), F.max("known").alias("known"))
+    """Pairs of context and value that the graph of both trusts.
+
+    A context is judged by what other contexts, or a fixed form, say of its values; what it says of
+    them itself doesn't count.
+    """
+    edges = candidates.groupBy("context", "value").agg(F.max(F.col("known").cast("double")).alias("known")).checkpoint()
+    known = edges.groupBy("value").agg(F.max("known").alias("known"))
+    judged = _meet(edges.select("context", "value"), known, "value").checkpoint()
+    contexts = None
     for _ in range(ROUNDS):
-        contexts = (edges.drop("known").join(trust, "value").groupBy("context")
-                    .agg((F.sum("trust") / F.count("*")).alias("context_trust"), F.sum("known").alias("seeds"))
-                    .filter(F.col("seeds") >= LEAST_SEEDS))
-        joined = edges.join(contexts, "context", "left")
-        trust = joined.groupBy("value").agg(F.max("known").alias("known"), F.greatest(
-            F.max("known"), F.coalesce(F.max("context_trust"), F.lit(0.0))).alias("trust"))
-    return joined.filter(F.col("context_trust") >= LEAST_TRUST).select("context", "value")
+        trust = F.col("known")
+        told = judged
+        if contexts is not None:
+            said = _meet(edges.select("context", "value"), contexts, "context")
+            best = said.groupBy("value").agg(F.max(F.struct("context_trust", "context")).alias("best"))
+            others = _meet(said, best, "value").groupBy("value", "best").agg(
+                F.coalesce(F.max(F.when(F.col("context") != F.col("best.context"), F.col("context_trust"))), F.lit(0.0)).alias("second"))
+            told = judged.join(others, "value", "left")
+            outside = F.when(F.col("best.context") == F.col("context"), F.col("second")).otherwise(F.col("best.context_trust"))
+            trust = F.greatest("known", F.coalesce(outside, F.lit(0.0)))
+        contexts = (told.groupBy("context").agg(F.avg(trust).alias("context_trust"), F.sum("known").alias("seeds"))
+                    .filter(F.col("seeds") >= LEAST_SEEDS).drop("seeds").checkpoint())
+    return _meet(edges.select("context", "value"), contexts.filter(F.col("context_trust") >= LEAST_TRUST), "context").select("context", "value")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -20,8 +20,7 @@ from targetflow.llm import boosting
 
 # Labelled documents that training uses at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
-# Words on the list of harmful words at most, and the labelled documents a word needs to get there.
-LISTED_WORDS = 200
+# Labelled documents that a word needs to get on the list of harmful words, and the share of harmful ones among them.
 LISTED_DOCUMENTS = 5
 LISTED_SHARE = 0.8
 WINDOW = 5
@@ -91,9 +90,9 @@ def _list_words(sample: DataFrame) -> frozenset[bytes]:
     words = sample.select("harmful", F.explode(F.array_distinct(F.split(plain, r"[ \t\n\x0B\f\r]+"))).alias("word"))
     counts = words.filter("word <> ''").groupBy("word").agg(F.count("*").alias("n"), F.sum("harmful").alias("bad"))
     share = F.col("bad") / F.col("n")
-    top = (counts.filter((F.col("bad") >= LISTED_DOCUMENTS) & (share >= LISTED_SHARE))
-           .orderBy(F.desc("bad"), "word").limit(LISTED_WORDS).collect())
-    return frozenset(r.word.encode() for r in top)
+    # As many words as the bounded sample has.
+    found = counts.filter((F.col("bad") >= LISTED_DOCUMENTS) & (share >= LISTED_SHARE)).select("word").collect()
+    return frozenset(r.word.encode() for r in found)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id",
@@ -107,7 +106,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
                            F.coalesce(F.col("toxic").cast("int"), F.lit(0)).alias("harmful"))
              .dropna().orderBy(F.xxhash64("id"), "id").limit(rows))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
-    sample = texts.join(F.broadcast(known), "id")
+    # One row per labelled id, whatever number of rows repeat it.
+    labelled = texts.join(F.broadcast(known), "id").withColumn("text_hash", F.xxhash64("text"))
+    one = labelled.groupBy("id", "quality", "harmful").agg(F.min(F.struct("text_hash", "text")).alias("first"))
+    sample = one.select("id", "quality", "harmful", "first.text")
     listed = _list_words(sample)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,15 +143,16 @@ def measure(model: QualityModel, text: Column) -> Column:
     return run(text)
 
 
-def judge(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_col: str = "text",
+          verdict_col: str = "verdict") -> DataFrame:
     """The input with a struct ``verdict``: the measures of its text, base_failed and kept.
 
     base_failed: under 10 words, or over a fifth of them in repeated runs. kept: not that, and a
     quality of at least ``threshold``. Rows keep their columns and order; nothing is shuffled. An
-    input column named ``verdict`` is replaced.
+    input column of the name ``verdict_col`` is replaced.
     """
-    measured = docs.withColumn("verdict", measure(model, F.col(text_col)))
-    v = F.col("verdict")
+    measured = docs.withColumn(verdict_col, measure(model, F.col(text_col)))
+    v = F.col(verdict_col)
     failed = (v["n_words"] < 10) | (100 * v["n_repeat_words"] > 20 * v["n_words"])
-    return measured.withColumn("verdict", v.withField("base_failed", failed).withField(
+    return measured.withColumn(verdict_col, v.withField("base_failed", failed).withField(
         "kept", ~failed & (v["quality"] >= threshold)))

@@ -28,7 +28,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document, judged by rules learned from the labels."""
     docs = _table(spark, folder, "documents")
     model = quality_rules.train_quality(docs, _table(spark, folder, "labels"))
-    return quality_rules.judge(docs.select("doc_id", "text"), model).select("doc_id", "verdict.*")
+    return quality_rules.judge(docs.select("doc_id", "text"), model).select(
+        "doc_id", *[f"verdict.{c}" for c in quality_rules.COUNTS], "verdict.base_failed", "verdict.kept", "verdict.quality")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ def test_languages_held_out(spark):
     rows = [(i, invented(rng, lang, 12), lang) for i, lang in enumerate(rng.choices(list(SYLLABLES), [8, 1, 1], k=400))]
     table = spark.createDataFrame(rows + [(900, None, "aa"), (901, "text", None)], "doc_id long, text string, lang string")
     model = language.train(table.filter("doc_id % 4 <> 2"))
-    assert model.languages == ["aa", "bb", "cc"]
+    assert [m.languages for m in model] == [["aa", "bb", "cc"]]
     found = {r.doc_id: r for r in language.predict_language(table, model).collect()}
     held_out = [(found[i].lang_pred, lang) for i, _, lang in rows if i % 4 == 2]
     assert sum(a == b for a, b in held_out) >= 0.98 * len(held_out)
@@ -31,6 +31,22 @@ def test_languages_held_out(spark):
     assert all(0 <= r.score <= 1 for r in [*odd.values(), *found.values()])
 
 
+def test_hundreds_of_languages_are_scored_in_blocks(spark, monkeypatch):
+    """Every one of 300 made-up languages has words of its own; blocks of any size give the same result."""
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [f"l{i:03}" for i in range(300)]
+    own = {name: ["".join(rng.choices(letters, k=7)) for _ in range(3)] for name in names}
+    table = spark.createDataFrame([(i, " ".join(own[n] * 3), n) for i, n in enumerate(names)] + [(999, "..", "l001"), (998, None, "l001")],
+                                  "doc_id long, text string, lang string")
+    results = []
+    for size in (language.BLOCK_LANGUAGES, 1000):
+        monkeypatch.setattr(language, "BLOCK_LANGUAGES", size)
+        results.append({r.doc_id: (r.lang_pred, round(r.score, 6)) for r in language.predict_language(table, language.train(table)).collect()})
+    assert results[0] == results[1] and results[0].pop(999) == results[0].pop(998) == ("und", 0.0)
+    assert [results[0][i][0] for i in range(300)] == names
+
+
 def test_language_without_training_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language.train(empty)

@@ -8,6 +8,8 @@ map-side and stay small however many rows a group holds.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,3 +128,26 @@ def published_gsv_revisions(published: DataFrame) -> DataFrame:
         F.lag("snapshot").over(before).alias("previous_snapshot"),
         F.lag("gsv").over(before).alias("previous_gsv"),
     ).withColumn("gsv_change", (F.col("gsv") - F.col("previous_gsv")).cast(MONEY_SUM))
+
+
+SUBTOTAL_FIELDS = ["pillar", "product_type", "animal_species", "target_period"]
+
+
+def target_subtotals(published: DataFrame) -> DataFrame:
+    """Rows, customers, gsv and volume of every snapshot at each level of SUBTOTAL_FIELDS.
+
+    A level is a subset of the fields, named in ``level``; fields outside it are NULL, like values
+    that are NULL themselves. Rows are first summed by all fields and customer, so that only these
+    sums are repeated for the sixteen levels.
+    """
+    keys = ["snapshot", *SUBTOTAL_FIELDS]
+    finest = (published.withColumn("product_type", F.lower("product_type")).groupBy(*keys, "customer")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("gsv").cast("decimal(38,8)").alias("_gsv"),
+                   F.sum("volume").alias("_volume")))
+    levels = [[F.col(c) for c in ("snapshot", *fields)] for size in range(len(SUBTOTAL_FIELDS) + 1)
+              for fields in combinations(SUBTOTAL_FIELDS, size)]
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in SUBTOTAL_FIELDS])
+    totals = finest.groupingSets(levels, *keys).agg(
+        level.alias("level"), F.sum("_rows").alias("rows"), F.count_distinct("customer").alias("customers"),
+        F.sum("_gsv").cast("decimal(38,8)").alias("gsv"), F.sum("_volume").alias("volume"))
+    return totals.select("snapshot", "level", *SUBTOTAL_FIELDS, "rows", "customers", "gsv", "volume")

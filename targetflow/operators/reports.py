@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetflow.functions.codes import lower_in, lower_is
+from targetflow.functions.joins import broadcast_if_small
 from targetflow.functions.ranking import latest_by, positions_within
 from targetflow.operators.directory import planning_accounts
 from targetflow.operators.fiscal import label_by_day
@@ -229,3 +230,36 @@ def cycle_status(account_map: DataFrame, landing: DataFrame, published: DataFram
     return status.fillna(0, counts).fillna(False, ["submitted"]).select(
         *key, "uploaded_rows", "last_upload", "published_rows", "published_gsv", "running_runs",
         "completed_runs", "files", "submitted")
+
+
+ORDERED_STEPS = {"upload": ["sa upload", "mkt upload"], "generation": ["pdmr generate"], "submission": ["submit"]}
+
+
+def milestones_out_of_order(action_log: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Accounts and fiscal periods in which targets were generated before any upload, or submitted before a generation.
+
+    Only a generation later than the first upload counts as one that a submission may follow. An equal
+    time is not later. There is one row of first times per account and period, so these are joined to
+    the log instead of sorting it.
+    """
+    keys = ["pillar", "fiscal_period"]
+    step = None
+    for name, actions in ORDERED_STEPS.items():
+        found = lower_in("action", actions)
+        step = F.when(found, name) if step is None else step.when(found, name)
+    rows = (label_by_day(action_log, F.to_date("create_dt"), calendar, ("fiscal_period",))
+            .select(*keys, "create_dt", step.alias("step")).dropna(subset=[*keys, "step"]))
+
+    def first(rows: DataFrame, name: str, after: Column) -> DataFrame:
+        """Add the first time of a step, of those that meet a condition."""
+        times = rows.groupBy(*keys).agg(F.min(F.when((F.col("step") == name) & after, F.col("create_dt"))).alias(f"first_{name}"))
+        return rows.join(broadcast_if_small(times), keys)
+
+    timed = first(first(rows, "upload", F.lit(True)), "generation", F.col("create_dt") > F.col("first_upload"))
+
+    def early(name: str, before: str) -> Column:
+        return F.count(F.when((F.col("step") == name) & F.coalesce(F.col("create_dt") <= F.col(before), F.lit(True)), F.lit(1)))
+    return (timed.groupBy(*keys, "first_upload", "first_generation")
+            .agg(early("generation", "first_upload").alias("early_generations"),
+                 early("submission", "first_generation").alias("early_submissions"))
+            .filter((F.col("early_generations") > 0) | (F.col("early_submissions") > 0)))

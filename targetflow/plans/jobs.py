@@ -452,6 +452,11 @@ def cycle_status(spark: SparkSession, base_dir: str) -> DataFrame:
                                 t.generated_files, t.submissions)
 
 
+def milestones_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.milestones_out_of_order(t.action_log, t.fiscal_calendar)
+
+
 def user_activity_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return analytics.user_activity_by_period(t.action_log, t.fiscal_calendar)
@@ -495,6 +500,10 @@ def published_slice_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.published_slice_summary(Tables(spark, base_dir).published_targets)
 
 
+def target_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.target_subtotals(Tables(spark, base_dir).published_targets)
+
+
 def approx_target_gsv_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.approx_gsv_quantiles(Tables(spark, base_dir).published_targets)
 

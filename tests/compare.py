@@ -6,13 +6,16 @@ import datetime as dt
 import math
 import os
 from collections import Counter
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import duckdb
 
 from targetflow.sources.tables import SCHEMAS
 
 
+NINE_DIGITS = Context(prec=9, rounding=ROUND_HALF_UP)
+
+
 def data_dir(name: str) -> str:
     """A folder of test tables below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, ...)."""
     base = os.environ["TEST_DATA_DIR"]
@@ -41,7 +44,8 @@ def normalise(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("num", Decimal(f"{value:.9g}"))
+        # In two steps, so that sums added up in another order round alike where a digit 5 follows.
+        return ("num", NINE_DIGITS.create_decimal(f"{value:.13g}").normalize())
     if isinstance(value, int):
         return ("num", Decimal(value))
     if isinstance(value, dict):

@@ -30,14 +30,19 @@ from targetflow.session import ensure_checkpoint_dir
 
 LONGEST = 4
 UNKNOWN = "und"
-# Suffixes that a subtree group may hold; a group takes about 100 bytes for each.
-BUDGET = 1 << 20
+# Suffixes that a group of subtrees may hold, at about 10 bytes each.
+BUDGET = 1 << 22
+# Suffixes whose subtrees are built at once, at about 100 bytes each.
+BUILT = 1 << 19
 # The budget grows with corpora of over BUDGET * MOST_HEAVY words, to bound the list of frequent words.
 MOST_HEAVY = 1 << 20
+# Words that every task can name by number, the most frequent ones; others are sent with the suffixes.
+COMMON_WORDS = 1 << 16
 # Bits of the filter for words that are no longer rare: 8 MB, whatever the size of the vocabulary.
 FILTER_BITS = 1 << 26
-# Words a task holds before it sums and sends their suffixes.
-HELD_WORDS = 1 << 21
+# Words a task holds before it sums and sends their suffixes; with one more block, fewer than 2 ** CODE_BITS.
+HELD_WORDS = 1 << 20
+CODE_BITS = 21
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -63,13 +68,15 @@ def _blocks(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         lo = hi
 
 
-def _read_words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of words of (text, lang) rows: first byte, end, text number, fingerprint with language, piece number."""
+def _read_words(batch: pa.RecordBatch, pieces: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of words of (text, lang) rows: first byte, end, text number, fingerprint with language, piece number.
+
+    Pieces are numbered from ``pieces`` on.
+    """
     raw, offsets = text_buffers(batch.column(0))
     langs = batch.column(1).fill_null(UNKNOWN).dictionary_encode()
     salts = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little")
                       for name in langs.dictionary.to_pylist()], dtype=_U64)
-    pieces = 0
     for lo, hi in _blocks(raw, offsets):
         part = raw[lo:hi]
         cuts = offsets[np.searchsorted(offsets, lo):np.searchsorted(offsets, hi, side="right")] - lo
@@ -113,6 +120,10 @@ def _word_filter(words: DataFrame) -> np.ndarray:
     return bits
 
 
+def _sorted_keys(words: DataFrame) -> np.ndarray:
+    return np.sort(np.array([r.key for r in words.select("key").collect()], np.int64).view(_U64))
+
+
 def _is_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     if not len(sorted_keys):
         return np.zeros(keys.shape, dtype=bool)
@@ -120,96 +131,101 @@ def _is_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _packed_suffixes(keys: np.ndarray, pieces: np.ndarray, count: int, bits: np.ndarray, heavy: np.ndarray,
-                     groups: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+                     common: np.ndarray, groups: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
     """Suffixes that start at the first ``count`` words, summed and dealt to groups.
 
-    A suffix is one 64-bit number, four 16-bit codes of its words; every group gets the keys behind
-    the codes. More distinct words than codes are handled in two halves.
+    A group gets the keys of its words that aren't common and, for every suffix, the numbers of its
+    words: 0 for none, then the common words, then those of the group.
     """
     place = keys % _U64(FILTER_BITS)
     known = (bits[(place >> _U64(3)).astype(np.int64)] >> (place & _U64(7)).astype(np.uint8)) & 1 == 1
     words, codes = np.unique(keys[known], return_inverse=True)
-    if len(words) >= 1 << 16:
-        half = count // 2
-        reach = half + LONGEST - 1
-        yield from _packed_suffixes(keys[:reach], pieces[:reach], half, bits, heavy, groups)
-        yield from _packed_suffixes(keys[half:], pieces[half:], count - half, bits, heavy, groups)
-        return
-    code = np.zeros(len(keys) + LONGEST, dtype=_U64)
+    # Three codes fit one number, as a task holds fewer words than a code can count.
+    code = np.zeros(len(keys) + LONGEST, dtype=np.int64)
     code[:len(keys)][known] = codes + 1
     piece = np.append(pieces, np.full(LONGEST, -1))
-    suffix, alive = code[:count] << _U64(48), code[:count] > 0
+    columns, alive = [code[:count]], code[:count] > 0
     for depth in range(1, LONGEST):
         alive = alive & (code[depth:depth + count] > 0) & (piece[depth:depth + count] == piece[:count])
-        suffix |= np.where(alive, code[depth:depth + count], _U64(0)) << _U64(48 - 16 * depth)
-    suffix, n = np.unique(suffix[suffix & _U64(0xFFFF00000000) > 0], return_counts=True)
-    if not len(suffix):
+        columns.append(np.where(alive, code[depth:depth + count], 0))
+    first, second, third, fourth = (column[columns[1] > 0] for column in columns)
+    if not len(first):
         return
-    # The prefix ends with its first word that is not heavy.
+    triple, number = np.unique(first << 2 * CODE_BITS | second << CODE_BITS | third, return_inverse=True)
+    suffix, n = np.unique(number << CODE_BITS | fourth, return_counts=True)
+    triple, last = triple[suffix >> CODE_BITS], (1 << CODE_BITS) - 1
+    suffixes = np.stack([triple >> 2 * CODE_BITS, triple >> CODE_BITS & last, triple & last, suffix & last])
+    # A prefix has two words, and more while all of them are heavy.
     table = np.append(_U64(0), words)
     frequent = np.append(False, _is_in(heavy, words))
-    group, extend = np.zeros(len(suffix), dtype=_U64), np.ones(len(suffix), dtype=bool)
-    for depth in range(LONGEST):
-        at = ((suffix >> _U64(48 - 16 * depth)) & _U64(0xFFFF)).astype(np.int64)
-        group = np.where(extend, mix(group ^ table[at]), group)
-        extend &= frequent[at]
+    group, all_heavy = np.zeros(len(suffix), dtype=_U64), np.ones(len(suffix), dtype=bool)
+    for depth, at in enumerate(suffixes):
+        group = np.where(all_heavy | (depth < 2), mix(group ^ table[at]), group)
+        all_heavy &= frequent[at]
+    shared = np.append(0, np.where(_is_in(common, words), np.searchsorted(common, words) + 1, 0))
     group = (group % _U64(groups)).astype(np.int64)
     order = np.argsort(group, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-        local = np.ascontiguousarray(suffix[part]).view("<u2")
-        used, short = np.unique(np.append(local, 0), return_inverse=True)
-        yield int(group[part[0]]), table[used].tobytes(), short[:-1].astype("<u2").tobytes(), n[part].astype("<u4").tobytes()
+        used, short = np.unique(suffixes[:, part], return_inverse=True)
+        rare = (used > 0) & (shared[used] == 0)
+        numbers = np.where(rare, len(common) + np.cumsum(rare), shared[used])
+        yield int(group[part[0]]), table[used[rare]].tobytes(), _by_byte(numbers[short].ravel()), n[part].astype("<u4").tobytes()
+
+
+def _by_byte(codes: np.ndarray) -> bytes:
+    """First bytes of all codes, word by word, then second bytes and so on: most of them repeat and compress well."""
+    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _suffixes(docs: DataFrame, bits: np.ndarray, heavy: np.ndarray, groups: int) -> DataFrame:
+def _from_bytes(data: pa.Buffer) -> np.ndarray:
+    """The codes again, one row for each word of the suffixes."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").reshape(LONGEST, -1)
+
+
+def _suffixes(docs: DataFrame, bits: np.ndarray, heavy: np.ndarray, common: np.ndarray, groups: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, pieces = np.zeros(0, _U64), np.zeros(0, np.int64)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def send(last: bool) -> Iterator[pa.RecordBatch]:
+            nonlocal keys, pieces
+            keys = np.concatenate([keys, *[k for k, _ in held]])
+            pieces = np.concatenate([pieces, *[p for _, p in held]])
+            held.clear()
+            # Suffixes of the last words may go on in the next block.
+            count = len(keys) if last else max(0, len(keys) - LONGEST + 1)
+            rows = list(zip(*_packed_suffixes(keys, pieces, count, bits, heavy, common, groups)))
+            keys, pieces = keys[count:], pieces[count:]
+            if rows:
+                kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, kinds)], ["group", "words", "suffixes", "n"])
+        seen = 0
         for batch in batches:
-            keys, pieces = np.zeros(0, _U64), np.zeros(0, np.int64)
-            held: list[tuple[np.ndarray, np.ndarray]] = []
-
-            def send(last: bool) -> Iterator[pa.RecordBatch]:
-                nonlocal keys, pieces, held
-                keys = np.concatenate([keys, *[k for k, _ in held]])
-                pieces = np.concatenate([pieces, *[p for _, p in held]])
-                held = []
-                # Suffixes of the last words may go on in the next block.
-                count = len(keys) if last else max(0, len(keys) - LONGEST + 1)
-                rows = list(zip(*_packed_suffixes(keys, pieces, count, bits, heavy, groups)))
-                keys, pieces = keys[count:], pieces[count:]
-                if rows:
-                    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, kinds)],
-                                                     ["group", "words", "suffixes", "n"])
-            for _, _, _, block, piece in _read_words(batch):
-                held.append((block, piece))
+            for _, _, _, block, piece in _read_words(batch, seen):
+                if len(block):
+                    held.append((block, piece))
+                    seen = int(piece[-1])
                 if sum(len(k) for k, _ in held) >= HELD_WORDS:
                     yield from send(False)
-            yield from send(True)
+            seen += 1
+        yield from send(True)
     return docs.mapInArrow(run, "group long, words binary, suffixes binary, n binary")
 
 
-def _subtree_counts(least: int, heavy: np.ndarray):
+def _subtree_counts(least: int, heavy: np.ndarray, common: np.ndarray):
     """Build a group's truncated subtrees level by level; return its phrases and their leaf totals.
 
     A phrase of heavy words alone may have leaves in other groups, so it is returned whatever its total.
     """
-    def run(rows: pa.Table) -> pa.Table:
-        words, n = [], []
-        for table, suffixes, counts in zip(*[rows.column(c).to_pylist() for c in ("words", "suffixes", "n")]):
-            # The four codes of a suffix lie last word first.
-            words.append(np.frombuffer(table, _U64)[np.frombuffer(suffixes, "<u2").reshape(-1, LONGEST)[:, ::-1]])
-            n.append(np.frombuffer(counts, "<u4").astype(np.int64))
-        words, n = np.concatenate(words), np.concatenate(n)
+    def build(words: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         node = np.zeros(len(n), dtype=np.int64)
         split = np.ones(len(n), dtype=bool)
-        phrases, totals = [], []
         for depth in range(LONGEST):
             there = words[:, depth] != 0
             words, n, node, split = words[there], n[there], node[there], split[there]
             if not len(n):
                 break
-            code = np.unique(words[:, depth], return_inverse=True)[1]
-            branch = node << 32 | code
+            branch = node << 32 | np.unique(words[:, depth], return_inverse=True)[1]
             order = np.argsort(branch, kind="stable")
             words, n, branch, split = words[order], n[order], branch[order], split[order]
             firsts = np.flatnonzero(np.diff(branch, prepend=-1) != 0)
@@ -217,12 +233,29 @@ def _subtree_counts(least: int, heavy: np.ndarray):
             split &= _is_in(heavy, words[:, depth])
             stays = (total >= least) | split[firsts]
             if depth:
-                phrases += words[firsts[stays], :depth + 1].view(np.int64).tolist()
-                totals.append(total[stays])
+                yield words[firsts[stays], :depth + 1], total[stays]
             sizes = np.diff(firsts, append=len(n))
             kept = np.repeat(stays, sizes)
             node = np.repeat(np.cumsum(stays) - 1, sizes)[kept]
             words, n, split = words[kept], n[kept], split[kept]
+
+    def run(rows: pa.Table) -> pa.Table:
+        blocks = []
+        for table, suffixes, counts in zip(*[rows.column(c) for c in ("words", "suffixes", "n")]):
+            blocks.append((np.frombuffer(table.as_buffer(), _U64), suffixes.as_buffer(), np.frombuffer(counts.as_buffer(), "<u4")))
+        # Suffixes that share two words are always built together.
+        parts = ceil(sum(len(n) for _, _, n in blocks) / BUILT)
+        phrases, totals = [], []
+        for part in range(parts):
+            words, counts = [], []
+            for rare, suffixes, n in blocks:
+                table, codes = np.concatenate([np.zeros(1, _U64), common, rare]), _from_bytes(suffixes)
+                own = mix(mix(table[codes[0]]) + table[codes[1]]) % _U64(parts) == part
+                words.append(table[codes[:, own].T])
+                counts.append(n[own].astype(np.int64))
+            for found, total in build(np.concatenate(words), np.concatenate(counts)):
+                phrases += found.view(np.int64).tolist()
+                totals.append(total)
         return pa.table({"words": pa.array(phrases, pa.list_(pa.int64())),
                          "f": pa.array(np.concatenate(totals or [np.zeros(0, np.int64)]))})
     return run
@@ -237,10 +270,11 @@ def count_phrases(docs: DataFrame, words: DataFrame, least: int = 30, text_col:
     total = words.agg(F.sum("n")).first()[0] or 0
     budget = max(budget, ceil(total / MOST_HEAVY))
     usual = words.filter(F.col("n") >= least)
-    heavy = np.sort(np.array([r.key for r in usual.filter(F.col("n") > budget).select("key").collect()], np.int64).view(_U64))
+    heavy = _sorted_keys(usual.filter(F.col("n") > budget))
+    common = _sorted_keys(usual.orderBy(F.desc("n"), "key").limit(COMMON_WORDS))
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    grouped = _suffixes(rows, _word_filter(usual), heavy, max(1, ceil(total / budget))).groupBy("group")
-    found = grouped.applyInArrow(_subtree_counts(least, heavy), "words array<long>, f long")
+    grouped = _suffixes(rows, _word_filter(usual), heavy, common, max(1, ceil(total / budget))).groupBy("group")
+    found = grouped.applyInArrow(_subtree_counts(least, heavy, common), "words array<long>, f long")
     longer = found.groupBy("words").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
     return usual.select(F.array("key").alias("words"), F.col("n").alias("f")).unionByName(longer)
 

@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
+
 from targetflow.llm import collocations
 from tests.llm.texts import ODD
 
@@ -58,6 +61,25 @@ def test_phrases_equal_a_direct_count(spark):
     assert check(spark, rows, most=150, least=8) == brute_force(rows, 150, 8, 80)
 
 
+def test_subtrees_built_in_parts_equal_the_whole():
+    """Suffixes of a group, in several blocks and parts, give the counts of all of them together."""
+    rng = np.random.default_rng(6)
+    words = rng.integers(1, 6, 4000).astype(np.uint64) << np.uint64(40)
+    pieces = np.arange(len(words)) // 37
+    bits = np.full(collocations.FILTER_BITS // 8, 255, np.uint8)
+    common = np.unique(words)[1:3]
+    rows = [list(collocations._packed_suffixes(words[i:i + 1003], pieces[i:i + 1003], 1000, bits, words[:0], common, 1))[0]
+            for i in range(0, 4000, 1000)]
+    table = collocations.pa.table(list(map(list, zip(*rows))), ["group", "words", "suffixes", "n"])
+    expected = Counter(tuple(words[i:i + n].tolist()) for n in (2, 3, 4) for i in range(len(words) - n + 1)
+                       if pieces[i] == pieces[i + n - 1])
+    for built in (collocations.BUILT, 100):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(collocations, "BUILT", built)
+            found = collocations._subtree_counts(5, words[:0], common)(table).to_pylist()
+        assert {tuple(r["words"]): r["f"] for r in found} == {p: n for p, n in expected.items() if n >= 5}
+
+
 def test_subtrees_of_frequent_words_are_split(spark):
     """A budget of a few suffixes makes most words heavy, so prefixes of all lengths occur."""
     rows = made_up_rows(random.Random(4))

@@ -15,10 +15,10 @@ import datetime as dt
 import inspect
 import sys
 
-from targetflow.plans import cycle, jobs, streams
+from targetflow.plans import cycle, forecasts, jobs, streams
 from targetflow.session import build_session
 
-MODULES = (jobs, cycle, streams)
+MODULES = (jobs, cycle, streams, forecasts)
 
 
 def find_job(name: str):
@@ -29,14 +29,10 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
-def _convert(value: str, default):
-    if isinstance(default, dt.datetime):
-        return dt.datetime.fromisoformat(value)
-    if isinstance(default, dt.date):
-        return dt.date.fromisoformat(value)
-    if isinstance(default, int) and not isinstance(default, bool):
-        return int(value)
-    return value
+def _convert(value: str, kind: str):
+    """The value as its parameter's annotation asks."""
+    kinds = {"dt.datetime": dt.datetime.fromisoformat, "dt.date": dt.date.fromisoformat, "int": int}
+    return kinds.get(kind.split(" | ")[0], str)(value)
 
 
 def parse(argv: list[str]):
@@ -56,11 +52,10 @@ def parse(argv: list[str]):
     for name, raw in values.items():
         if raw is None:
             continue
-        default = params[name].default
         if name == "pillars":
             kwargs[name] = [v for v in raw.split(",") if v]
         else:
-            kwargs[name] = _convert(raw, default)
+            kwargs[name] = _convert(raw, params[name].annotation)
     return known, fn, kwargs
 
 

@@ -20,6 +20,8 @@ MONEY_SUM = "decimal(38,8)"
 # Relative standard deviation of the distinct-user estimate and rank accuracy of quantiles.
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
+# A stored sketch of users has 2 ** SKETCH_BITS registers; its relative standard error is about 1.1%.
+SKETCH_BITS = 13
 
 
 def landing_upload_inventory(landing: DataFrame) -> DataFrame:
@@ -71,6 +73,29 @@ def approx_distinct_users(action_log: DataFrame, calendar: DataFrame,
         F.approx_count_distinct("uid", rsd).alias("users"))
 
 
+def user_summaries(action_log: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per pillar and fiscal period, the number of actions and a sketch of the users behind them.
+
+    Sketches of several periods merge into one that counts a user of all of them once.
+    """
+    rows = labelled_actions(action_log.select("pillar", "uid", "create_dt"), calendar)
+    return rows.dropna(subset=["pillar", "fiscal_period"]).groupBy("pillar", "fiscal_period").agg(
+        F.count(F.lit(1)).alias("actions"), F.hll_sketch_agg("uid", F.lit(SKETCH_BITS)).alias("users"))
+
+
+def users_in_ranges(summaries: DataFrame) -> DataFrame:
+    """Actions and estimated distinct users of each pillar in every range of its periods.
+
+    Ranges with the same first period are built up period by period, so each needs one more merge.
+    """
+    first = summaries.select("pillar", F.col("fiscal_period").alias("first_period"))
+    ranges = first.join(summaries, "pillar").filter(F.col("first_period") <= F.col("fiscal_period"))
+    so_far = Window.partitionBy("pillar", "first_period").orderBy("fiscal_period")
+    return ranges.select("pillar", "first_period", F.col("fiscal_period").alias("last_period"),
+                         F.sum("actions").over(so_far).alias("actions"),
+                         F.hll_sketch_estimate(F.hll_union_agg("users").over(so_far)).alias("users"))
+
+
 def approx_gsv_quantiles(published: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     value = F.col("gsv").cast("double")
     q = F.percentile_approx(value, [0.5, 0.9], accuracy)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from targetflow.functions.codes import lower_is
@@ -138,3 +138,30 @@ def finish_runs(run_log: DataFrame, outcomes: DataFrame) -> DataFrame:
 def active_runs(run_log: DataFrame, pillar: str) -> DataFrame:
     """Running rows of one pillar, any user or snapshot."""
     return run_log.filter((F.col("pillar") == F.lit(pillar)) & lower_is("status", RUNNING))
+
+
+def with_first_outcome(runs: DataFrame) -> DataFrame:
+    """Running rows of a run log with ``outcome_dt``, the time of the first outcome at or after them.
+
+    An outcome is any other row of the same user, pillar and snapshot; NULL keys have none. Rows are
+    ordered within an hour only, and hours are linked through their first outcomes, so a key that
+    holds much of the log is spread over many tasks.
+    """
+    rows = runs.withColumns({"_start": F.coalesce(lower_is("status", RUNNING), F.lit(False)),
+                             "_hour": F.col("insert_dt").cast("string").substr(1, 13)})
+    has_key = F.lit(True)
+    for key in [*RUN_KEYS, "insert_dt"]:
+        has_key = has_key & F.col(key).isNotNull()
+    outcome = F.when(~F.col("_start"), F.col("insert_dt"))
+    hour = [*RUN_KEYS, "_hour"]
+    keyed = rows.filter(has_key)
+    # Without a frame, a window includes all rows of the same time.
+    same_hour = F.min(outcome).over(Window.partitionBy(*hour).orderBy(F.desc("insert_dt")))
+    starts = keyed.withColumn("_same_hour", same_hour).filter("_start")
+    later_hours = Window.partitionBy(*RUN_KEYS).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    later = keyed.groupBy(*hour).agg(F.min(outcome).alias("_first")).select(
+        *hour, F.min("_first").over(later_hours).alias("_later"))
+    found = starts.join(later, hour).withColumn("outcome_dt", F.coalesce("_same_hour", "_later"))
+    alone = rows.filter(~has_key & F.col("_start")).withColumn("outcome_dt", F.lit(None).cast("timestamp_ntz"))
+    columns = [*runs.columns, "outcome_dt"]
+    return found.select(*columns).unionByName(alone.select(*columns))

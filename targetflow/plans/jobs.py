@@ -10,8 +10,10 @@ written. ``as_of`` is today unless given.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,6 +163,21 @@ def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
     return conform(spark.read.schema(SCHEMAS["published_targets"]).parquet(table_dir), "published_targets")
 
 
+def published_folder(spark: SparkSession, base_dir: str, root: str) -> str:
+    """The published table that a job keeps below ``root``, laid out from the base table at its first start.
+
+    Its place is noted once it is whole, so a start that was interrupted lays it out again elsewhere.
+    """
+    note = f"{root}/published_at"
+    try:
+        return spark.read.parquet(note).first()["folder"]
+    except AnalysisException:
+        folder = f"{root}/published-{uuid.uuid4().hex}"
+    write_published(spark, Tables(spark, base_dir).published_targets, folder)
+    write_table(spark.createDataFrame([(folder,)], "folder string"), note)
+    return folder
+
+
 def publish_pillar_slice(spark: SparkSession, base_dir: str, table_dir: str, pillar: str = D.PILLAR,
                          snapshot: str = D.SNAPSHOT) -> DataFrame:
     """Promote one slice into a partitioned published table, rewriting only that partition.
@@ -467,6 +484,14 @@ def approx_distinct_users_by_pillar_period(spark: SparkSession, base_dir: str) -
     return analytics.approx_distinct_users(t.action_log, t.fiscal_calendar)
 
 
+def active_users_by_period_range(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a summary of users per pillar and period, and answer every range of periods from the summaries."""
+    t = Tables(spark, base_dir)
+    stored = write_table(analytics.user_summaries(t.action_log, t.fiscal_calendar),
+                         output_dir or fresh_folder(spark, "user_summaries"))
+    return analytics.users_in_ranges(spark.read.parquet(stored))
+
+
 # File catalogue --------------------------------------------------------------
 
 def file_tree(spark: SparkSession, base_dir: str) -> DataFrame:

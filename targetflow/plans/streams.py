@@ -10,17 +10,15 @@ jobs continuously instead and returns the running query.
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from targetflow.plans.jobs import read_published, write_published
+from targetflow.plans.jobs import published_folder, read_published
 from targetflow.session import fresh_folder
-from targetflow.sources.store import write_table
 from targetflow.sources.tables import SCHEMAS, Tables, stream_source
-from targetflow.streaming import ingest, publish, state
+from targetflow.streaming import ingest, overdue, publish, state
 
 UPLOAD_STREAMS = {"landing_targets": ingest.landing_upload_stream,
                   "product_prices": ingest.price_upload_stream,
@@ -72,26 +70,11 @@ def stream_action_log_ingest(spark: SparkSession, base_dir: str, root: str | Non
     return ingest.ingested(spark, target, ingest.ACTION_COLUMNS + ["fiscal_period"])
 
 
-def _published_folder(spark: SparkSession, base_dir: str, root: str) -> str:
-    """The published table that a stream keeps below ``root``, laid out from the base table at its first start.
-
-    Its place is noted once it is whole, so a start that was interrupted lays it out again elsewhere.
-    """
-    note = f"{root}/published_at"
-    try:
-        return spark.read.parquet(note).first()["folder"]
-    except AnalysisException:
-        folder = f"{root}/published-{uuid.uuid4().hex}"
-    write_published(spark, Tables(spark, base_dir).published_targets, folder)
-    write_table(spark.createDataFrame([(folder,)], "folder string"), note)
-    return folder
-
-
 def _run_publishing(spark: SparkSession, base_dir: str, root: str, available_now: bool
                     ) -> tuple[ingest.IngestTarget, str, StreamingQuery]:
     source, glob = stream_source(spark, base_dir, "landing_targets")
     target, t = ingest.IngestTarget.below(root, ingest.LANDING_CLUSTERING), Tables(spark, base_dir)
-    published = _published_folder(spark, base_dir, root)
+    published = published_folder(spark, base_dir, root)
     uploads = ingest.landing_upload_stream(spark, source, glob)
     return target, published, publish.run_publishing(uploads, target, published, t.product_prices, t.customer_shares, available_now)
 
@@ -102,6 +85,20 @@ def stream_publish_targets(spark: SparkSession, base_dir: str, root: str | None
     return publish.published_state(publish.stored_targets(spark, target), read_published(spark, published))
 
 
+def _run_overdue(spark: SparkSession, base_dir: str, root: str, available_now: bool,
+                 limit: dt.timedelta = overdue.LIMIT) -> StreamingQuery:
+    source, glob = stream_source(spark, base_dir, "run_log")
+    return overdue.run_overdue_reports(ingest.file_stream(spark, source, "run_log", glob), root, limit, available_now)
+
+
+def stream_overdue_runs(spark: SparkSession, base_dir: str, root: str | None = None,
+                        limit: dt.timedelta = overdue.LIMIT) -> DataFrame:
+    """Report generation runs that have no outcome within ``limit``."""
+    root = root or fresh_folder(spark, "overdue_stream")
+    _run_overdue(spark, base_dir, root, True, limit)
+    return overdue.overdue_runs(spark, root, limit)
+
+
 AGGREGATES = {
     "stream_milestone_matrix": ("action_log", state.milestone_updates),
     "stream_run_status_counts": ("run_log", state.run_status_updates),
@@ -142,7 +139,7 @@ def start_stream(spark: SparkSession, job: str, base_dir: str, root: str) -> Str
 
     ``job`` is one of the loaders (``ingest_landing_upload``, ``ingest_price_upload``,
     ``ingest_customer_shares``, ``stream_landing_uploads``, ``stream_action_log_ingest``), ``stream_publish_targets``,
-    or one of the aggregates (``stream_milestone_matrix``, ``stream_run_status_counts``,
+    ``stream_overdue_runs``, or one of the aggregates (``stream_milestone_matrix``, ``stream_run_status_counts``,
     ``stream_latest_file_per_pillar``). Stop it with ``query.stop()``; starting it
     again with the same ``root`` resumes where it stopped. The tables are then
     read with ``ingest.ingested`` or the ``state`` readers on ``root``.
@@ -155,6 +152,8 @@ def start_stream(spark: SparkSession, job: str, base_dir: str, root: str) -> Str
         return _run_actions(spark, base_dir, root, False)[1]
     if job == "stream_publish_targets":
         return _run_publishing(spark, base_dir, root, False)[2]
+    if job == "stream_overdue_runs":
+        return _run_overdue(spark, base_dir, root, False)
     if job in AGGREGATES:
         return _run_aggregate(spark, base_dir, job, root, False)[1]
     raise ValueError(f"{job} is not a stream job")

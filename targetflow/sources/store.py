@@ -90,9 +90,11 @@ def replace_slices(spark: SparkSession, rows: DataFrame, slices: DataFrame, tabl
     """Replace the partitions named by ``slices`` with ``rows``; those without rows are emptied.
 
     The columns of ``slices`` are the table's partition columns. All partitions with rows are
-    replaced by one job; an emptied one takes a small job of its own.
+    replaced by one job; one that has to be emptied takes a small job of its own. The table may
+    still be without any row.
     """
     keys = slices.columns
-    overwrite_present_partitions(spark, rows, table_dir, {}, keys)
-    for emptied in slices.join(rows, keys, "left_anti").toLocalIterator():
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table_dir)
+    held = spark.read.schema(rows.schema).parquet(table_dir)
+    for emptied in slices.join(rows, keys, "left_anti").join(held, keys, "left_semi").toLocalIterator():
         overwrite_partition(spark, rows.limit(0), table_dir, emptied.asDict())

@@ -110,10 +110,13 @@ def new_runs(starts: DataFrame, start_time: dt.datetime, first_id: int) -> DataF
         F.lit(start_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("insert_dt"))
 
 
+def next_run_id(run_log: DataFrame) -> int:
+    return (run_log.agg(F.max("run_id")).first()[0] or 0) + 1
+
+
 def start_runs(run_log: DataFrame, starts: DataFrame, start_time: dt.datetime) -> DataFrame:
     """The run log with one running row appended per start (no duplicate check)."""
-    top = run_log.agg(F.max("run_id").alias("m")).collect()[0]["m"]
-    return run_log.unionByName(new_runs(starts, start_time, (top or 0) + 1))
+    return run_log.unionByName(new_runs(starts, start_time, next_run_id(run_log)))
 
 
 def finish_runs(run_log: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetflow.functions.joins import broadcast_if_small
-from targetflow.operators import analytics, directory, fiscal, quality, reports, targets, workflow
+from targetflow.operators import analytics, directory, fiscal, quality, repair, reports, targets, workflow
 from targetflow.plans import defaults as D
 from targetflow.session import fresh_folder
 from targetflow.sources.store import (
@@ -316,6 +316,23 @@ def duplicate_landing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_rows(Tables(spark, base_dir).landing_targets.select(*TARGET_COLUMNS))
 
 
+def retire_replaced_targets(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the landing table without rows that a later upload replaced or repeated; return the counts.
+
+    Below ``output_dir``, ``landing_targets.parquet`` is the cleaned table and ``removed`` holds each
+    removed row once, with the number of its rows that were replaced and repeated. The source table
+    is not touched, so a stopped job loses nothing.
+    """
+    landing = Tables(spark, base_dir).landing_targets
+    output = output_dir or fresh_folder(spark, "retired_targets")
+    staged = write_table(repair.target_versions(landing), fresh_folder(spark, "target_versions"))
+    versions, unnamed = spark.read.parquet(staged), landing.filter(~repair.is_named())
+    write_table(versions.filter("rows > kept").select(*TARGET_COLUMNS, "replaced", "repeated"), f"{output}/removed")
+    kept = versions.filter("kept > 0").select(*TARGET_COLUMNS)
+    write_table(kept.unionByName(unnamed).sortWithinPartitions("snapshot", "pillar"), f"{output}/landing_targets.parquet")
+    return repair.retirement_summary(versions, unnamed)
+
+
 def duplicate_price_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_price_keys(Tables(spark, base_dir).product_prices)
 
@@ -357,9 +374,13 @@ def missing_submissions(spark: SparkSession, base_dir: str, as_of: dt.date | Non
 
 def start_runs(spark: SparkSession, base_dir: str, starts: DataFrame, start_time: dt.datetime,
                output_dir: str | None = None) -> DataFrame:
-    """Write the run log with one new running row per start."""
-    new = workflow.start_runs(Tables(spark, base_dir).run_log, starts, start_time)
-    return _written(spark, new, "run_log", output_dir)
+    """Add one running row per start to the run log and return the whole log.
+
+    The new rows are written to a folder of their own, ``output_dir``; existing rows are not written again.
+    """
+    log = Tables(spark, base_dir).run_log
+    new = workflow.new_runs(starts, start_time, workflow.next_run_id(log))
+    return log.unionByName(_written(spark, new, "run_log", output_dir))
 
 
 def append_started_runs(spark: SparkSession, run_log_dir: str, starts: DataFrame,
@@ -370,8 +391,7 @@ def append_started_runs(spark: SparkSession, run_log_dir: str, starts: DataFrame
     the current greatest run_id.
     """
     current = conform(spark.read.parquet(run_log_dir), "run_log")
-    top = current.agg(F.max("run_id").alias("m")).collect()[0]["m"] or 0
-    new = workflow.new_runs(starts, start_time, top + 1)
+    new = workflow.new_runs(starts, start_time, workflow.next_run_id(current))
     staged = fresh_folder(spark, "run_starts")
     write_table(new, staged)
     appended = conform(spark.read.parquet(staged), "run_log")
@@ -379,6 +399,16 @@ def append_started_runs(spark: SparkSession, run_log_dir: str, starts: DataFrame
     return appended
 
 
+def restore_submissions(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the submissions table repaired from the action log; return its rows with what changed."""
+    t = Tables(spark, base_dir)
+    staged = fresh_folder(spark, "restored_submissions")
+    write_table(repair.restored_submissions(t.submissions, t.action_log, t.fiscal_calendar), staged)
+    restored = spark.read.parquet(staged)
+    _written(spark, conform(restored, "submissions"), "submissions", output_dir)
+    return restored
+
+
 def finish_runs(spark: SparkSession, base_dir: str, outcomes: DataFrame,
                 output_dir: str | None = None) -> DataFrame:
     """Write the run log with the batch's outcomes applied to matching running rows."""

@@ -15,10 +15,10 @@ import datetime as dt
 import inspect
 import sys
 
-from targetflow.plans import cycle, forecasts, jobs, streams
+from targetflow.plans import corrections, cycle, forecasts, jobs, streams
 from targetflow.session import build_session
 
-MODULES = (jobs, cycle, streams, forecasts)
+MODULES = (jobs, cycle, streams, forecasts, corrections)
 
 
 def find_job(name: str):
@@ -30,8 +30,9 @@ def find_job(name: str):
 
 
 def _convert(value: str, kind: str):
-    """The value as its parameter's annotation asks."""
-    kinds = {"dt.datetime": dt.datetime.fromisoformat, "dt.date": dt.date.fromisoformat, "int": int}
+    """The value as its parameter's annotation asks; a length of time is given in hours."""
+    kinds = {"dt.datetime": dt.datetime.fromisoformat, "dt.date": dt.date.fromisoformat, "int": int,
+             "dt.timedelta": lambda hours: dt.timedelta(hours=float(hours))}
     return kinds.get(kind.split(" | ")[0], str)(value)
 
 

@@ -15,6 +15,9 @@ def test_parameters_take_their_types(small_dir):
     assert kwargs == {"k": 3}
     _, _, kwargs = cli.parse(["generate_forecast_files", small_dir, "--uid", "7", "--time", "2026-06-01T10:00:00"])
     assert kwargs == {"uid": "7", "time": dt.datetime(2026, 6, 1, 10)}
+    _, _, kwargs = cli.parse(["stream_overdue_runs", small_dir, "--limit", "1.5"])
+    assert kwargs == {"limit": dt.timedelta(minutes=90)}
+    assert cli.parse(["republish_corrections", small_dir])[1] is cli.corrections.republish_corrections
 
 
 def test_run_job_to_folder(spark, small_dir, scratch):

@@ -24,9 +24,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from targetflow.functions.joins import broadcast_if_small
 from targetflow.llm.graph import connected_components
 from targetflow.llm.words import hash_words, mix, windows
 from targetflow.session import ensure_checkpoint_dir
@@ -38,7 +40,9 @@ BLOCK = 1024
 BANDWIDTH = 1 << 32
 # Sets that walk down a trie together at most, and cells of the table of their n-grams.
 WALKERS = 512
-WALKER_CELLS = 1 << 26
+WALKER_CELLS = 1 << 24
+# Sets times n-grams of the longest, for small groups that share a trie.
+TRIE_CELLS = 1 << 21
 # Ways to deal a set into parts before its empty parts count as parts too.
 DEALS = 4
 # N-grams are counted in so many buckets. A bucket is frequent if its count reaches one for so many
@@ -48,6 +52,10 @@ FREQUENT_SHARE = 500
 LEAST_COUNT = 8
 # N-grams of the corpus for each task that compares signatures; there are somewhat fewer signatures.
 TASK_GRAMS = 1 << 20
+# Signatures that a task sends at once, and the bytes sent of each. Different parts that agree in these only
+# join two families.
+PORTION = 1 << 19
+SIGNATURE_BYTES = 5
 
 
 class Parts:
@@ -172,37 +180,49 @@ def _summaries(size: int):
 
 
 def _part_rows(size: int, percent: int, frequent: np.ndarray, tasks: int):
-    """Signatures for each task, listed by set. Of the sets of a batch with the same part one is
-    listed, and the others are linked to it here (arrays a and b)."""
+    """Signatures for each task, in few bytes: there are about half as many of them as words.
+
+    The sets of a portion of texts are numbered, and a signature goes with two bytes of its set's number
+    and SIGNATURE_BYTES of its own. Of the sets of a portion with the same part one is sent, and the others
+    are linked to it here (arrays a and b). The first row of a portion lists its sets, from number ``start``."""
+    def rows(start: int, ids: np.ndarray, owner: np.ndarray, signatures: np.ndarray) -> pa.RecordBatch:
+        sets, number = np.unique(ids, return_inverse=True)
+        signatures, number, links = _link_equal(signatures, number[owner])
+        task, high = (signatures % _U64(tasks)).astype(np.int32), number >> 16
+        order = np.lexsort((number, high, task))
+        signatures, number, task, high = signatures[order], number[order], task[order], high[order]
+        row = np.flatnonzero(np.concatenate([[True], (task[1:] != task[:-1]) | (high[1:] != high[:-1])]))
+        short = np.ascontiguousarray(signatures.view(np.uint8).reshape(-1, 8)[:, 8 - SIGNATURE_BYTES:])
+
+        def binaries(values: np.ndarray, width: int) -> pa.Array:
+            ends = np.append(row, len(number)).astype(np.int32) * width
+            return pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+
+        def with_first(values: np.ndarray) -> pa.Array:
+            ends = np.full(len(row) + 1, len(values), dtype=np.int32)
+            ends[0] = 0
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        return pa.RecordBatch.from_arrays([
+            pa.array(task[row]), pa.array(start + (high[row] << 16)), binaries(number.astype(np.uint16), 2),
+            binaries(short, SIGNATURE_BYTES), with_first(sets), with_first(start + links[0]), with_first(start + links[1])],
+            ["task", "start", "numbers", "signatures", "sets", "a", "b"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = TaskContext.get().partitionId() << 40
+        ids, owners, found, texts, waiting = [], [], [], 0, 0
         for batch in batches:
-            found, ids = [], []
             for _, sizes, grams in gram_sets(batch.column(0), size):
                 owner, signature = Parts(percent, int(sizes.max(initial=1)), frequent).signatures(grams, sizes)
+                ids.append(_set_ids(sizes, grams))
+                owners.append(owner + texts)
                 found.append(signature)
-                ids.append(_set_ids(sizes, grams)[owner])
-            if not found:
-                continue
-            signatures, ids = np.concatenate(found), np.concatenate(ids)
-            signatures, ids, links = _link_equal(signatures, ids)
-            task = (signatures % _U64(tasks)).astype(np.int32)
-            order = np.lexsort((ids, task))
-            signatures, ids, task = signatures[order], ids[order], task[order]
-            # One entry per task and set, one row per task.
-            entry = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (task[1:] != task[:-1])])[:len(ids)])
-            row = np.flatnonzero(np.concatenate([[True], task[entry][1:] != task[entry][:-1]])[:len(entry)])
-            if not len(row):
-                continue
-
-            def lists(starts: np.ndarray, values: np.ndarray) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
-            # Links go with the first row.
-            ends = np.full(len(row), links.shape[1])
-            ends[0] = 0
-            yield pa.RecordBatch.from_arrays([
-                pa.array(task[entry[row]]), lists(row, ids[entry]), lists(row, np.diff(np.append(entry, len(ids))).astype(np.int32)),
-                lists(entry[row], signatures.view(np.int64)), lists(ends, links[0]), lists(ends, links[1])],
-                ["task", "sets", "counts", "signatures", "a", "b"])
+                texts, waiting = texts + len(sizes), waiting + len(signature)
+                if waiting >= PORTION:
+                    yield rows(start, *map(np.concatenate, (ids, owners, found)))
+                    start += texts
+                    ids, owners, found, texts, waiting = [], [], [], 0, 0
+        if waiting:
+            yield rows(start, *map(np.concatenate, (ids, owners, found)))
     return run
 
 
@@ -218,14 +238,23 @@ def _link_equal(signatures: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _link_equal_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) of every set to the smallest one with the same signature, from all rows of one task."""
-    signatures, ids = [np.zeros(0, dtype=_U64)], [np.zeros(0, dtype=np.int64)]
+    """From all rows of one task, links (a, b) of every numbered set to the smallest one with the same
+    signature, and the set_id of every number a."""
+    names = ["a", "b", "set_id"]
+    signatures, numbers = [np.zeros(0, dtype=_U64)], [np.zeros(0, dtype=np.int64)]
     for batch in batches:
-        signatures.append(batch.column("signatures").flatten().to_numpy().view(_U64))
-        ids.append(np.repeat(batch.column("sets").flatten().to_numpy(), batch.column("counts").flatten().to_numpy()))
-        yield pa.RecordBatch.from_arrays([batch.column("a").flatten(), batch.column("b").flatten()], ["a", "b"])
-    links = _link_equal(np.concatenate(signatures), np.concatenate(ids))[2]
-    yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
+        for start, number, short, sets in zip(*(batch.column(n) for n in ("start", "numbers", "signatures", "sets"))):
+            start, number = start.as_py(), np.frombuffer(number.as_py(), dtype=np.uint16)
+            whole = np.zeros((len(number), 8), dtype=np.uint8)
+            whole[:, 8 - SIGNATURE_BYTES:] = np.frombuffer(short.as_py(), dtype=np.uint8).reshape(-1, SIGNATURE_BYTES)
+            signatures.append(whole.view(_U64)[:, 0])
+            numbers.append(start + number.astype(np.int64))
+            if len(sets):
+                yield pa.RecordBatch.from_arrays([pa.array(start + np.arange(len(sets))), pa.nulls(len(sets), pa.int64()), sets.values], names)
+        a = batch.column("a").flatten()
+        yield pa.RecordBatch.from_arrays([a, batch.column("b").flatten(), pa.nulls(len(a), pa.int64())], names)
+    links = _link_equal(np.concatenate(signatures), np.concatenate(numbers))[2]
+    yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1]), pa.nulls(links.shape[1], pa.int64())], names)
 
 
 def trie_join(sets: list[np.ndarray], percent: int, tree: np.ndarray | None = None,
@@ -250,15 +279,22 @@ def trie_join(sets: list[np.ndarray], percent: int, tree: np.ndarray | None = No
     depth = int(lengths.max(initial=0))
     if not depth:
         return np.zeros(0, dtype=int), np.zeros(0, dtype=int)
-    order = np.lexsort((rank, owner))
-    path = np.full((len(sets), depth), -1, dtype=np.int32)
-    path[owner[order], np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = rank[order]
+    ranks = rank[np.lexsort((rank, owner))]
     # Sorted paths list the trie depth first; a node is a stretch of sets with the same beginning.
-    row = np.lexsort([*path.T[::-1], tree])
-    path, lengths, sizes, tree = path[row], lengths[row], sizes[row], tree[row]
+    # Big-endian bytes sort as the ranks do, and only one table is as wide as the longest path.
+    ends = np.cumsum(lengths)
+    raw, trees = ranks.astype(">u4").tobytes(), tree.tolist()
+    keys = [(t, raw[4 * (end - length):4 * end]) for t, end, length in zip(trees, ends.tolist(), lengths.tolist())]
+    row = np.array(sorted(range(len(sets)), key=keys.__getitem__))
+    del keys, raw
+    starts, lengths, sizes, tree = (ends - lengths)[row], lengths[row], sizes[row], tree[row]
     side = None if side is None else side[row]
+    path = np.full((len(sets), depth), -1, dtype=np.int32)
+    who, at = _expand(starts, lengths)
+    path[who, at - starts[who]] = ranks[at]
     fresh = np.ones(path.shape, dtype=bool)
-    fresh[1:] = np.logical_or.accumulate(path[1:] != path[:-1], axis=1)
+    for i in range(1, len(path)):
+        np.logical_or.accumulate(path[i] != path[i - 1], out=fresh[i])
     left, right = [], []
     step = min(WALKERS, max(1, WALKER_CELLS // width))
     for low in range(0, len(sets), step):
@@ -362,11 +398,13 @@ def _join_blocks(size: int, percent: int):
         waiting, sets, longest = [], 0, 0
         for (_, low, high), group in groupby(rows(), key=lambda r: r[0][:3]):
             distinct = {values[4]: (*values[3:], grams) for values, grams in group}  # repeated rows count once
-            waiting.append((low == high, list(distinct.values())))
-            sets, longest = sets + len(distinct), max(longest, *(len(m[-1]) for m in distinct.values()))
-            if sets >= BLOCK or sets * longest >= WALKER_CELLS // 8:
+            # A trie is as wide as its longest set, so a long one does not join many that wait.
+            width = max(len(m[-1]) for m in distinct.values())
+            if waiting and (sets + len(distinct) > BLOCK or (sets + len(distinct)) * max(longest, width) > TRIE_CELLS):
                 yield join(waiting)
                 waiting, sets, longest = [], 0, 0
+            waiting.append((low == high, list(distinct.values())))
+            sets, longest = sets + len(distinct), max(longest, width)
         if waiting:
             yield join(waiting)
     return run
@@ -399,18 +437,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"),
         F.floor(F.log(F.min("n_shingles")) / (math.log(100 / percent) + 1e-6)).alias("band"))
 
-    # Each batch of texts sends a signature once, so even a part that most sets share stays small.
+    # Each portion of texts sends a signature once, so even a part that most sets share stays small.
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total.grams // TASK_GRAMS)
     parts = texts.select("text").mapInArrow(
         _part_rows(size, percent, frequent, tasks),
-        "task int, sets array<long>, counts array<int>, signatures array<long>, a array<long>, b array<long>")
-    links = parts.repartitionById(tasks, "task").mapInArrow(_link_equal_parts, "a long, b long")
-    families = connected_components(links)
-    families = families.select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+        "task int, start long, numbers binary, signatures binary, sets array<long>, a array<long>, b array<long>")
+    # Numbers hold for one run over the texts, so links and numbers are written together.
+    numbered = parts.repartitionById(tasks, "task").mapInArrow(_link_equal_parts, "a long, b long, set_id long").checkpoint()
+    families = connected_components(numbered.filter("set_id is null").select("a", "b"))
+    families = (families.join(numbered.filter("set_id is not null").select(F.col("a").alias("node"), "set_id"), "node")
+                .select("set_id", F.col("component").alias("family")).distinct())
 
     # Members of a family are dealt into blocks; every two blocks, and every block alone, meet once. Large
     # families are first divided into bands by set size: linked sets lie in the same band or in neighbouring ones.
-    large = families.groupBy("family").agg((F.count("*") > block).alias("large"))
+    large = (families.groupBy("family").agg(F.count("*").alias("sets")).filter("sets > 1")
+             .select("family", (F.col("sets") > block).alias("large")))
     members = (families.join(large, "family").join(sets, "set_id")
                .withColumn("band", F.when(F.col("large"), F.col("band")).otherwise(0)))
     blocks = (members.groupBy("family", "band").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -420,8 +461,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         F.sequence(F.lit(0), F.col("blocks")[b] - 1), lambda i: b * BANDWIDTH + i)))
     members = members.join(blocks, "family").select(
         "row_key", "family", "set_id", "copies", others.alias("others"),
-        (F.col("band") * BANDWIDTH + F.pmod(F.xxhash64("set_id"), F.col("blocks")[F.col("band")])).alias("block"))
-    fetched = (texts.select("text", "row_key").join(members, "row_key").withColumn("other", F.explode("others")).drop("others")
+        (F.col("band") * BANDWIDTH + F.pmod(F.xxhash64("set_id"), F.col("blocks")[F.col("band")])).alias("block")).checkpoint()
+    # Most texts are in no family; they are left out before the others are shuffled.
+    wanted = texts.select("text", "row_key").join(broadcast_if_small(members.select("row_key")), "row_key", "left_semi")
+    fetched = (wanted.join(members, "row_key").withColumn("other", F.explode("others")).drop("others")
                .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
     links = (fetched.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
              .mapInArrow(_join_blocks(size, percent), "a long, b long, links long").checkpoint())

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from targetflow.llm.ngram_join import near_duplicates, trie_join
+from targetflow.llm.ngram_join import BUCKETS, SIGNATURE_BYTES, _part_rows, near_duplicates, trie_join
 
 from .texts import ODD, documents, edited, words
 
@@ -76,3 +76,15 @@ def test_line_that_all_texts_share(spark):
         texts += [" ".join(line + edited(rng, base, rng.randrange(0, 1 + len(base) // 20))) for _ in range(4)]
     found = near_duplicates(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == brute_force(texts, 5, 80)
+
+
+def test_signatures_take_few_bytes_however_many_tasks(spark):
+    rng = random.Random(3)
+    texts = spark.createDataFrame([(" ".join(words(rng, 300)),) for _ in range(200)], "text string").coalesce(1)
+    schema = "task int, start long, numbers binary, signatures binary, sets array<long>, a array<long>, b array<long>"
+    rows = texts.mapInArrow(_part_rows(5, 80, np.zeros(BUCKETS, dtype=bool), 50), schema).collect()
+    assert len({r.task for r in rows}) == 50
+    assert sum(len(r.sets) for r in rows) == 200
+    signatures = sum(len(r.signatures) for r in rows) // SIGNATURE_BYTES
+    assert signatures > 200 * 100
+    assert sum(len(r.numbers) for r in rows) == 2 * signatures

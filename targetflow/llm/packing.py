@@ -7,7 +7,8 @@ removes the bins that hold the same documents, and best-fits the documents displ
 Documents are dealt into blocks of a few thousand. Several islands, each a task of its own, evolve
 packings of the same block; between epochs every island receives the best packing of its neighbour.
 Blocks are independent, so the work grows with the number of documents and no task sees more than
-one block.
+one block. The search gathers a block's free room in few bins; the emptiest bin of every block is
+then opened, and the documents of these are packed together in the same way.
 """
 
 from __future__ import annotations
@@ -30,9 +31,11 @@ BLOCK = 4096
 ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
-GENERATIONS = 6
+GENERATIONS = 16
 # Share of a packing's bins, the fullest, from which crossover draws.
 GOOD_SHARE = 0.5
+# How often the emptiest bins of all blocks are packed together at most.
+LEVELS = 8
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 STATE_SCHEMA = "block long, island int, item long, length long, bin int, bins int"
 
@@ -107,23 +110,24 @@ def crossover(a: Bins, b: Bins, lengths: list[int], size: int, rng: random.Rando
 
 
 def evolve(lengths: list[int], size: int, elites: list[Bins], seed: int) -> Bins:
-    """The best packing found; the search ends early once no packing can have fewer bins."""
-    least, rng = ceil(sum(lengths) / size), random.Random(seed)
+    """The packing with the fewest bins found, and of these the one with its free room in the fewest.
+
+    The search ends early only once all bins but one are full, as no packing is better.
+    """
+    full, last = divmod(sum(lengths), size)
+    perfect, rng = (full + (last > 0), -full * size ** 2 - last ** 2), random.Random(seed)
 
     def cost(bins: Bins) -> tuple[int, int]:
         return len(bins), -sum(sum(lengths[i] for i in m) ** 2 for m in bins)
 
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     population = [e for e in elites if e] or [best_fit(order, lengths, size, [])]
-    best = min(population, key=len)
-    if len(best) <= least:
-        return best
     while len(population) < POPULATION:
         noisy = sorted(order, key=lambda i: -lengths[i] * rng.uniform(0.8, 1.2))
         population.append(best_fit(noisy, lengths, size, []))
     population.sort(key=cost)
     for _ in range(GENERATIONS):
-        if len(population[0]) <= least:
+        if cost(population[0]) == perfect:
             break
         a, b = rng.sample(population, 2)
         population.append(crossover(a, b, lengths, size, rng))
@@ -165,8 +169,15 @@ def pack(pieces: DataFrame, size: int = 1024, block: int = BLOCK) -> DataFrame:
     pieces = pieces.withColumn("item", F.monotonically_increasing_id()).checkpoint()
     full = pieces.filter(F.col("length") >= size).withColumns({"sequence_id": F.col("item") * 2 + 1, "offset": F.lit(0).cast("long")})
     rest = pieces.filter(F.col("length") < size)
-    blocks = max(1, ceil(rest.count() / block))
-    items = rest.select("item", "length", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
+    packed = rest.join(_place(rest.select("item", "length"), size, block), "item").unionByName(full)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def _place(items: DataFrame, size: int, block: int, level: int = 0) -> DataFrame:
+    """item, sequence_id and offset of every item; ``level`` counts how often bins were opened before."""
+    count = items.count()
+    blocks = max(1, ceil(count / block))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
     none = F.lit(-1)
     state = items.withColumns({"island": F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))), "own": none, "guest": none})
     for epoch in range(EPOCHS):
@@ -177,15 +188,20 @@ def pack(pieces: DataFrame, size: int = 1024, block: int = BLOCK) -> DataFrame:
         state = state.groupBy("block", "island").applyInPandas(_epoch(size, epoch), STATE_SCHEMA).checkpoint()
     best = state.groupBy("block").agg(F.min(F.struct("bins", "island")).alias("best"))
     chosen = (state.join(best.select("block", F.col("best.island").alias("island")), ["block", "island"], "left_semi")
-              .groupBy("block").applyInPandas(_offsets(blocks), "item long, sequence_id long, offset long"))
-    packed = rest.join(chosen, "item").unionByName(full)
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+              .groupBy("block").applyInPandas(_offsets(blocks, level), "item long, length long, sequence_id long, offset long, opened boolean"))
+    if blocks == 1 or level == LEVELS - 1:
+        return chosen.select("item", "sequence_id", "offset")
+    chosen = chosen.checkpoint()
+    again = _place(chosen.filter("opened").select("item", "length"), size, block, level + 1)
+    return chosen.filter("NOT opened").select("item", "sequence_id", "offset").unionByName(again)
 
 
-def _offsets(blocks: int):
+def _offsets(blocks: int, level: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["bin", "item"], ignore_index=True)
         offset = rows.groupby("bin")["length"].cumsum() - rows["length"]
         number = rows["bin"].astype("int64") * blocks + rows["block"]
-        return pd.DataFrame({"item": rows["item"], "sequence_id": number * 2, "offset": offset})
+        filled = rows.groupby("bin")["length"].sum()
+        return pd.DataFrame({"item": rows["item"], "length": rows["length"], "sequence_id": (number * LEVELS + level) * 2,
+                             "offset": offset, "opened": rows["bin"] == filled.idxmin()})
     return run

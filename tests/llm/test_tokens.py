@@ -118,3 +118,11 @@ def test_crossover_keeps_every_document():
     child = packing.crossover(first, second, lengths, 1024, rng)
     assert sorted(i for b in child for i in b) == list(range(300))
     assert max(sum(lengths[i] for i in b) for b in child) <= 1024
+
+
+def test_emptiest_sequences_of_all_blocks_are_packed_together(spark):
+    # Each block of about 40 pieces of 100 tokens leaves room; only one sequence of all may stay open.
+    pieces = spark.range(400).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", "100L AS length", "id AS ids_crc32")
+    placed = packing.pack(pieces, size=1000, block=40).collect()
+    assert len(placed) == 400 and len({r.sequence_id for r in placed}) == 40
+    assert len({(r.sequence_id, r.offset) for r in placed}) == 400

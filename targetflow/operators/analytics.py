@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from targetflow.functions.ranking import latest_by
+from targetflow.functions.spread import spread
 from targetflow.operators.fiscal import label_by_day
 
 MONEY_SUM = "decimal(38,8)"
@@ -155,6 +156,8 @@ def published_gsv_revisions(published: DataFrame) -> DataFrame:
     ).withColumn("gsv_change", (F.col("gsv") - F.col("previous_gsv")).cast(MONEY_SUM))
 
 
+# Published rows a task; it holds up to sixteen sums for each.
+SUBTOTAL_ROWS = 100_000
 SUBTOTAL_FIELDS = ["pillar", "product_type", "animal_species", "target_period"]
 
 
@@ -162,17 +165,21 @@ def target_subtotals(published: DataFrame) -> DataFrame:
     """Rows, customers, gsv and volume of every snapshot at each level of SUBTOTAL_FIELDS.
 
     A level is a subset of the fields, named in ``level``; fields outside it are NULL, like values
-    that are NULL themselves. Rows are first summed by all fields and customer, so that only these
-    sums are repeated for the sixteen levels.
+    that are NULL themselves. All rows of a customer in a snapshot meet in one task, which sums them by
+    all fields, repeats these sums for the sixteen levels and adds them up, so that customers are
+    counted without another shuffle.
     """
-    keys = ["snapshot", *SUBTOTAL_FIELDS]
-    finest = (published.withColumn("product_type", F.lower("product_type")).groupBy(*keys, "customer")
-              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("gsv").cast("decimal(38,8)").alias("_gsv"),
-                   F.sum("volume").alias("_volume")))
-    levels = [[F.col(c) for c in ("snapshot", *fields)] for size in range(len(SUBTOTAL_FIELDS) + 1)
-              for fields in combinations(SUBTOTAL_FIELDS, size)]
-    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in SUBTOTAL_FIELDS])
-    totals = finest.groupingSets(levels, *keys).agg(
-        level.alias("level"), F.sum("_rows").alias("rows"), F.count_distinct("customer").alias("customers"),
-        F.sum("_gsv").cast("decimal(38,8)").alias("gsv"), F.sum("_volume").alias("volume"))
-    return totals.select("snapshot", "level", *SUBTOTAL_FIELDS, "rows", "customers", "gsv", "volume")
+    keys = ["snapshot", "customer"]
+    rows = published.select(*keys, *SUBTOTAL_FIELDS, "gsv", "volume").withColumn("product_type", F.lower("product_type"))
+
+    def sums(df: DataFrame, *by: str) -> DataFrame:
+        return df.groupBy(*by).agg(F.sum("rows").alias("rows"), F.sum("gsv").cast(MONEY_SUM).alias("gsv"), F.sum("volume").alias("volume"))
+    finest = sums(spread(rows.withColumn("rows", F.lit(1)), *keys, rows=published.count(), rows_per_task=SUBTOTAL_ROWS),
+                  *keys, *SUBTOTAL_FIELDS)
+    levels = [",".join(fields) for size in range(len(SUBTOTAL_FIELDS) + 1) for fields in combinations(SUBTOTAL_FIELDS, size)]
+    repeated = finest.withColumn("level", F.explode(F.array(*map(F.lit, levels)))).withColumns(
+        {c: F.when(F.array_contains(F.split("level", ","), c), F.col(c)) for c in SUBTOTAL_FIELDS})
+    by_customer = sums(repeated, *keys, "level", *SUBTOTAL_FIELDS)
+    return by_customer.groupBy("snapshot", "level", *SUBTOTAL_FIELDS).agg(
+        F.sum("rows").alias("rows"), F.count("customer").alias("customers"),
+        F.sum("gsv").cast(MONEY_SUM).alias("gsv"), F.sum("volume").alias("volume"))

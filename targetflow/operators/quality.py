@@ -17,6 +17,7 @@ from targetflow.functions.codes import (
     SHARE_PERIOD_PATTERN, PERIOD_PATTERN, is_period_code, lower_in, lower_is, share_period_code,
 )
 from targetflow.functions.joins import broadcast_if_small
+from targetflow.functions.spread import spread
 from targetflow.operators.fiscal import label_by_day
 from targetflow.operators.targets import (
     PASSTHROUGH_TYPES, PRICE_KEYS, PRICED_TYPES, SHARED_CUSTOMER, SPLIT_PILLAR, is_future,
@@ -82,8 +83,13 @@ def with_reason(df: DataFrame, reason: Column, name: str = "reject_reason") -> D
 
 
 def duplicate_rows(df: DataFrame, name: str = "copies") -> DataFrame:
-    """Groups of rows identical in every column (NULL equal to NULL) that occur twice or more."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+    """Groups of rows identical in every column (NULL equal to NULL) that occur twice or more.
+
+    Hardly any rows are equal, so a task holds nearly all of its rows; their number is bounded.
+    """
+    # Grouping normalises fractions first, so a deal by them would be shuffled again.
+    keys = [c for c, kind in df.dtypes if kind not in ("double", "float")]
+    return (spread(df, *keys, rows=df.count()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
             .filter(F.col(name) > 1))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from targetflow.functions.spread import ROWS_PER_TASK, spread
 from targetflow.operators.fiscal import label_by_day
 from targetflow.operators.quality import landing_reject_reason, price_reject_reason, share_reject_reason
 from targetflow.session import fresh_folder
@@ -37,9 +38,9 @@ class IngestTarget:
     ``cluster_by`` sorts each task's accepted rows by key columns before they
     are written. Every Parquet row group then spans few key values, so a
     reader's filter on those keys (pushed to the scan) skips the other row
-    groups by their min/max statistics. Sorting within tasks needs no shuffle
-    and adds no files, unlike partition folders, which would make each task
-    write one small file per key it meets.
+    groups by their min/max statistics. Sorting within tasks adds few files,
+    unlike partition folders, which would make each task write one small file
+    per key it meets. Only large batches are shuffled, into tasks of bounded size.
     """
 
     accepted_dir: str
@@ -91,6 +92,10 @@ def write_batch(batch: DataFrame, batch_id: int, target: IngestTarget) -> None:
     """
     accepted = batch.filter(F.col(REASON).isNull()).drop(REASON)
     if target.cluster_by:
+        # A task of a large file would sort millions of rows at once.
+        rows = batch.count()
+        if rows > ROWS_PER_TASK:
+            accepted = spread(accepted, *accepted.columns, rows=rows)
         accepted = accepted.sortWithinPartitions(*target.cluster_by)
     folder = batch_folder(batch.sparkSession, batch_id, target)
     accepted.write.mode("overwrite").parquet(f"{target.accepted_dir}/{folder}")

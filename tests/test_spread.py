@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from targetflow.functions import spread as spreading
 from targetflow.operators import analytics, quality
+from targetflow.streaming import ingest
 
 from .rows import frame, target
 
@@ -31,3 +32,12 @@ def test_subtotals_and_duplicates_are_dealt_by_their_rows(spark, monkeypatch):
     assert len(totals) == 16 and {(r["rows"], r.customers, r.gsv) for r in totals} == {(4000, 2000, 400000)}
     found = quality.duplicate_rows(published).agg(F.count("*"), F.min("copies"), F.max("copies")).first()
     assert tuple(found) == (2000, 2, 2) and counts == [4000, 4000]
+
+
+def test_large_upload_is_sorted_in_several_tasks(spark, scratch, monkeypatch):
+    many_targets(spark, "landing_targets", 2000).coalesce(1).write.parquet(f"{scratch}/new")
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(ingest, "spread", lambda df, *keys, rows: spreading.spread(df, *keys, rows=rows, rows_per_task=500))
+    target_dirs = ingest.IngestTarget.below(f"{scratch}/table", ingest.LANDING_CLUSTERING)
+    loaded = ingest.load_table_files(spark, f"{scratch}/new", "landing_targets", target=target_dirs)
+    assert loaded.count() == 4000 and len(loaded.inputFiles()) > 4

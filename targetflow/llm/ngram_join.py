@@ -34,15 +34,17 @@ from targetflow.llm.words import hash_words, mix, windows
 from targetflow.session import ensure_checkpoint_dir
 
 _U64 = np.uint64
-# Sets of a family that one trie holds.
+# Sets of a family that one block holds, and n-grams of all of them.
 BLOCK = 1024
+BLOCK_GRAMS = 1 << 22
 # Most blocks of a band, for numbering the blocks of a family.
 BANDWIDTH = 1 << 32
-# Sets that walk down a trie together at most, and cells of the table of their n-grams.
+# Sets that walk down a trie together at most, cells of the table of their n-grams, and places where they may stand.
 WALKERS = 512
-WALKER_CELLS = 1 << 24
-# Sets times n-grams of the longest, for small groups that share a trie.
-TRIE_CELLS = 1 << 21
+WALKER_CELLS = 1 << 23
+WALKER_PLACES = 1 << 18
+# Sets times n-grams of the longest, for the sets of one trie. A task takes about 100 bytes for each.
+TRIE_CELLS = 1 << 20
 # Ways to deal a set into parts before its empty parts count as parts too.
 DEALS = 4
 # N-grams are counted in so many buckets. A bucket is frequent if its count reaches one for so many
@@ -296,7 +298,7 @@ def trie_join(sets: list[np.ndarray], percent: int, tree: np.ndarray | None = No
     for i in range(1, len(path)):
         np.logical_or.accumulate(path[i] != path[i - 1], out=fresh[i])
     left, right = [], []
-    step = min(WALKERS, max(1, WALKER_CELLS // width))
+    step = min(WALKERS, max(1, WALKER_CELLS // width), max(1, WALKER_PLACES // len(sets)))
     for low in range(0, len(sets), step):
         high = min(low + step, len(sets))
         has = np.zeros((high - low, width), dtype=np.int8)
@@ -308,6 +310,39 @@ def trie_join(sets: list[np.ndarray], percent: int, tree: np.ndarray | None = No
     return row[np.concatenate(left)], row[np.concatenate(right)]
 
 
+def join_in_portions(sets: list[np.ndarray], percent: int, block: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``trie_join`` for sets that are too many and too long for one trie.
+
+    Sets of like size form portions, and every two portions that can link meet in a trie of their own.
+    Sets of the same ``block`` are not compared, if blocks are given.
+    """
+    sizes = np.array([len(s) for s in sets])
+    blocks = np.zeros(len(sets), dtype=np.int64) if block is None else block
+    order = np.lexsort((sizes, blocks))
+    # Sets of a portion could link by their sizes. So the longest set of two portions that meet is at most
+    # (100 / percent) ** 2 times as long as that of either, and half a trie less that factor holds a portion.
+    most = TRIE_CELLS * percent ** 2 // 20_000
+    portions, begin = [], 0
+    for end in range(1, len(order) + 1):
+        if (end == len(order) or blocks[order[end]] != blocks[order[begin]]
+                or (end + 1 - begin) * sizes[order[end]] > most
+                or 100 * sizes[order[begin]] < percent * sizes[order[end]]):
+            portions.append(order[begin:end])
+            begin = end
+    left, right = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for i, one in enumerate(portions):
+        for other in portions[i:]:
+            if block is not None and blocks[one[0]] == blocks[other[0]]:
+                continue
+            if 100 * min(sizes[one[-1]], sizes[other[-1]]) < percent * max(sizes[one[0]], sizes[other[0]]):
+                continue
+            both = one if other is one else np.concatenate([one, other])
+            a, b = trie_join([sets[k] for k in both], percent, side=None if other is one else np.arange(len(both)) < len(one))
+            left.append(both[a])
+            right.append(both[b])
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _walk(has: np.ndarray, first: int, path: np.ndarray, fresh: np.ndarray, lengths: np.ndarray, sizes: np.ndarray,
           tree: np.ndarray, side: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (q, other), q < other, for the sets q from ``first`` on whose n-grams ``has`` marks.
@@ -374,14 +409,18 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _join_blocks(size: int, percent: int):
-    """Rows arrive sorted by family and block pair. Each such group is one trie; small ones are joined together."""
+    """Rows arrive sorted by family and block pair. Small groups share a trie, groups of long sets take several."""
     def join(groups: list[tuple[bool, list]]) -> pa.RecordBatch:
         members = [m for _, group in groups for m in group]
-        tree = np.repeat(np.arange(len(groups)), [len(g) for _, g in groups])
+        sets = [grams for *_, grams in members]
         # In a pair of blocks only sets of different blocks are compared, each pair of a single block is.
-        side = np.array([-1 - i if alone else m[0] for i, (alone, m) in enumerate(
-            (alone, m) for alone, group in groups for m in group)])
-        a, b = trie_join([grams for *_, grams in members], percent, tree, side)
+        if len(groups) == 1 and len(sets) * max(map(len, sets)) > TRIE_CELLS:
+            a, b = join_in_portions(sets, percent, None if groups[0][0] else np.array([m[0] for m in members]))
+        else:
+            tree = np.repeat(np.arange(len(groups)), [len(g) for _, g in groups])
+            side = np.array([-1 - i if alone else m[0] for i, (alone, m) in enumerate(
+                (alone, m) for alone, group in groups for m in group)])
+            a, b = trie_join(sets, percent, tree, side)
         ids, copies = np.array([m[1] for m in members]), np.array([m[2] for m in members])
         links = np.bincount(a, weights=copies[b], minlength=len(ids)) + np.bincount(b, weights=copies[a], minlength=len(ids))
         linked = np.flatnonzero(links)
@@ -435,7 +474,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     sets = known.filter("set_id is not null").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"),
-        F.floor(F.log(F.min("n_shingles")) / (math.log(100 / percent) + 1e-6)).alias("band"))
+        F.min("n_shingles").alias("grams"), F.floor(F.log(F.min("n_shingles")) / (math.log(100 / percent) + 1e-6)).alias("band"))
 
     # Each portion of texts sends a signature once, so even a part that most sets share stays small.
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total.grams // TASK_GRAMS)
@@ -450,11 +489,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     # Members of a family are dealt into blocks; every two blocks, and every block alone, meet once. Large
     # families are first divided into bands by set size: linked sets lie in the same band or in neighbouring ones.
-    large = (families.groupBy("family").agg(F.count("*").alias("sets")).filter("sets > 1")
-             .select("family", (F.col("sets") > block).alias("large")))
-    members = (families.join(large, "family").join(sets, "set_id")
+    needed = F.greatest(F.count("*") / block, F.sum("grams") / BLOCK_GRAMS)
+    families = families.join(sets, "set_id")
+    large = (families.groupBy("family").agg(F.count("*").alias("sets"), needed.alias("blocks")).filter("sets > 1")
+             .select("family", (F.col("blocks") > 1).alias("large")))
+    members = (families.join(large, "family")
                .withColumn("band", F.when(F.col("large"), F.col("band")).otherwise(0)))
-    blocks = (members.groupBy("family", "band").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    blocks = (members.groupBy("family", "band").agg(F.ceil(needed).cast("int").alias("blocks"))
               .groupBy("family").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks")))
     near = F.filter(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1), lambda b: F.map_contains_key("blocks", b))
     others = F.flatten(F.transform(near, lambda b: F.transform(

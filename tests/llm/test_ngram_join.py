@@ -3,8 +3,10 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from targetflow.llm import ngram_join
 from targetflow.llm.ngram_join import BUCKETS, SIGNATURE_BYTES, _part_rows, near_duplicates, trie_join
 
 from .texts import ODD, documents, edited, words
@@ -60,6 +62,33 @@ def test_trie_join_finds_every_pair():
         assert len(a) == len(expected)
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_groups_of_long_texts_take_several_small_tries(monkeypatch, blocks):
+    rng, texts = random.Random(blocks), []
+    for length in (60, 150, 170, 400, 420, 450):  # made-up texts; those of 400 words and more are alike
+        base = words(rng, length) if length <= 400 else base + words(rng, length - len(base))
+        texts += [" ".join(edited(rng, base, rng.randrange(0, 12))) for _ in range(12)]
+    rng.shuffle(texts)
+    n, block = len(texts), np.arange(len(texts)) % blocks
+    rows = pa.RecordBatch.from_pydict({"family": [7] * n, "low": [0] * n, "high": [blocks - 1] * n, "block": block,
+                                       "set_id": np.arange(n), "copies": [1] * n, "text": texts})
+    cells = []
+
+    def small_trie(sets, *args, **kwargs):
+        cells.append(len(sets) * max(map(len, sets)))
+        return trie_join(sets, *args, **kwargs)
+    monkeypatch.setattr(ngram_join, "trie_join", small_trie)
+    monkeypatch.setattr(ngram_join, "TRIE_CELLS", 5000)
+    found = {a: links for batch in ngram_join._join_blocks(3, 80)(iter([rows]))
+             for a, links in zip(batch["a"].to_pylist(), batch["links"].to_pylist())}
+    sets, expected = [shingles(t, 3) for t in texts], {}
+    for i, j in combinations(range(n), 2):
+        if (blocks == 1 or block[i] != block[j]) and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            expected[i], expected[j] = expected.get(i, 0) + 1, expected.get(j, 0) + 1
+    assert found == expected and len(found) > n // 3
+    assert len(cells) > 1 and max(cells) <= 5000
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(None, "a b c d"), (None, "a b c d"), (7, "a b c d"), (7, "a b c d"), (None, "x y"), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -6,7 +6,8 @@ Two steps find every pair of sets that are alike enough:
   have differences; so at least one part of such a pair is equal. A row per part and set is
   shuffled by the part's fingerprint, and sets that share a part belong to one family. Parts that hold
   nothing but n-grams of very many texts would join unrelated texts; a set whose other parts
-  outnumber the differences by themselves leaves them out.
+  outnumber the differences by themselves leaves them out. Near copies share most of their parts. Sketches
+  bring them into one task first, where they are linked once and each part is sent once for all of them.
 * **Tries.** The sets of a family, each in the order of one ranking of all n-grams (rarest first),
   form a trie. All sets walk down the trie together: the overlap with a common beginning is counted
   once, and a branch is left as soon as its remaining length cannot lift the overlap far enough.
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from targetflow.functions.joins import broadcast_if_small
 from targetflow.llm.graph import connected_components
+from targetflow.llm.skew import join_hot
 from targetflow.llm.words import hash_words, mix, windows
 from targetflow.session import ensure_checkpoint_dir
 
@@ -54,6 +56,10 @@ FREQUENT_SHARE = 500
 LEAST_COUNT = 8
 # N-grams of the corpus for each task that compares signatures; there are somewhat fewer signatures.
 TASK_GRAMS = 1 << 20
+# Sketches of a set, each of two of its n-grams. Sets of at least 80 % similarity share one but for about 1 in 400 pairs.
+SKETCHES = 6
+# Texts with a common sketch that are brought together at most; more of them form several groups.
+GATHERED = 2048
 # Signatures that a task sends at once, and the bytes sent of each. Different parts that agree in these only
 # join two families.
 PORTION = 1 << 19
@@ -162,9 +168,25 @@ def _set_ids(sizes: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(_U64)).view(np.int64)
 
 
+def _sketches(sizes: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """SKETCHES numbers for each set that is not empty; how likely two sets share one grows with their similarity.
+
+    The first n-gram from a fixed place on, in the circle of all 64-bit numbers, is a random one of the set, and the
+    same in a set that holds it too unless that has another one before it.
+    """
+    sizes = sizes[sizes > 0]
+    first, places = np.cumsum(sizes) - sizes, 2 * SKETCHES
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    found = np.empty((places, len(sizes)), dtype=_U64)
+    for i in range(places):  # the n-grams of a set are sorted
+        below = np.bincount(owner[grams < _U64(i * ((1 << 64) // places))], minlength=len(sizes))
+        found[i] = grams[first + below % sizes]
+    return mix(found[:SKETCHES] + mix(found[SKETCHES:] + np.arange(1, SKETCHES + 1, dtype=_U64)[:, None])).T
+
+
 def _summaries(size: int):
     """One row per text; the last row of a task has no row_key but the counts of its fuller buckets."""
-    names = ["doc_id", "row_key", "n_shingles", "set_id", "buckets", "counts"]
+    names = ["doc_id", "row_key", "n_shingles", "set_id", "sketches", "buckets", "counts"]
     lists = pa.list_(pa.int64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,11 +195,13 @@ def _summaries(size: int):
             for first, sizes, grams in gram_sets(batch.column(2), size):
                 rows, texts = batch.slice(first, len(sizes)), texts + len(sizes)
                 np.add.at(counts, _buckets(grams), 1)
+                ends = np.concatenate([[0], np.cumsum((sizes > 0) * SKETCHES)]).astype(np.int32)
+                sketches = pa.ListArray.from_arrays(pa.array(ends), pa.array(_sketches(sizes, grams).ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0).cast(pa.int64()), rows.column(1), pa.array(sizes),
-                    pa.array(_set_ids(sizes, grams), mask=sizes == 0), pa.nulls(len(sizes), lists), pa.nulls(len(sizes), lists)], names)
+                    pa.array(_set_ids(sizes, grams), mask=sizes == 0), sketches, pa.nulls(len(sizes), lists), pa.nulls(len(sizes), lists)], names)
         full = np.flatnonzero(counts >= max(LEAST_COUNT, texts // FREQUENT_SHARE))
-        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.array([full], lists), pa.array([counts[full]], lists)], names)
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.nulls(1, lists), pa.array([full], lists), pa.array([counts[full]], lists)], names)
     return run
 
 
@@ -229,19 +253,24 @@ def _part_rows(size: int, percent: int, frequent: np.ndarray, tasks: int):
 
 
 def _link_equal(signatures: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct signatures, the smallest set of each, and links (a, b) of the other sets to that one."""
+    """Distinct signatures, the smallest set of each, and links (a, b) that join all sets with a common signature.
+
+    Sets may have hundreds of signatures in common. Each set a has one link, to the smallest set it is joined with."""
     order = np.lexsort((ids, signatures))
     signatures, ids = signatures[order], ids[order]
     new = np.ones(len(ids), dtype=bool)
     new[1:] = signatures[1:] != signatures[:-1]
     least = ids[new][np.cumsum(new) - 1]
     apart = ids != least
-    return signatures[new], ids[new], np.unique(np.stack([ids[apart], least[apart]]), axis=1)
+    nodes, at = np.unique(np.concatenate([ids[apart], least[apart]]), return_inverse=True)
+    root = _roots(len(nodes), *np.split(at, 2))
+    joined = root != np.arange(len(nodes))
+    return signatures[new], ids[new], np.stack([nodes[joined], nodes[root[joined]]])
 
 
 def _link_equal_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From all rows of one task, links (a, b) of every numbered set to the smallest one with the same
-    signature, and the set_id of every number a."""
+    """From all rows of one task, links (a, b) that join all numbered sets with a common signature, and the
+    set_id of every number a."""
     names = ["a", "b", "set_id"]
     signatures, numbers = [np.zeros(0, dtype=_U64)], [np.zeros(0, dtype=np.int64)]
     for batch in batches:
@@ -449,6 +478,19 @@ def _join_blocks(size: int, percent: int):
     return run
 
 
+def _gathered(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The texts, with those that share a sketch side by side in one task; the others stay where they are."""
+    sketched = known.select("row_key", "set_id", F.explode("sketches").alias("sketch"))
+    shared = sketched.groupBy("sketch").agg(F.min("set_id").alias("least"), F.count("*").alias("n")).filter("n > 1")
+    places = (join_hot(sketched, shared, "sketch").groupBy("row_key")
+              .agg(F.min(F.struct("least", "n")).alias("s")).select(
+                  "row_key", F.col("s.least").alias("place"),
+                  F.pmod("row_key", F.ceil(F.col("s.n") / GATHERED)).alias("share"))).checkpoint()
+    places = broadcast_if_small(places)
+    together = texts.join(places, "row_key").repartition("place", "share").sortWithinPartitions("place", "share")
+    return texts.join(places, "row_key", "left_anti").select("text").union(together.select("text"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` on ``size``-word n-grams.
@@ -463,7 +505,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"),
                         F.col(text_col).alias("text"))
     summaries = texts.mapInArrow(_summaries(size), "doc_id long, row_key long, n_shingles long, set_id long, "
-                                                   "buckets array<long>, counts array<long>").checkpoint()
+                                                   "sketches array<long>, buckets array<long>, counts array<long>").checkpoint()
     known = summaries.filter("row_key is not null").drop("buckets", "counts")
     total = known.agg(F.count("*").alias("texts"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("grams")).first()
     # No more numbers than there are buckets, whatever the size of the corpus.
@@ -478,7 +520,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     # Each portion of texts sends a signature once, so even a part that most sets share stays small.
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total.grams // TASK_GRAMS)
-    parts = texts.select("text").mapInArrow(
+    parts = _gathered(texts.select("row_key", "text"), known).mapInArrow(
         _part_rows(size, percent, frequent, tasks),
         "task int, start long, numbers binary, signatures binary, sets array<long>, a array<long>, b array<long>")
     # Numbers hold for one run over the texts, so links and numbers are written together.

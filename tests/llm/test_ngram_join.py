@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from targetflow.llm import ngram_join
+from targetflow.llm.graph import connected_components
 from targetflow.llm.ngram_join import BUCKETS, SIGNATURE_BYTES, _part_rows, near_duplicates, trie_join
 
 from .texts import ODD, documents, edited, words
@@ -117,3 +118,20 @@ def test_signatures_take_few_bytes_however_many_tasks(spark):
     signatures = sum(len(r.signatures) for r in rows) // SIGNATURE_BYTES
     assert signatures > 200 * 100
     assert sum(len(r.numbers) for r in rows) == 2 * signatures
+
+
+def test_near_copies_have_few_links_however_many_parts_they_share(spark, monkeypatch):
+    rng, texts = random.Random(12), []
+    for _ in range(30):  # made-up texts
+        base = words(rng, 300)
+        texts += [" ".join(edited(rng, base, 3)) for _ in range(5)]
+    rng.shuffle(texts)
+    links = []
+
+    def counted(edges):
+        links.append(edges.count())
+        return connected_components(edges)
+    monkeypatch.setattr(ngram_join, "connected_components", counted)
+    found = near_duplicates(documents(spark, texts).repartition(6)).collect()
+    assert len({r.component_id for r in found}) == 30
+    assert links[0] < 1.5 * len(texts)
